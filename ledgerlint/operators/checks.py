@@ -35,7 +35,9 @@ from ledgerlint.operators.rules import JsonNumber, Rule, truthy
 
 VIOLATION_COLUMNS = ["record_id", "column_name", "current_value", "suggested_fix"]
 
-NULL_TEXT = F.lit(None).cast("string")
+
+def null_text() -> Column:
+    return F.lit(None).cast("string")
 
 
 @dataclass
@@ -111,7 +113,7 @@ def null_check(rule: Rule, table: DataFrame) -> Compiled:
         missing = missing | F.isnan(c)
     else:
         missing = missing | is_blank(c.cast("string"))
-    return RowCheck(rule, missing, F.lit(col), NULL_TEXT, NULL_TEXT)
+    return RowCheck(rule, missing, F.lit(col), null_text(), null_text())
 
 
 def format_check(rule: Rule, table: DataFrame) -> Compiled:
@@ -121,7 +123,7 @@ def format_check(rule: Rule, table: DataFrame) -> Compiled:
     present = F.col(col).isNotNull()
     if "regex" in params:
         pattern = java_match_pattern(str(params["regex"]))
-        return RowCheck(rule, present & ~text.rlike(pattern), F.lit(col), text, NULL_TEXT)
+        return RowCheck(rule, present & ~text.rlike(pattern), F.lit(col), text, null_text())
     if rule.logic == "trim" or truthy(params.get("trim")):
         fixed = strip_ws(text)
     elif rule.logic == "upper":
@@ -142,26 +144,24 @@ def allowed_values_check(rule: Rule, table: DataFrame) -> Compiled:
     allowed = [v for v in values if isinstance(v, str) and not isinstance(v, JsonNumber)]
     text = value_text(table, col)
     bad = F.col(col).isNotNull() & ~text.isin(allowed) if allowed else F.col(col).isNotNull()
-    return RowCheck(rule, bad, F.lit(col), text, NULL_TEXT)
+    return RowCheck(rule, bad, F.lit(col), text, null_text())
 
 
 def range_check(rule: Rule, table: DataFrame) -> Compiled:
     col = rule.column_name
     params = rule.params
     lo, hi = params.get("min"), params.get("max")
+    # Text columns are cast strictly (a non-number fails the run); NaN, also a
+    # text "nan", is never out of range.
     v = F.col(col).cast("double")
-    if _is_floating(table, col):
-        present = v.isNotNull() & ~F.isnan(v)
-    else:
-        # A text "nan" is not null but never compares as out of range.
-        present = v.isNotNull() & ~F.isnan(v)
+    present = v.isNotNull() & ~F.isnan(v)
     below = v < F.lit(float(lo)) if lo is not None else F.lit(False)
     above = v > F.lit(float(hi)) if hi is not None else F.lit(False)
-    fix = NULL_TEXT
+    fix = null_text()
     if rule.logic == "cap_max" and hi is not None:
-        fix = F.when(above, F.lit(_bound_text(hi))).otherwise(NULL_TEXT)
+        fix = F.when(above, F.lit(_bound_text(hi))).otherwise(null_text())
     elif rule.logic == "cap_min" and lo is not None:
-        fix = F.when(below, F.lit(_bound_text(lo))).otherwise(NULL_TEXT)
+        fix = F.when(below, F.lit(_bound_text(lo))).otherwise(null_text())
     return RowCheck(rule, present & (below | above), F.lit(col), py_float_text(v), fix)
 
 
@@ -184,7 +184,7 @@ def custom_check(rule: Rule, table: DataFrame) -> Compiled:
         eff, end = F.col(eff_col).cast("string"), F.col(end_col).cast("string")
         cond = F.coalesce(_date_value(end) < _date_value(eff), F.lit(False))
         text = F.concat(F.lit(f"{end_col}="), end, F.lit(f" < {eff_col}="), eff)
-        return RowCheck(rule, cond, F.lit(end_col), text, NULL_TEXT)
+        return RowCheck(rule, cond, F.lit(end_col), text, null_text())
     if name == "active_on_discontinued":
         if not params.get("ref_table"):
             return NoCheck(rule)
@@ -227,7 +227,7 @@ def _duplicates_all(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame
         record_id(spec).alias("record_id"),
         F.lit(col).alias("column_name"),
         value_text(table, col).alias("current_value"),
-        NULL_TEXT.alias("suggested_fix"),
+        null_text().alias("suggested_fix"),
     )
 
 
@@ -293,7 +293,7 @@ def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
         record_id(spec).alias("record_id"),
         F.lit(fk).alias("column_name"),
         value_text(table, fk).alias("current_value"),
-        NULL_TEXT.alias("suggested_fix"),
+        null_text().alias("suggested_fix"),
     )
 
 
@@ -323,12 +323,12 @@ def _active_on_retired(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFr
             F.col(key_col).cast("string"),
             F.lit(f" ({retired})"),
         ).alias("current_value"),
-        NULL_TEXT.alias("suggested_fix"),
+        null_text().alias("suggested_fix"),
     )
 
 
 def _empty_violations(table: DataFrame) -> DataFrame:
-    return table.limit(0).select(*[NULL_TEXT.alias(c) for c in VIOLATION_COLUMNS])
+    return table.limit(0).select(*[null_text().alias(c) for c in VIOLATION_COLUMNS])
 
 
 # --------------------------------------------------------------------------- registry
