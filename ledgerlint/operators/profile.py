@@ -148,21 +148,35 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def approx_distinct_values(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null (non-NaN) values per column (HyperLogLog++,
-    relative standard deviation ``rsd``), with the exact row count."""
+def approx_distinct_values(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null (non-NaN) values per column, with the exact
+    row count.
+
+    Uses the HyperLogLog sketch aggregate with 2^lg_k buckets (relative error
+    about 1.04 / 2^(lg_k/2), 0.8% at 14): sketches are built per task and
+    merged, so the only shuffle is of fixed-size sketches.  The sketch skips
+    the empty string, which is therefore counted on its own; doubles are
+    sketched through their text (one text per distinct value).
+    """
     parts = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         cells = []
         for i, f in enumerate(df.schema.fields):
             c = F.col(f.name)
-            v = F.when(~F.isnan(c), c) if _is_float(f.dataType) else c
-            aggs.append(F.approx_count_distinct(v, rsd).alias(f"d{i}"))
+            if _is_float(f.dataType):
+                v = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c)).cast("string")
+            elif isinstance(f.dataType, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+                v = c
+            else:
+                v = c.cast("string")
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).alias(f"d{i}"))
+            empty = F.max(F.when(v.cast("string") == "", F.lit(1)).otherwise(F.lit(0)))
+            aggs.append(empty.alias(f"e{i}"))
             cells.append(
                 F.struct(
                     F.lit(f.name).alias("column_name"),
-                    F.col(f"d{i}").cast("double").alias("approx_distinct"),
+                    (F.col(f"d{i}") + F.col(f"e{i}")).cast("double").alias("approx_distinct"),
                 )
             )
         one = df.agg(*aggs)
