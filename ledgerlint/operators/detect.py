@@ -38,7 +38,7 @@ class DetectionPlan:
     violations: DataFrame | None = None
 
 
-def _row_violations(table: DataFrame, key_col, checks: list[RowCheck], name: str) -> DataFrame:
+def row_violations(table: DataFrame, key_col, checks: list[RowCheck], name: str) -> DataFrame:
     def payload(rc: RowCheck):
         return F.struct(
             F.lit(rc.rule.rule_id).cast("bigint").alias("rule_id"),
@@ -87,7 +87,7 @@ def plan_detection(rules: list[Rule], catalog: Catalog) -> DetectionPlan:
         table = catalog.table(name)
         row_checks = [c for _, c in items if isinstance(c, RowCheck)]
         if row_checks:
-            parts.append(_row_violations(table, record_id(spec), row_checks, name))
+            parts.append(row_violations(table, record_id(spec), row_checks, name))
         for rule, c in items:
             if isinstance(c, SetCheck):
                 part = c.build(table, catalog)
