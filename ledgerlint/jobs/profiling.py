@@ -224,3 +224,17 @@ def register_approved_suggestions(spark: SparkSession, folder: str) -> DataFrame
     )
     path = ledger.append_rules(new, batch="approved-suggestions")
     return spark.read.parquet(path).select(*RULE_COLUMNS)
+
+
+def predict_suggestion_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each model response is approved, learned from past decisions;
+    ``held_out`` marks the decided responses kept out of training."""
+    from ledgerlint.operators import approval as Ap
+
+    feats = Ap.response_features(_responses(spark, folder), list(MASTER_TABLES))
+    model, _train, test = Ap.approval_model(feats)
+    held = test.select("response_id", F.lit(True).alias("held_out"))
+    return Ap.score(model, feats).join(held, "response_id", "left").select(
+        "response_id", "table_name", "model_name", "found", "decision", "p_approve",
+        F.coalesce("held_out", F.lit(False)).alias("held_out"),
+    )

@@ -223,3 +223,15 @@ def table_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return V.table_quality_score(
         catalog.table("validation_rules"), catalog, list(MASTER_TABLES)
     )
+
+
+def prices_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Detect and patch the prices table until a round applies no fix; the
+    cells that changed, their original and final text and the last round."""
+    from ledgerlint.plans.fixpoint import fixpoint
+
+    catalog = Catalog(spark, folder)
+    rules = collect_rules(
+        active_rules(catalog.table("validation_rules")).where(F.col("table_name") == "prices")
+    )
+    return fixpoint(catalog, "prices", rules, new_work_dir(spark, "fixpoint"))
