@@ -52,15 +52,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_edge_ws(c: Column | str) -> Column:
+    """True when the first or last character is white space -- exactly when
+    stripping would change the text.  Two hash-set lookups, no regex."""
+    c = _col(c)
+    chars = list(WHITESPACE_CHARS)
+    first = F.call_function("substr", c, F.lit(1), F.lit(1))
+    last = F.call_function("substr", c, F.lit(-1), F.lit(1))
+    return first.isin(chars) | last.isin(chars)
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Python ``str.strip()``: remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Python ``str.strip()``: remove leading and trailing Unicode white space.
+
+    The regex runs only on texts that start or end with white space."""
+    c = _col(c)
+    return F.when(has_edge_ws(c), F.regexp_replace(c, _STRIP_PATTERN, "")).otherwise(c)
 
 
 def is_blank(c: Column | str) -> Column:
     """True for a non-null text that is empty after stripping white space."""
     c = _col(c)
-    return strip_ws(c) == F.lit("")
+    return (c == F.lit("")) | (has_edge_ws(c) & (F.regexp_replace(c, _STRIP_PATTERN, "") == F.lit("")))
 
 
 def title_case(c: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlint.catalog import TableSpec
-from ledgerlint.functions.text import is_blank, py_float_text, strip_ws, title_case
+from ledgerlint.functions.text import has_edge_ws, is_blank, py_float_text, title_case
 
 
 def type_name(dtype: T.DataType) -> str:
@@ -93,15 +93,16 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
+        distinct_aggs: list[Column] = []
         cells = []
         for i, f in enumerate(df.schema.fields):
             c = F.col(f.name)
             real = c.isNotNull() & ~F.isnan(c) if _is_float(f.dataType) else c.isNotNull()
             v = F.when(real, c)
             p = f"c{i}_"
+            distinct_aggs.append(F.count_distinct(v).alias(p + "distinct"))
             aggs += [
                 F.count_if(~real).alias(p + "null"),
-                F.count_distinct(v).alias(p + "distinct"),
                 F.min(v).alias(p + "min"),
                 F.max(v).alias(p + "max"),
             ]
@@ -109,7 +110,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             if is_text:
                 aggs += [
                     F.count_if(is_blank(c)).alias(p + "blank"),
-                    F.count_if(c != strip_ws(c)).alias(p + "untrim"),
+                    F.count_if(has_edge_ws(c)).alias(p + "untrim"),
                     F.count_if(c != F.upper(c)).alias(p + "upper"),
                     F.count_if(c != F.lower(c)).alias(p + "lower"),
                     F.count_if(c != title_case(c)).alias(p + "title"),
@@ -125,7 +126,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.struct(
                     F.lit(f.name).alias("column_name"),
                     F.col(p + "null").cast("bigint").alias("n_null"),
-                    F.col(p + "distinct").cast("bigint").alias("n_distinct"),
+                    F.lit(None).cast("bigint").alias("n_distinct"),
                     opt("blank").alias("n_blank"),
                     opt("untrim").alias("n_untrimmed"),
                     opt("upper").alias("n_not_upper"),
@@ -135,6 +136,18 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                     text_of(F.col(p + "max")).alias("max_value"),
                 )
             )
+        # Exact distinct counts in their own aggregate: mixed with the other
+        # aggregates, every input row would be copied once per distinct column.
+        distinct = df.agg(*distinct_aggs).select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}_distinct").cast("bigint").alias("n"))
+                        for i, f in enumerate(df.schema.fields)
+                    ]
+                )
+            ).alias("d")
+        ).select(F.col("d.column_name").alias("_dc"), F.col("d.n").alias("_dn"))
         one = df.agg(*aggs)
         parts.append(
             one.select(F.col("n_rows").cast("bigint").alias("n_rows"), F.explode(F.array(*cells)).alias("x"))
@@ -144,6 +157,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 "n_rows",
                 *[F.col(f"x.{c}").alias(c) for c in PROFILE_COLUMNS[3:]],
             )
+            .join(distinct, F.col("column_name") == F.col("_dc"))
+            .withColumn("n_distinct", F.col("_dn"))
+            .select(*PROFILE_COLUMNS)
         )
     return _union(parts)
 
