@@ -116,16 +116,54 @@ def _corrected(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return A.corrected_table(catalog.table(name), spec.key, name, classified)
 
 
+_APPLY_CELLS_SQL = CLASSIFY_RESULTS_SQL.replace(
+    "SELECT o.result_id, o.table_name, o.record_id, o.column_name,",
+    "SELECT o.result_id, o.rule_id, o.suggested_fix, o.table_name, o.record_id, o.column_name,",
+)
+
+
+def _corrected_sql(table: str, key: str, columns: list[str], number_cols: tuple[str, ...] = ()) -> str:
+    """DuckDB statement of a corrected snapshot: the winning applicable fix per
+    cell (greatest rule_id, then result_id), numbers cast, records flagged."""
+    def cell(c: str, number: bool) -> str:
+        fix = f"(SELECT w.fix FROM w WHERE w.record_id = t.{key} AND w.column_name = '{c}')"
+        return f"coalesce(CAST({fix} AS DOUBLE), t.{c}) AS {c}" if number else f"coalesce({fix}, t.{c}) AS {c}"
+
+    cols = ",\n       ".join(cell(c, c in number_cols) for c in columns)
+    return f"""
+WITH c AS ({_APPLY_CELLS_SQL}),
+w AS (SELECT record_id, column_name, arg_max(suggested_fix, [rule_id, result_id]) AS fix
+      FROM c WHERE action = 'apply' AND table_name = '{table}' GROUP BY record_id, column_name)
+SELECT {cols},
+       EXISTS (SELECT 1 FROM c WHERE c.action = 'flag' AND c.table_name = '{table}'
+               AND c.record_id = t.{key}) AS has_open_manual_issues
+FROM {table} t
+"""
+
+
 def corrected_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts with the latest run's safe fixes patched in and open issues flagged."""
     return _corrected(spark, folder, "accounts")
 
 
+CORRECTED_ACCOUNTS_SQL = _corrected_sql(
+    "accounts", "customer_id", ["customer_id", "customer_name", "email", "status", "region", "sbg_id"]
+)
+
+
 def corrected_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Prices with numeric fixes converted to numbers and open issues flagged."""
     return _corrected(spark, folder, "prices")
 
 
+CORRECTED_PRICES_SQL = _corrected_sql(
+    "prices",
+    "price_id",
+    ["price_id", "product_id", "price_amount", "discount_pct", "status", "eff_date", "end_date"],
+    ("price_amount", "discount_pct"),
+)
+
+
 def _apply(spark: SparkSession, folder: str, root: str, ledger: Ledger, catalog: Catalog, on_step=None):
     target = A.ApplyTarget(f"{root}/snapshots")
     return A.run_apply(ledger, catalog, target, f"{root}/apply", on_step), target

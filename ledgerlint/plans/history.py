@@ -42,8 +42,16 @@ def stale_running_runs(runs: DataFrame) -> DataFrame:
 
 
 def latest_open_results(runs: DataFrame, results: DataFrame) -> DataFrame:
-    latest = completed_runs(runs).agg(F.max("run_id").alias("run_id"))
-    return results.where(F.col("fix_status") == "open").join(latest, "run_id", "left_semi")
+    """Open results of the latest completed run.
+
+    The run id is resolved first (one small aggregate over the runs ledger)
+    and applied as a literal, so the filter reaches the Parquet reader and
+    prunes ``run_id`` partitions of the appended ledger.
+    """
+    run_id = completed_runs(runs).agg(F.max("run_id")).first()[0]
+    if run_id is None:
+        return results.limit(0)
+    return results.where((F.col("run_id") == F.lit(run_id)) & (F.col("fix_status") == "open"))
 
 
 def severity_rollup(runs: DataFrame, results: DataFrame) -> DataFrame:
