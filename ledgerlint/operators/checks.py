@@ -31,6 +31,7 @@ from ledgerlint.functions.text import (
     strip_ws,
     title_case,
 )
+from ledgerlint.operators.joins import skew_join
 from ledgerlint.operators.rules import JsonNumber, Rule, truthy
 
 VIOLATION_COLUMNS = ["record_id", "column_name", "current_value", "suggested_fix"]
@@ -222,7 +223,7 @@ def _duplicates_all(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame
     repeated = (
         rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(col)
     )
-    hits = rows.join(repeated, on=col, how="left_semi")
+    hits = skew_join(rows, repeated, col, col, "left_semi")
     return hits.select(
         record_id(spec).alias("record_id"),
         F.lit(col).alias("column_name"),
@@ -251,7 +252,7 @@ def _duplicates_later(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFra
         .agg(F.min(key).alias("_keep"), F.sum("_n").alias("_total"))
         .where(F.col("_total") > 1)
     )
-    joined = pairs.join(groups, on=col, how="inner")
+    joined = skew_join(pairs, groups, col, col, "inner")
     kept = F.coalesce(F.col(key) == F.col("_keep"), F.lit(False))
     emit = F.col("_n") - F.when(kept, F.lit(1)).otherwise(F.lit(0))
     out = joined.select(col, key, emit.alias("_m")).where(F.col("_m") > 0)
@@ -287,8 +288,8 @@ def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
     left_key = F.col(fk) if same else F.col(fk).cast("string")
     right_key = F.col(ref_col) if same else F.col(ref_col).cast("string")
     keys = ref.select(right_key.alias("_ref_key")).where(F.col("_ref_key").isNotNull())
-    rows = table.where(F.col(fk).isNotNull())
-    orphans = rows.join(keys, left_key == F.col("_ref_key"), "left_anti")
+    rows = table.where(F.col(fk).isNotNull()).withColumn("_fk", left_key)
+    orphans = skew_join(rows, keys, "_fk", "_ref_key", "left_anti")
     return orphans.select(
         record_id(spec).alias("record_id"),
         F.lit(fk).alias("column_name"),
@@ -314,7 +315,8 @@ def _active_on_retired(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFr
         F.col(ref_col).cast("string").alias("_ref_key")
     )
     rows = table.where((F.col(status_col) == F.lit(active)) & F.col(key_col).isNotNull())
-    hits = rows.join(retired_keys, F.col(key_col).cast("string") == F.col("_ref_key"), "left_semi")
+    rows = rows.withColumn("_fk", F.col(key_col).cast("string"))
+    hits = skew_join(rows, retired_keys, "_fk", "_ref_key", "left_semi")
     return hits.select(
         record_id(spec).alias("record_id"),
         F.lit(status_col).alias("column_name"),

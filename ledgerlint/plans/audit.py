@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.catalog import TableSpec
+from ledgerlint.operators.joins import skew_join
 from ledgerlint.operators.rules import (
     KNOWN_CHECK_NAMES,
     KNOWN_RULE_TYPES,
@@ -74,7 +75,7 @@ def cascading_orphans(prices: DataFrame, products: DataFrame, units: DataFrame)
         .alias("reason"),
     )
     bad = verdict.where(F.col("reason").isNotNull())
-    return prices.join(bad, "product_id", "inner").select(
+    return skew_join(prices, bad, "product_id", "product_id", "inner").select(
         F.col("price_id").alias("record_id"), "product_id", "reason"
     )
 

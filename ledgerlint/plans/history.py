@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlint.operators.joins import skew_join
+
 SEVERITY_RANK = {"critical": 3, "warning": 2, "info": 1}
 
 
@@ -312,8 +314,8 @@ def violations_by_business_unit(
         .join(ids("prices"), "_rid", "left_semi")
         .distinct()
     )
-    price_units = price_products.join(
-        products.select("product_id", "sbg_id").distinct(), "product_id", "inner"
+    price_units = skew_join(
+        price_products, products.select("product_id", "sbg_id").distinct(), "product_id", "product_id", "inner"
     ).select("_rid", "sbg_id")
     units = (
         acc_units.select(F.lit("accounts").alias("table_name"), "_rid", "sbg_id")

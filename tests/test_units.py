@@ -101,3 +101,16 @@ def test_reference_check_is_anti_join(spark, sf001):
 def test_single_rule_keeps_pushdown(spark, sf001):
     text = _plan(J.negative_prices(spark, sf001))
     assert "LessThan(price_amount,0.0)" in text
+
+
+def test_skew_join_equals_plain_join(spark):
+    from ledgerlint.operators.joins import heavy_keys, skew_join
+
+    # made-up rows: key "h" holds most of the left side
+    left = spark.createDataFrame([("h", i) for i in range(300)] + [(f"k{i}", i) for i in range(50)] + [(None, 0)], "k string, v int")
+    right = spark.createDataFrame([("h", 1), ("k1", 2), ("k2", 3), ("zz", 4)], "k string, w int")
+    assert heavy_keys(left, F.col("k"), 0.02) == ["h"]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        a = sorted(map(tuple, skew_join(left, right, "k", "k", how).collect()), key=str)
+        b = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
+        assert a == b, how
