@@ -31,7 +31,7 @@ from ledgerlint.functions.text import (
     strip_ws,
     title_case,
 )
-from ledgerlint.operators.joins import skew_join
+from ledgerlint.operators.joins import heavy_keys, skew_join
 from ledgerlint.operators.rules import JsonNumber, Rule, truthy
 
 VIOLATION_COLUMNS = ["record_id", "column_name", "current_value", "suggested_fix"]
@@ -252,7 +252,9 @@ def _duplicates_later(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFra
         .agg(F.min(key).alias("_keep"), F.sum("_n").alias("_total"))
         .where(F.col("_total") > 1)
     )
-    joined = skew_join(pairs, groups, col, col, "inner")
+    # Heavy values are found on the raw column: a value heavy among the
+    # (value, key) pairs is heavy among the rows, and no aggregate is rerun.
+    joined = skew_join(pairs, groups, col, col, "inner", hot=heavy_keys(rows, F.col(col), 0.02))
     kept = F.coalesce(F.col(key) == F.col("_keep"), F.lit(False))
     emit = F.col("_n") - F.when(kept, F.lit(1)).otherwise(F.lit(0))
     out = joined.select(col, key, emit.alias("_m")).where(F.col("_m") > 0)

@@ -22,16 +22,30 @@ from pyspark.sql import functions as F
 EXISTENCE_JOINS = ("left_semi", "left_anti", "leftsemi", "leftanti")
 
 
+_HEAVY_CACHE: dict = {}
+
+
 def heavy_keys(df: DataFrame, key: Column, min_share: float, max_hot: int = 100) -> list:
-    """Keys holding at least ``min_share`` of the rows (at most ``max_hot``)."""
+    """Keys holding at least ``min_share`` of the rows (at most ``max_hot``).
+
+    Results are remembered per (plan, key), so a table joined by several
+    checks on the same key is sketched once."""
+    cache_key = (df.semanticHash(), str(key), min_share, max_hot)
+    if cache_key in _HEAVY_CACHE:
+        return _HEAVY_CACHE[cache_key]
     row = df.agg(
         F.call_function("approx_top_k", key, F.lit(max_hot), F.lit(max(20 * max_hot, 1000))).alias("top"),
         F.count(F.lit(1)).alias("n"),
     ).first()
     if not row or not row["n"]:
-        return []
-    floor = min_share * row["n"]
-    return [r["item"] for r in (row["top"] or []) if r["item"] is not None and r["count"] >= floor]
+        found = []
+    else:
+        floor = min_share * row["n"]
+        found = [r["item"] for r in (row["top"] or []) if r["item"] is not None and r["count"] >= floor]
+    if len(_HEAVY_CACHE) > 1000:
+        _HEAVY_CACHE.clear()
+    _HEAVY_CACHE[cache_key] = found
+    return found
 
 
 def skew_join(
@@ -42,6 +56,7 @@ def skew_join(
     how: str,
     min_share: float = 0.02,
     max_hot: int = 100,
+    hot: list | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with the
     heavy keys of ``left`` joined by a bounded broadcast.
@@ -49,7 +64,9 @@ def skew_join(
     ``how`` is an inner, left outer, semi or anti join; for inner and outer
     joins the right side must hold at most one row per key for the broadcast
     bound to hold, which is the case for the aggregated or key-unique sides
-    this library joins.  Streaming inputs use the ordinary join.
+    this library joins.  Streaming inputs use the ordinary join.  ``hot``
+    gives the heavy keys when the caller found them more cheaply (for
+    example on the raw column before an aggregation).
     """
 
     def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
@@ -59,7 +76,8 @@ def skew_join(
 
     if left.isStreaming:
         return join(left, right)
-    hot = heavy_keys(left, F.col(left_key), min_share, max_hot)
+    if hot is None:
+        hot = heavy_keys(left, F.col(left_key), min_share, max_hot)
     if not hot:
         return join(left, right)
     in_hot = F.col(left_key).isin(hot)
