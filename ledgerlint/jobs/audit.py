@@ -58,6 +58,22 @@ def unruled_columns(spark: SparkSession, folder: str) -> DataFrame:
     return Au.unruled_columns(cat.table("validation_rules"), _columns(cat), spark)
 
 
+UNRULED_COLUMNS_SQL = """
+WITH checked AS (
+  SELECT table_name,
+         CASE WHEN rule_type = 'ref_integrity'
+              THEN CASE WHEN json_valid(parameters) THEN json_extract_string(parameters, '$.column') END
+              ELSE column_name END AS column_name
+  FROM validation_rules
+  WHERE is_active = 1 AND rule_type IN ('null_check', 'format', 'allowed_values', 'duplicate',
+                                         'ref_integrity', 'range', 'custom_sql'))
+SELECT c.table_name, c.column_name
+FROM information_schema.columns c
+WHERE c.table_name IN ('business_units', 'accounts', 'products', 'prices')
+  AND NOT EXISTS (SELECT 1 FROM checked k WHERE k.table_name = c.table_name AND k.column_name = c.column_name)
+"""
+
+
 def parse_rule_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Each rule's JSON parameters as typed fields; missing or malformed = empty."""
     return Au.parse_rule_parameters(Catalog(spark, folder).table("validation_rules"))

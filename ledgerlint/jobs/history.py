@@ -215,6 +215,27 @@ def fix_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return H.fix_conflicts(_classified(spark, folder))
 
 
+def _fix_conflicts_sql() -> str:
+    from ledgerlint.jobs.runs import CLASSIFY_RESULTS_SQL
+
+    cells = CLASSIFY_RESULTS_SQL.replace(
+        "SELECT o.result_id, o.table_name, o.record_id, o.column_name,",
+        "SELECT o.result_id, o.rule_id, o.suggested_fix, o.table_name, o.record_id, o.column_name,",
+    )
+    return f"""
+WITH c AS ({cells})
+SELECT table_name, record_id, column_name, count(*) AS n_results,
+       list_sort(list(DISTINCT suggested_fix)) AS fixes,
+       arg_max(suggested_fix, [rule_id, result_id]) AS winning_fix
+FROM c WHERE action = 'apply'
+GROUP BY table_name, record_id, column_name
+HAVING count(DISTINCT suggested_fix) >= 2
+"""
+
+
+FIX_CONFLICTS_SQL = _fix_conflicts_sql()
+
+
 def manual_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged record with all its unresolved issues of the latest completed run."""
     return H.manual_review_queue(_classified(spark, folder))

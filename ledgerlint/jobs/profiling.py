@@ -49,6 +49,18 @@ def schema_and_sample(spark: SparkSession, folder: str) -> DataFrame:
     return schema
 
 
+SCHEMA_AND_SAMPLE_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS ordinal, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type,
+       is_nullable = 'YES' AS nullable,
+       (table_name, column_name) IN (('business_units', 'sbg_id'), ('accounts', 'customer_id'),
+                                     ('products', 'product_id'), ('prices', 'price_id')) AS is_key
+FROM information_schema.columns
+WHERE table_name IN ('business_units', 'accounts', 'products', 'prices')
+"""
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null, distinct, white-space, case and min/max profile of every column."""
     return P.column_profile(_tables(spark, folder))

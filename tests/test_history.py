@@ -50,3 +50,16 @@ def test_fix_conflicts_winner_is_greatest_rule(spark, sf001):
 def test_time_to_fix_counts(spark, sf001):
     rows = Hj.time_to_fix(spark, sf001).collect()
     assert rows and all(r.n_fixed >= r.n_before_run >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd", "tiny"])
+def test_more_reports_match_sql(spark, request, which):
+    from ledgerlint.jobs import audit as Au
+    from ledgerlint.jobs import profiling as Pj
+
+    folder = request.getfixturevalue(which)
+    assert_same_rows(Hj.fix_conflicts(spark, folder), folder, Hj.FIX_CONFLICTS_SQL)
+    assert_same_rows(Au.unruled_columns(spark, folder), folder, Au.UNRULED_COLUMNS_SQL)
+    assert_same_rows(Pj.schema_and_sample(spark, folder), folder, Pj.SCHEMA_AND_SAMPLE_SQL)
+    assert_same_rows(R.corrected_accounts(spark, folder), folder, R.CORRECTED_ACCOUNTS_SQL)
+    assert_same_rows(R.corrected_prices(spark, folder), folder, R.CORRECTED_PRICES_SQL)
