@@ -89,6 +89,7 @@ class Catalog:
         self.frames = dict(frames or {})
         self.specs = dict(specs or MASTER_TABLES)
         self._loaded: dict[str, DataFrame] = {}
+        self._heavy: dict[tuple[str, str], list] = {}
 
     def with_frames(self, frames: Mapping[str, DataFrame]) -> "Catalog":
         """A catalog that serves the given DataFrames in place of some tables."""
@@ -114,6 +115,21 @@ class Catalog:
         self._loaded[name] = df
         return df
 
+    def prefetch_heavy(self, name: str, columns) -> None:
+        """Find the heavy keys of several columns of a table in one pass."""
+        from ledgerlint.operators.joins import heavy_keys_of_columns
+
+        todo = [c for c in dict.fromkeys(columns) if (name, c) not in self._heavy]
+        if todo:
+            for c, keys in heavy_keys_of_columns(self.table(name), todo).items():
+                self._heavy[(name, c)] = keys
+
+    def heavy(self, name: str, column: str) -> list:
+        """Values held by at least 2% of a table's rows in ``column`` (cached)."""
+        if (name, column) not in self._heavy:
+            self.prefetch_heavy(name, [column])
+        return self._heavy[(name, column)]
+
     def spec(self, name: str) -> TableSpec:
         try:
             return self.specs[name]

@@ -31,7 +31,7 @@ from ledgerlint.functions.text import (
     strip_ws,
     title_case,
 )
-from ledgerlint.operators.joins import heavy_keys, skew_join
+from ledgerlint.operators.joins import skew_join
 from ledgerlint.operators.rules import JsonNumber, Rule, truthy
 
 VIOLATION_COLUMNS = ["record_id", "column_name", "current_value", "suggested_fix"]
@@ -59,6 +59,7 @@ class SetCheck:
 
     rule: Rule
     build: Callable[[DataFrame, Catalog], DataFrame]
+    join_columns: tuple[str, ...] = ()
 
 
 @dataclass
@@ -189,7 +190,9 @@ def custom_check(rule: Rule, table: DataFrame) -> Compiled:
     if name == "active_on_discontinued":
         if not params.get("ref_table"):
             return NoCheck(rule)
-        return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat))
+        key_col = params.get("key_column", "product_id")
+        cols = (key_col,) if key_col in table.columns else ()
+        return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols)
     return NoCheck(rule)
 
 
@@ -198,9 +201,10 @@ def custom_check(rule: Rule, table: DataFrame) -> Compiled:
 
 def duplicate_check(rule: Rule, table: DataFrame) -> Compiled:
     _field(table, rule.column_name)
+    cols = (rule.column_name,)
     if rule.fix_action == "auto" and rule.logic == "delete_duplicates":
-        return SetCheck(rule, lambda t, cat: _duplicates_later(rule, t, cat))
-    return SetCheck(rule, lambda t, cat: _duplicates_all(rule, t, cat))
+        return SetCheck(rule, lambda t, cat: _duplicates_later(rule, t, cat), cols)
+    return SetCheck(rule, lambda t, cat: _duplicates_all(rule, t, cat), cols)
 
 
 def _non_null_values(table: DataFrame, col: str) -> Column:
@@ -223,7 +227,7 @@ def _duplicates_all(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame
     repeated = (
         rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(col)
     )
-    hits = skew_join(rows, repeated, col, col, "left_semi")
+    hits = skew_join(rows, repeated, col, col, "left_semi", hot=catalog.heavy(rule.table_name, col))
     return hits.select(
         record_id(spec).alias("record_id"),
         F.lit(col).alias("column_name"),
@@ -254,7 +258,7 @@ def _duplicates_later(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFra
     )
     # Heavy values are found on the raw column: a value heavy among the
     # (value, key) pairs is heavy among the rows, and no aggregate is rerun.
-    joined = skew_join(pairs, groups, col, col, "inner", hot=heavy_keys(rows, F.col(col), 0.02))
+    joined = skew_join(pairs, groups, col, col, "inner", hot=catalog.heavy(rule.table_name, col))
     kept = F.coalesce(F.col(key) == F.col("_keep"), F.lit(False))
     emit = F.col("_n") - F.when(kept, F.lit(1)).otherwise(F.lit(0))
     out = joined.select(col, key, emit.alias("_m")).where(F.col("_m") > 0)
@@ -273,7 +277,7 @@ def ref_integrity_check(rule: Rule, table: DataFrame) -> Compiled:
     if missing:
         raise RuleCompileError(f"rule {rule.rule_id}: parameters lack {missing}")
     _field(table, params["column"])
-    return SetCheck(rule, lambda t, cat: _orphans(rule, t, cat))
+    return SetCheck(rule, lambda t, cat: _orphans(rule, t, cat), (params["column"],))
 
 
 def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
@@ -291,7 +295,8 @@ def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
     right_key = F.col(ref_col) if same else F.col(ref_col).cast("string")
     keys = ref.select(right_key.alias("_ref_key")).where(F.col("_ref_key").isNotNull())
     rows = table.where(F.col(fk).isNotNull()).withColumn("_fk", left_key)
-    orphans = skew_join(rows, keys, "_fk", "_ref_key", "left_anti")
+    hot = [str(k) for k in catalog.heavy(rule.table_name, fk)] if not same else catalog.heavy(rule.table_name, fk)
+    orphans = skew_join(rows, keys, "_fk", "_ref_key", "left_anti", hot=hot)
     return orphans.select(
         record_id(spec).alias("record_id"),
         F.lit(fk).alias("column_name"),
@@ -318,7 +323,8 @@ def _active_on_retired(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFr
     )
     rows = table.where((F.col(status_col) == F.lit(active)) & F.col(key_col).isNotNull())
     rows = rows.withColumn("_fk", F.col(key_col).cast("string"))
-    hits = skew_join(rows, retired_keys, "_fk", "_ref_key", "left_semi")
+    hot = [str(k) for k in catalog.heavy(rule.table_name, key_col)]
+    hits = skew_join(rows, retired_keys, "_fk", "_ref_key", "left_semi", hot=hot)
     return hits.select(
         record_id(spec).alias("record_id"),
         F.lit(status_col).alias("column_name"),

@@ -86,6 +86,9 @@ def plan_detection(rules: list[Rule], catalog: Catalog) -> DetectionPlan:
         spec = catalog.spec(name)
         table = catalog.table(name)
         row_checks = [c for _, c in items if isinstance(c, RowCheck)]
+        # One sketch pass finds the heavy keys of every column this table's
+        # set checks join on.
+        catalog.prefetch_heavy(name, [k for _, c in items if isinstance(c, SetCheck) for k in c.join_columns])
         if row_checks:
             parts.append(row_violations(table, record_id(spec), row_checks, name))
         for rule, c in items:

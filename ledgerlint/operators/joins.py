@@ -48,6 +48,25 @@ def heavy_keys(df: DataFrame, key: Column, min_share: float, max_hot: int = 100)
     return found
 
 
+def heavy_keys_of_columns(
+    df: DataFrame, columns: list[str], min_share: float = 0.02, max_hot: int = 100
+) -> dict[str, list]:
+    """Heavy keys of several columns of one table in a single pass."""
+    if not columns or df.isStreaming:
+        return {c: [] for c in columns}
+    tracked = max(20 * max_hot, 1000)
+    row = df.agg(
+        *[F.call_function("approx_top_k", F.col(c), F.lit(max_hot), F.lit(tracked)).alias(f"t{i}") for i, c in enumerate(columns)],
+        *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)],
+    ).first()
+    out = {}
+    for i, c in enumerate(columns):
+        floor = min_share * (row[f"n{i}"] or 0)
+        items = row[f"t{i}"] or []
+        out[c] = [r["item"] for r in items if r["item"] is not None and floor > 0 and r["count"] >= floor]
+    return out
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
