@@ -1,6 +1,7 @@
 """Profiles, sketches and suggestion parsing against brute-force Python."""
 
 import collections
+import json
 import math
 
 import pyarrow.parquet as pq
@@ -129,3 +130,27 @@ def test_registered_rules_get_new_ids(spark, sf001):
     assert len(rules) == Pj.parse_suggestions(spark, sf001).where(
         __import__("pyspark.sql.functions", fromlist=["col"]).col("response_id").isin(list(approved))
     ).count()
+
+
+def test_model_round_trip_with_made_up_responder(spark, sf001):
+    from ledgerlint.catalog import MASTER_TABLES, Catalog
+    from ledgerlint.operators import profile as P
+    from ledgerlint.operators import suggestions as S
+
+    cat = Catalog(spark, sf001)
+    tables = {n: cat.table(n) for n in MASTER_TABLES}
+    schema, samples = P.schema_and_sample(spark, tables, MASTER_TABLES)
+    requests = S.build_requests(schema, samples)
+    assert requests.count() == 4
+
+    def respond(text):
+        # a made-up model answer: one null check on the first listed column
+        column = text.splitlines()[1].split()[1]
+        return "Here you go:\n```json\n" + json.dumps({"rules": [{"column_name": column, "rule_type": "null_check"}]}) + "\n```"
+
+    responses = S.ask_model(requests, respond, "made-up-model")
+    rules = S.normalised_rules(S.extracted(responses)).collect()
+    assert sorted((r.table_name, r.column_name) for r in rules) == sorted(
+        (t, spec.key) for t, spec in MASTER_TABLES.items()
+    )
+    assert all(r.severity == "warning" and r.fix_action == "manual" for r in rules)
