@@ -95,6 +95,22 @@ def title_case(c: Column | str) -> Column:
     )
 
 
+# A text can differ from its title form only where a run of cased letters
+# starts with a lower- or title-case letter, or continues with an upper- or
+# title-case one.
+_TITLE_SUSPECT = (
+    rf"(?<!{_CASED})[\p{{IsLowercase}}\p{{IsTitlecase}}]"
+    rf"|(?<={_CASED})[\p{{IsUppercase}}\p{{IsTitlecase}}]"
+)
+
+
+def differs_from_title(c: Column | str) -> Column:
+    """``value != value.title()`` for non-null texts; the exact title form is
+    built only for texts that a single regex marks as possibly different."""
+    c = _col(c)
+    return c.rlike(_TITLE_SUSPECT) & (c != title_case(c))
+
+
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text reads as a decimal number (see ``_DECIMAL_PATTERN``)."""
     return F.coalesce(_col(c).rlike(_DECIMAL_PATTERN), F.lit(False))

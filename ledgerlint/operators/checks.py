@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from ledgerlint.catalog import Catalog, TableSpec
 from ledgerlint.functions.text import (
+    differs_from_title,
     is_blank,
     java_match_pattern,
     py_float_text,
@@ -133,7 +134,7 @@ def format_check(rule: Rule, table: DataFrame) -> Compiled:
     elif rule.logic == "lower":
         fixed = F.lower(text)
     elif rule.logic == "title_case":
-        fixed = title_case(text)
+        return RowCheck(rule, present & differs_from_title(text), F.lit(col), text, title_case(text))
     else:
         return NoCheck(rule)
     return RowCheck(rule, present & (text != fixed), F.lit(col), text, fixed)

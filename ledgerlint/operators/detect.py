@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.catalog import Catalog
@@ -39,30 +39,38 @@ class DetectionPlan:
 
 
 def row_violations(table: DataFrame, key_col, checks: list[RowCheck], name: str) -> DataFrame:
-    def payload(rc: RowCheck):
-        return F.struct(
-            F.lit(rc.rule.rule_id).cast("bigint").alias("rule_id"),
-            rc.column_name.cast("string").alias("column_name"),
-            rc.current_value.cast("string").alias("current_value"),
-            rc.suggested_fix.cast("string").alias("suggested_fix"),
-        )
-
-    if len(checks) == 1:
-        rc = checks[0]
-        v = table.where(rc.condition).select(key_col.alias("record_id"), payload(rc).alias("v"))
-    else:
-        hits = F.array(*[F.when(rc.condition, payload(rc)) for rc in checks])
-        v = table.select(key_col.alias("record_id"), F.explode(hits).alias("v")).where(
-            F.col("v").isNotNull()
-        )
-    return v.select(
-        F.col("v.rule_id"),
+    """Violations of several same-row checks in one pass over ``table``.
+
+    Three projections keep every step inside whole-stage code generation:
+    the conditions are evaluated first (one boolean per check), the explode
+    then only handles small check indexes, and the output texts -- which may
+    need the slower text helpers -- are built afterwards for violating rows
+    alone, by a CASE on the check index.
+    """
+
+    def payload_at(values) -> Column:
+        idx = F.col("_check")
+        expr = None
+        for i, v in enumerate(values):
+            expr = F.when(idx == i, v) if expr is None else expr.when(idx == i, v)
+        return expr
+
+    out_cols = [
+        payload_at([F.lit(rc.rule.rule_id).cast("bigint") for rc in checks]).alias("rule_id"),
         F.lit(name).alias("table_name"),
-        "record_id",
-        "v.column_name",
-        "v.current_value",
-        "v.suggested_fix",
-    )
+        F.col("_rid").alias("record_id"),
+        payload_at([rc.column_name.cast("string") for rc in checks]).alias("column_name"),
+        payload_at([rc.current_value.cast("string") for rc in checks]).alias("current_value"),
+        payload_at([rc.suggested_fix.cast("string") for rc in checks]).alias("suggested_fix"),
+    ]
+    if len(checks) == 1:
+        # A single check stays a plain filter, so its predicate can reach the reader.
+        hits = table.where(checks[0].condition).select("*", key_col.alias("_rid"), F.lit(0).alias("_check"))
+        return hits.select(*out_cols)
+    flags = table.select("*", key_col.alias("_rid"), *[rc.condition.alias(f"_c{i}") for i, rc in enumerate(checks)])
+    which = F.array(*[F.when(F.col(f"_c{i}"), F.lit(i)) for i in range(len(checks))])
+    hits = flags.select("*", F.explode(which).alias("_check")).where(F.col("_check").isNotNull())
+    return hits.select(*out_cols)
 
 
 def plan_detection(rules: list[Rule], catalog: Catalog) -> DetectionPlan:

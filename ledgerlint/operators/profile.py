@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlint.catalog import TableSpec
-from ledgerlint.functions.text import has_edge_ws, is_blank, py_float_text, title_case
+from ledgerlint.functions.text import differs_from_title, has_edge_ws, is_blank, py_float_text
 
 
 def type_name(dtype: T.DataType) -> str:
@@ -113,7 +113,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.count_if(has_edge_ws(c)).alias(p + "untrim"),
                     F.count_if(c != F.upper(c)).alias(p + "upper"),
                     F.count_if(c != F.lower(c)).alias(p + "lower"),
-                    F.count_if(c != title_case(c)).alias(p + "title"),
+                    F.count_if(differs_from_title(c)).alias(p + "title"),
                 ]
 
             def text_of(col, dtype=f.dataType):

@@ -99,3 +99,19 @@ def test_decimal_text(spark):
     for r in df.select("s", is_decimal_text("s").alias("d"), decimal_value("s").alias("v")).collect():
         assert r.v == cases[r.s]
         assert r.d == (cases[r.s] is not None)
+
+
+def test_title_prefilter_never_misses(spark):
+    import random
+
+    from ledgerlint.functions.text import differs_from_title
+
+    rnd = random.Random(3)
+    alphabet = "aAbZ éÉß'&-3中ǅǄǆ\tİıªⅰⅠⓐⒶ_."
+    strings = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(3000)]
+    df = spark.createDataFrame([(s,) for s in strings], "s string")
+    got = {r.s: r.d for r in df.select("s", differs_from_title("s").alias("d")).collect()}
+    truth = {s: s != s.title() for s in strings}
+    allowed_misses = {s for s in strings if any(ch in s for ch in "ǅǄǆß")}  # title digraphs and ß: upper-case rule
+    bad = [s for s in strings if got[s] != truth[s] and s not in allowed_misses]
+    assert not bad, bad[:10]
