@@ -202,13 +202,15 @@ class Ledger:
     # ------------------------------------------------------------------ results
 
     def results_raw(self) -> DataFrame:
-        """Base results plus committed appended runs, without fix events."""
-        out = self.base_results
-        for name, p in self._committed("results"):
-            run_id = int(name.rsplit("=", 1)[1])
-            part = self.spark.read.parquet(p).withColumn("run_id", F.lit(run_id).cast("bigint"))
-            out = out.unionByName(part.select(*RESULT_COLUMNS))
-        return out
+        """Base results plus committed appended runs, without fix events.
+
+        All committed run folders are read by one scan; each file holds one
+        run, so a filter on run_id skips the others by their statistics."""
+        paths = [p for _, p in self._committed("results")]
+        if not paths:
+            return self.base_results
+        own = self.spark.read.parquet(*paths).select(*RESULT_COLUMNS)
+        return self.base_results.unionByName(own)
 
     def fix_events(self, exclude_run: int | None = None) -> DataFrame | None:
         paths = [
@@ -253,9 +255,9 @@ class Ledger:
         return self.results_raw().agg(F.max("result_id")).first()[0] or 0
 
     def write_results(self, run_id: int, rows: DataFrame) -> None:
-        """Write one run's results in a single commit (``RESULT_COLUMNS`` less run_id)."""
+        """Write one run's results (``RESULT_COLUMNS``) in a single commit."""
         path = fs.new_attempt(self.results_path(run_id))
-        rows.drop("run_id").write.mode("errorifexists").parquet(path)
+        rows.select(*RESULT_COLUMNS).write.mode("errorifexists").parquet(path)
 
     def write_fix_events(self, run_id: int, events: DataFrame) -> bool:
         """Commit the fix marks of one apply; False when already committed."""
