@@ -63,3 +63,46 @@ def test_more_reports_match_sql(spark, request, which):
     assert_same_rows(Pj.schema_and_sample(spark, folder), folder, Pj.SCHEMA_AND_SAMPLE_SQL)
     assert_same_rows(R.corrected_accounts(spark, folder), folder, R.CORRECTED_ACCOUNTS_SQL)
     assert_same_rows(R.corrected_prices(spark, folder), folder, R.CORRECTED_PRICES_SQL)
+
+
+def test_time_to_fix_matches_duckdb_within_rounding(spark, sf001):
+    from conftest import duck_rows
+
+    got = {r.rule_id: r for r in Hj.time_to_fix(spark, sf001).collect()}
+    exp = duck_rows(
+        sf001,
+        """
+        SELECT r.rule_id, count(*), avg(date_diff('microsecond', u.started_at, r.fixed_date) / 3.6e9),
+               max(date_diff('microsecond', u.started_at, r.fixed_date) / 3.6e9),
+               count(*) FILTER (WHERE r.fixed_date < u.started_at)
+        FROM validation_results r JOIN validation_runs u ON u.run_id = r.run_id
+        WHERE r.fix_status = 'auto_fixed' AND r.fixed_date IS NOT NULL
+        GROUP BY r.rule_id
+        """,
+    )
+    assert set(got) == {e[0] for e in exp}
+    for rule_id, n, avg, mx, before in exp:
+        g = got[rule_id]
+        assert g.n_fixed == n and g.n_before_run == before
+        assert abs(g.avg_hours - avg) < 1e-9 and abs(g.max_hours - mx) < 1e-9
+
+
+def test_review_queue_matches_flagged_results(spark, sf001):
+    import collections
+
+    flagged = R.classified_results(spark, sf001).where("action = 'flag'")
+    per_record = collections.Counter((r.table_name, r.record_id) for r in flagged.collect())
+    queue = {(r.table_name, r.record_id): r for r in Hj.manual_review_queue(spark, sf001).collect()}
+    assert set(queue) == set(per_record)
+    rank = {"critical": 3, "warning": 2, "info": 1}
+    for key, r in queue.items():
+        assert r.n_issues == per_record[key] == len(r.issues)
+        ids = [i.rule_id for i in r.issues]
+        assert ids == sorted(ids)
+    sev = {
+        (x.table_name, x.record_id, x.rule_id): x.severity
+        for x in R.latest_open_results(spark, sf001).collect()
+    }
+    for (t, rec), r in list(queue.items())[:200]:
+        best = max((rank.get(sev[(t, rec, i.rule_id)], 0) for i in r.issues))
+        assert rank.get(r.top_severity, 0) == best
