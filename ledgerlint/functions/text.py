@@ -52,6 +52,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _cached(build):
+    """Reuse the Column a helper built for the same input expression.
+
+    Building the larger helpers takes hundreds of calls into the JVM; a run
+    with several rules on one column would otherwise pay that for each rule.
+    Cached Columns belong to the active SparkContext."""
+    memo: dict = {}
+
+    def wrapper(c: Column | str) -> Column:
+        from pyspark import SparkContext
+
+        key = (id(SparkContext._active_spark_context), str(_col(c)))
+        if key not in memo:
+            if len(memo) > 512:
+                memo.clear()
+            memo[key] = build(c)
+        return memo[key]
+
+    wrapper.__doc__ = build.__doc__
+    wrapper.__name__ = build.__name__
+    return wrapper
+
+
+@_cached
 def has_edge_ws(c: Column | str) -> Column:
     """True when the first or last character is white space -- exactly when
     stripping would change the text.  Two hash-set lookups, no regex."""
@@ -62,6 +86,7 @@ def has_edge_ws(c: Column | str) -> Column:
     return first.isin(chars) | last.isin(chars)
 
 
+@_cached
 def strip_ws(c: Column | str) -> Column:
     """Python ``str.strip()``: remove leading and trailing Unicode white space.
 
@@ -70,12 +95,14 @@ def strip_ws(c: Column | str) -> Column:
     return F.when(has_edge_ws(c), F.regexp_replace(c, _STRIP_PATTERN, "")).otherwise(c)
 
 
+@_cached
 def is_blank(c: Column | str) -> Column:
     """True for a non-null text that is empty after stripping white space."""
     c = _col(c)
     return (c == F.lit("")) | (has_edge_ws(c) & (F.regexp_replace(c, _STRIP_PATTERN, "") == F.lit("")))
 
 
+@_cached
 def title_case(c: Column | str) -> Column:
     """Python ``str.title()``: each run of cased letters gets an upper-case
     first letter and lower-case rest; every other character ends a run."""
@@ -177,6 +204,7 @@ def _shortest_digits(v: Column) -> Column:
     )
 
 
+@_cached
 def py_float_text(c: Column | str) -> Column:
     """Python ``str(float)`` / ``repr(float)`` of a double column.
 
