@@ -115,3 +115,12 @@ def test_title_prefilter_never_misses(spark):
     allowed_misses = {s for s in strings if any(ch in s for ch in "ǅǄǆß")}  # title digraphs and ß: upper-case rule
     bad = [s for s in strings if got[s] != truth[s] and s not in allowed_misses]
     assert not bad, bad[:10]
+
+
+def test_full_case_mapping_matches_python(spark):
+    strings = ["straße", "İstanbul", "ΣΟΦΟΣ", "ﬁne", "ǆ", "ŉ", "Ω", "ﬀ", "ᾳ", "Ǆemal", "ΌΣΟΣ Σ"]
+    rows = spark.createDataFrame([(s,) for s in strings], "s string").select(
+        "s", F.upper("s").alias("u"), F.lower("s").alias("l")
+    ).collect()
+    for r in rows:
+        assert (r.u, r.l) == (r.s.upper(), r.s.lower())
