@@ -5,6 +5,7 @@ All names, e-mails and codes below are made up for the test.
 """
 
 import collections
+import dataclasses
 import json
 import math
 import re
@@ -237,3 +238,50 @@ def test_apply_after_run(spark, small):
     r3 = [r for r in prices if r.price_id == "R3"][0]
     assert r3.discount_pct == 0.0
     assert len(prices) == len(PRICES)
+
+
+def test_applied_fixes_are_not_detected_again(spark, small):
+    ledger, catalog = small
+    run = V.run_validation(ledger, catalog)
+    classified = A.classify(A.open_results_with_rules(ledger, run.run_id), catalog, list(KEYS))
+    patched = {
+        t: A.corrected_table(catalog.table(t), KEYS[t], t, classified).drop(A.FLAG_COLUMN) for t in KEYS
+    }
+    for t in KEYS:
+        assert patched[t].count() == len(DATA[t])
+    again = Ledger(spark, new_work_dir(spark, "again"), ledger.base_rules, ledger.base_runs, ledger.base_results)
+    rerun = V.run_validation(again, Catalog(spark, frames=patched))
+    applied = {
+        (r.rule_id, r.record_id, r.column_name)
+        for r in classified.where(F.col("action") == "apply").collect()
+    }
+    still = {
+        (r.rule_id, r.record_id, r.column_name)
+        for r in V.run_results(again, rerun.run_id).collect()
+    }
+    # A cell patched by a single applicable rule is clean for that rule afterwards.
+    single = collections.Counter((t[1], t[2]) for t in applied)
+    assert not {a for a in applied if single[(a[1], a[2])] == 1} & still
+
+
+def test_flag_all_contains_delete_later(spark, sf001):
+    from ledgerlint.operators.detect import rule_violations
+
+    cat = Catalog(spark, sf001)
+    later = collections.Counter(
+        (r.record_id, r.current_value) for r in rule_violations(
+            [x for x in _rules(cat) if x.rule_id == 108][0], cat
+        ).collect()
+    )
+    base = [x for x in _rules(cat) if x.rule_id == 108][0]
+    flag_all = dataclasses.replace(base, fix_action="manual", fix_logic=None)
+    everyone = collections.Counter((r.record_id, r.current_value) for r in rule_violations(flag_all, cat).collect())
+    assert not (later - everyone)
+    emails = [r.email for r in cat.table("accounts").select("email").collect() if r.email is not None]
+    assert sum(later.values()) == len(emails) - len(set(emails))
+
+
+def _rules(cat):
+    from ledgerlint.operators.rules import collect_rules
+
+    return collect_rules(cat.table("validation_rules"))
