@@ -123,40 +123,39 @@ def read_csv_source(spark: SparkSession, path: str, infer: bool = True) -> DataF
     return infer_numbers(df) if infer else df
 
 
-def _first_data_file(spark: SparkSession, path: str) -> str:
+def _data_files(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fsys = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fsys.getFileStatus(p).isFile():
-        return path
-    names = sorted(
+        return [path]
+    return sorted(
         s.getPath().toString()
         for s in fsys.listStatus(p)
         if s.isFile() and not s.getPath().getName().startswith(("_", "."))
     )
-    if not names:
-        raise SourceError(f"no data files in {path}")
-    return names[0]
 
 
 def first_non_blank_char(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
-    """The first non-white-space character of a file (reads at most ``limit`` bytes)."""
+    """The first non-white-space character of a file, or of the first
+    non-empty data file of a folder (reads at most ``limit`` bytes per file)."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(_first_data_file(spark, path))
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        for _ in range(limit):
-            b = stream.read()
-            if b < 0:
-                break
-            ch = chr(b)
-            if b == 0xEF:  # UTF-8 byte order mark
-                stream.read(), stream.read()
-                continue
-            if not ch.isspace():
-                return ch
-    finally:
-        stream.close()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in _data_files(spark, path):
+        p = jvm.org.apache.hadoop.fs.Path(name)
+        stream = p.getFileSystem(conf).open(p)
+        try:
+            for _ in range(limit):
+                b = stream.read()
+                if b < 0:
+                    break
+                if b == 0xEF:  # UTF-8 byte order mark
+                    stream.read(), stream.read()
+                    continue
+                if not chr(b).isspace():
+                    return chr(b)
+        finally:
+            stream.close()
     return ""
 
 
