@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,21 +221,13 @@ def run_apply(
         step("classified")
     classified = spark.read.parquet(cls_path)
 
-    # 2. snapshots, parents first; each a new committed version.  Row and
-    # flag counts are observed while writing, so the summary needs no re-read.
-    observed: dict[str, tuple[int, int]] = {}
+    # 2. snapshots, parents first; each a new committed version.
     for name in order:
         parent = target.parent(name, run_id)
         if fs.committed_attempt(spark, parent) is None:
             spec = catalog.spec(name)
             snap = corrected_table(catalog.table(name), spec.key, name, classified)
-            obs = Observation(f"snapshot_{name}")
-            snap = snap.observe(
-                obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(FLAG_COLUMN)).alias("flagged")
-            )
             snap.write.mode("errorifexists").parquet(fs.new_attempt(parent))
-            m = obs.get
-            observed[name] = (int(m["rows"]), int(m["flagged"]))
             step(f"snapshot:{name}")
 
     # 3. ledger marks, only after every snapshot is in place.
@@ -251,7 +243,7 @@ def run_apply(
         ledger.write_fix_events(run_id, events)
         step("ledger")
 
-    return apply_summary(spark, target, classified, order, run_id, observed)
+    return apply_summary(spark, target, classified, order, run_id)
 
 
 def apply_summary(
@@ -260,16 +252,15 @@ def apply_summary(
     classified: DataFrame,
     order: list[str],
     run_id: int,
-    observed: dict[str, tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """Per table: rows written, applicable fixes, flagged rows.  Counts come
-    from the write when it happened in this call, else from the snapshot."""
-    observed = dict(observed or {})
+    """Per table: rows written, applicable fixes, flagged rows.  Counts are
+    read from the committed snapshots (the row count from Parquet footers, the
+    flags from one boolean column), so a restarted apply reports the same."""
+    observed = {}
     for name in order:
-        if name not in observed:
-            snap = spark.read.parquet(fs.committed_attempt(spark, target.parent(name, run_id)))
-            row = snap.agg(F.count(F.lit(1)), F.count_if(F.col(FLAG_COLUMN))).first()
-            observed[name] = (int(row[0]), int(row[1]))
+        snap = spark.read.parquet(fs.committed_attempt(spark, target.parent(name, run_id)))
+        row = snap.agg(F.count(F.lit(1)), F.count_if(F.col(FLAG_COLUMN))).first()
+        observed[name] = (int(row[0]), int(row[1]))
     applied = classified.where(F.col("action") == "apply").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("auto_fixes_applied")
     )
