@@ -115,17 +115,26 @@ class Catalog:
         self._loaded[name] = df
         return df
 
+    def heavy_share(self) -> float:
+        """Share of a table's rows from which a join key counts as heavy.
+
+        Session setting ``spark.ledgerlint.heavyKeyShare`` (default 0.02); on a
+        cluster with thousands of shuffle partitions a lower share is already
+        many times a partition's fair load."""
+        return float(self.spark.conf.get("spark.ledgerlint.heavyKeyShare", "0.02"))
+
     def prefetch_heavy(self, name: str, columns) -> None:
         """Find the heavy keys of several columns of a table in one pass."""
         from ledgerlint.operators.joins import heavy_keys_of_columns
 
         todo = [c for c in dict.fromkeys(columns) if (name, c) not in self._heavy]
         if todo:
-            for c, keys in heavy_keys_of_columns(self.table(name), todo).items():
+            found = heavy_keys_of_columns(self.table(name), todo, self.heavy_share())
+            for c, keys in found.items():
                 self._heavy[(name, c)] = keys
 
     def heavy(self, name: str, column: str) -> list:
-        """Values held by at least 2% of a table's rows in ``column`` (cached)."""
+        """Heavy values of a table's ``column`` (see ``heavy_share``), cached."""
         if (name, column) not in self._heavy:
             self.prefetch_heavy(name, [column])
         return self._heavy[(name, column)]

@@ -114,3 +114,18 @@ def test_skew_join_equals_plain_join(spark):
         a = sorted(map(tuple, skew_join(left, right, "k", "k", how).collect()), key=str)
         b = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
         assert a == b, how
+
+
+def test_heavy_share_setting(spark):
+    from ledgerlint.catalog import Catalog, TableSpec
+
+    # made-up rows: "h" holds 5% of the keys
+    df = spark.createDataFrame([("h",)] * 5 + [(f"k{i}",) for i in range(95)], "k string")
+    cat = Catalog(spark, frames={"t": df}, specs={"t": TableSpec("t", "k")})
+    assert cat.heavy("t", "k") == ["h"]
+    spark.conf.set("spark.ledgerlint.heavyKeyShare", "0.10")
+    try:
+        cat2 = Catalog(spark, frames={"t": df}, specs={"t": TableSpec("t", "k")})
+        assert cat2.heavy("t", "k") == []
+    finally:
+        spark.conf.unset("spark.ledgerlint.heavyKeyShare")
