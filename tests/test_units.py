@@ -129,3 +129,34 @@ def test_heavy_share_setting(spark):
         assert cat2.heavy("t", "k") == []
     finally:
         spark.conf.unset("spark.ledgerlint.heavyKeyShare")
+
+
+def test_run_with_csv_override_records_sources(spark):
+    from ledgerlint.catalog import MASTER_TABLES
+    from ledgerlint.plans import validation as V
+    from ledgerlint.plans.ledger import Ledger
+
+    folder = new_work_dir(spark, "override")
+    # made-up accounts; the region texts "NA" and " NULL" test the null tokens
+    rows = [("C1", "Acme", "a@b.example", "Active", "NA", "S1"), ("C2", "Beta", None, "Active", " NULL", "S1")]
+    cols = "customer_id string, customer_name string, email string, status string, region string, sbg_id string"
+    spark.createDataFrame(rows, cols).write.option("header", True).option("quoteAll", True).option(
+        "ignoreTrailingWhiteSpace", False
+    ).option("ignoreLeadingWhiteSpace", False).csv(f"{folder}/accounts.csv")
+    rules = spark.createDataFrame(
+        [(1, "region required", "accounts", "region", "null_check", "warning", None, "manual", None, 1)],
+        "rule_id bigint, rule_name string, table_name string, column_name string, rule_type string, "
+        "severity string, parameters string, fix_action string, fix_logic string, is_active int",
+    )
+    runs = spark.createDataFrame([], "run_id bigint, triggered_by string, status string, started_at timestamp_ntz, finished_at timestamp_ntz")
+    results = spark.createDataFrame(
+        [],
+        "result_id bigint, run_id bigint, rule_id bigint, table_name string, record_id string, column_name string, "
+        "current_value string, suggested_fix string, severity string, fix_status string, fixed_by string, fixed_date timestamp_ntz",
+    )
+    ledger = Ledger(spark, f"{folder}/ledger", rules, runs, results)
+    catalog = Catalog(spark, overrides={"accounts": SourceSpec("file", file_path=f"{folder}/accounts.csv")}, specs=MASTER_TABLES)
+    out = V.run_validation(ledger, catalog)
+    got = [r.record_id for r in V.run_results(ledger, out.run_id).collect()]
+    assert got == ["C1"]  # "NA" is a null token, " NULL" is padded text
+    assert ledger.run_sources(out.run_id) == {"accounts": f"file:{folder}/accounts.csv"}
