@@ -160,3 +160,25 @@ def test_run_with_csv_override_records_sources(spark):
     got = [r.record_id for r in V.run_results(ledger, out.run_id).collect()]
     assert got == ["C1"]  # "NA" is a null token, " NULL" is padded text
     assert ledger.run_sources(out.run_id) == {"accounts": f"file:{folder}/accounts.csv"}
+
+
+def test_jdbc_numeric_key_ranges_and_truncate(spark):
+    import uuid
+
+    from ledgerlint.sources import jdbc
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    opts = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # made-up rows, one with a null key
+    rows = [(i, f"name {i}") for i in range(1, 200)] + [(None, "no key")]
+    df = spark.createDataFrame(rows, "id int, name string")
+    df.write.format("jdbc").option("url", url).option("dbtable", "SRC").options(**opts).save()
+    preds = jdbc.key_ranges(spark, url, "SRC", "id", 4, opts)
+    assert len(preds) >= 3 and preds[-1].endswith("IS NULL")
+    back = jdbc.read_table(spark, url, "SRC", key="id", parts=4, options=opts)
+    assert back.rdd.getNumPartitions() == len(preds)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    df.limit(0).write.format("jdbc").option("url", url).option("dbtable", "DST").options(**opts).save()
+    jdbc.overwrite_table(back, url, "DST", opts)
+    jdbc.overwrite_table(back, url, "DST", opts)
+    assert jdbc.read_table(spark, url, "DST", options=opts).count() == len(rows)
