@@ -197,8 +197,10 @@ def run_apply(
     target: ApplyTarget,
     work_root: str,
     on_step: Callable[[str], None] | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Apply the safe fixes of the latest completed run to all master tables.
+    """Apply the safe fixes of a completed run (default: the latest) to all
+    master tables.
 
     ``on_step(name)`` is called after each durable step (classification,
     each snapshot, the ledger marks); raising from it stops the apply there.
@@ -206,7 +208,8 @@ def run_apply(
     """
     spark = catalog.spark
     step = on_step or (lambda name: None)
-    run_id = latest_completed_run_id(ledger.runs())
+    if run_id is None:
+        run_id = latest_completed_run_id(ledger.runs())
     order = write_order(catalog.specs)
     if run_id is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -133,3 +133,16 @@ def test_approval_model_beats_base_rate_on_held_out(spark, sf001):
     model = sum(loss(r.p_approve, r.decision == "y") for r in test) / len(test)
     const = sum(loss(base, r.decision == "y") for r in test) / len(test)
     assert model <= const + 0.05
+
+
+def test_apply_an_older_completed_run(spark, sf001):
+    ledger, cat = _fresh(spark, sf001)
+    runs = sorted(r.run_id for r in ledger.runs().where("status = 'completed'").collect())
+    older = runs[0]
+    root = new_work_dir(spark, "older")
+    summary = A.run_apply(ledger, cat, A.ApplyTarget(f"{root}/snapshots"), f"{root}/apply", run_id=older)
+    classified = A.classify(A.open_results_with_rules(ledger, older, before_apply=True), cat, list(cat.specs))
+    expected = classified.where(F.col("action") == "apply").count()
+    assert sum(r.auto_fixes_applied for r in summary.collect()) == expected
+    marked = ledger.results().where((F.col("run_id") == older) & (F.col("fixed_by") == A.FIXED_BY)).count()
+    assert marked >= expected
