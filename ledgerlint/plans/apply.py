@@ -107,8 +107,15 @@ def classify(open_results: DataFrame, catalog: Catalog, tables: list[str]) -> Da
             .where(F.col("record_id").isNotNull())
         )
         keys = k if keys is None else keys.unionByName(k)
-    keys = keys.distinct().withColumn("_exists", F.lit(True))
     res = open_results.where(F.col("table_name").isin(*tables))
+    # Only keys some result names matter: the semi join keeps the table side
+    # from being shuffled whole (AQE broadcasts the ids once measured small).
+    wanted = res.select("table_name", "record_id").where(F.col("record_id").isNotNull()).distinct()
+    keys = (
+        keys.join(wanted, ["table_name", "record_id"], "left_semi")
+        .distinct()
+        .withColumn("_exists", F.lit(True))
+    )
     j = res.join(keys, ["table_name", "record_id"], "left")
     fix = F.col("suggested_fix")
     numeric = _typed_columns(catalog, tables, _NUMERIC)
