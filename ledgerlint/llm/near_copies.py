@@ -155,9 +155,23 @@ def _sketched(docs: DataFrame) -> DataFrame:
     )
 
 
+def _mostly(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with a ``wanted`` doc_id and few others, without moving any text.
+
+    The wanted ids are marked in a bit set of fixed size (2 ** 24 bits in at most
+    2 ** 18 rows, about 4 MB), which every task gets whatever the number of ids.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marks = wanted.withColumn("place", place).groupBy(F.expr("place div 64").alias("block")).agg(F.bit_or(bit).alias("marks"))
+    marked = docs.withColumn("place", place).withColumn("block", F.expr("place div 64")).join(F.broadcast(marks), "block")
+    return marked.where(F.col("marks").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Those (a, b) of ``pairs`` whose aligned share is at least ``least``."""
     wanted = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    docs = _mostly(docs, wanted)
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
     hashed = (
         docs.join(wanted, "doc_id", "left_semi")

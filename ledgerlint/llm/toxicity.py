@@ -118,7 +118,7 @@ def fit_toxicity(
         .limit(most_words)
     )
     groups = [g for g in identity_terms if len(g) > 1]
-    words = list(dict.fromkeys([r.word for r in telling.collect()] + [term for g in groups for term in g]))
+    words = list(dict.fromkeys([r.word for r in telling.collect()] + [t for g in groups for name in g for t in sorted(text_terms(name))]))
     numbers = {w: i for i, w in enumerate(words)}
     chosen = rows.select(
         F.array_intersect("words", F.array(*[F.lit(w) for w in words])).alias("words"), "toxic"
@@ -130,22 +130,26 @@ def fit_toxicity(
         features[i, [numbers[w] for w in r.words]] = 1
     labels = np.array([r.toxic for r in chosen], float)
     times = np.array([r["count"] for r in chosen], float)
-    swaps, swap_times = counterfactual_changes(features, times, [[numbers[t] for t in g] for g in groups])
+    swaps, swap_times = counterfactual_changes(features, times, [[[numbers[t] for t in text_terms(name)] for name in g] for g in groups])
     ridge = np.diag([0.1] * len(words) + [1e-6])
     weights = fit_logistic(features, labels, times, ridge + fairness * (swaps.T * swap_times) @ swaps)
     return ToxicityModel({w: float(weights[i]) for w, i in numbers.items() if abs(weights[i]) > 1e-3}, float(weights[-1]))
 
 
-def counterfactual_changes(features: np.ndarray, times: np.ndarray, groups: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature changes when a text's group name is swapped for the others of its kind, and how often each occurs."""
+def counterfactual_changes(features: np.ndarray, times: np.ndarray, groups: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature changes when a text's group name is swapped for the others of its kind, and how often each occurs.
+
+    Each name is the list of its features: the word and its beginnings.
+    """
     changes, weights = [], []
     for group in groups:
-        for term in group:
-            often = float(times[features[:, term] > 0].sum())
+        for name in group:
+            often = float(times[features[:, name].all(1)].sum())
             for other in group:
-                if often and other != term:
+                if often and other != name:
                     change = np.zeros(features.shape[1])
-                    change[term], change[other] = 1, -1
+                    change[name] += 1
+                    change[other] -= 1
                     changes.append(change)
                     weights.append(often / (len(group) - 1))
     return np.array(changes).reshape(-1, features.shape[1]), np.array(weights)
