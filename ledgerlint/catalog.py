@@ -153,3 +153,22 @@ class Catalog:
             for n in self._loaded
             if n not in self.frames
         }
+
+
+class StagedCatalog(Catalog):
+    """Serves each table of another catalog from a copy made at its first use.
+
+    Many checks then share one read of the source, and all see the same rows.
+    """
+
+    def __init__(self, source: Catalog, folder: str):
+        super().__init__(source.spark, source.base_path, source.overrides, source.frames, source.specs)
+        self.source = source
+        self.folder = folder
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            path = f"{self.folder}/{name}"
+            self.source.table(name).write.parquet(path)
+            self._loaded[name] = self.spark.read.parquet(path)
+        return self._loaded[name]

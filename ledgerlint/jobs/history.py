@@ -269,3 +269,21 @@ SELECT j.sbg_id, (SELECT any_value(b.sbg_name) FROM business_units b WHERE b.sbg
        j.table_name, count(*) AS open_results
 FROM j GROUP BY j.sbg_id, j.table_name
 """
+
+
+def run_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration and violations of every detection run."""
+    lg = _ledger(spark, folder)
+    return H.run_totals(lg.runs(), lg.results())
+
+
+RUN_TOTALS_SQL = """
+SELECT u.run_id, any_value(u.triggered_by) AS triggered_by, any_value(u.status) AS status,
+       any_value(u.started_at) AS started_at,
+       any_value(epoch_us(u.finished_at) - epoch_us(u.started_at)) / 1e6 AS duration_seconds,
+       count(r.result_id) AS total_violations, count(DISTINCT r.rule_id) AS rules_with_violations,
+       count(*) FILTER (WHERE r.fix_status = 'auto_fixed') AS auto_fixed,
+       count(*) FILTER (WHERE r.fix_status = 'open') AS open
+FROM validation_runs u LEFT JOIN validation_results r ON r.run_id = u.run_id
+GROUP BY u.run_id
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlint.catalog import MASTER_TABLES, Catalog, write_order
 from ledgerlint.operators.rules import RULE_COLUMNS, active_rules, collect_rules
 from ledgerlint.plans import apply as A
+from ledgerlint.plans import history as H
 from ledgerlint.plans import validation as V
 from ledgerlint.plans.ledger import Ledger
 from ledgerlint.session import new_work_dir
@@ -70,6 +71,14 @@ WHERE r.fix_status = 'open'
 """
 
 
+def apply_summary_per_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """How many results of each rule the latest completed run applies, flags and ignores."""
+    ledger = Ledger.from_folder(spark, folder, new_work_dir(spark, "ledger"))
+    catalog = Catalog(spark, folder)
+    classified = A.classify(A.open_results_with_rules(ledger), catalog, write_order(catalog.specs))
+    return H.apply_summary_per_rule(classified, ledger.rules())
+
+
 def classified_results(spark: SparkSession, folder: str) -> DataFrame:
     """apply / flag / ignore for each open result of the latest completed run."""
     ledger = Ledger.from_folder(spark, folder, new_work_dir(spark, "ledger"))

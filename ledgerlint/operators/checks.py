@@ -123,7 +123,7 @@ def format_check(rule: Rule, table: DataFrame) -> Compiled:
     col = rule.column_name
     params = rule.params
     text = value_text(table, col)
-    present = F.col(col).isNotNull()
+    present = _non_null_values(table, col)
     if "regex" in params:
         pattern = java_match_pattern(str(params["regex"]))
         return RowCheck(rule, present & ~text.rlike(pattern), F.lit(col), text, null_text())
@@ -146,7 +146,8 @@ def allowed_values_check(rule: Rule, table: DataFrame) -> Compiled:
     # Only text entries can equal a text value; numbers never match.
     allowed = [v for v in values if isinstance(v, str) and not isinstance(v, JsonNumber)]
     text = value_text(table, col)
-    bad = F.col(col).isNotNull() & ~text.isin(allowed) if allowed else F.col(col).isNotNull()
+    present = _non_null_values(table, col)
+    bad = present & ~text.isin(allowed) if allowed else present
     return RowCheck(rule, bad, F.lit(col), text, null_text())
 
 
@@ -169,7 +170,7 @@ def range_check(rule: Rule, table: DataFrame) -> Compiled:
 
 
 def _bound_text(bound) -> str:
-    return bound.python_text() if isinstance(bound, JsonNumber) else str(bound)
+    return str(bound)
 
 
 def _date_value(c: Column) -> Column:
@@ -296,7 +297,8 @@ def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
     right_key = F.col(ref_col) if same else F.col(ref_col).cast("string")
     keys = ref.select(right_key.alias("_ref_key")).where(F.col("_ref_key").isNotNull())
     rows = table.where(F.col(fk).isNotNull()).withColumn("_fk", left_key)
-    hot = [str(k) for k in catalog.heavy(rule.table_name, fk)] if not same else catalog.heavy(rule.table_name, fk)
+    hot = [] if table.isStreaming else catalog.heavy(rule.table_name, fk)
+    hot = hot if same else [str(k) for k in hot]
     orphans = skew_join(rows, keys, "_fk", "_ref_key", "left_anti", hot=hot)
     return orphans.select(
         record_id(spec).alias("record_id"),

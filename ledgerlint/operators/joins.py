@@ -6,7 +6,7 @@ finds the heavy keys of the left side first (a frequent-items sketch, built
 per task and merged: one cheap pass over the key column, no shuffle), then
 
 * joins the rows of heavy keys with a broadcast of the right side's rows for
-  those keys only -- at most ``max_hot`` keys, deduplicated when only key
+  those keys only -- at most 1 / ``min_share`` keys, deduplicated when only key
   existence matters, so the broadcast has a proven size bound -- and
 * joins every other row by the ordinary plan (AQE may still choose a
   broadcast when it measures the right side as small).
@@ -16,6 +16,8 @@ The two parts are unioned; no row is dropped, capped or sampled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,18 @@ EXISTENCE_JOINS = ("left_semi", "left_anti", "leftsemi", "leftanti")
 _HEAVY_CACHE: dict = {}
 
 
-def heavy_keys(df: DataFrame, key: Column, min_share: float, max_hot: int = 100) -> list:
-    """Keys holding at least ``min_share`` of the rows (at most ``max_hot``).
+def _most_heavy(min_share: float) -> int:
+    """How many keys can hold ``min_share`` of the rows each."""
+    return max(1, math.ceil(1 / min_share))
+
+
+def heavy_keys(df: DataFrame, key: Column, min_share: float) -> list:
+    """All keys holding at least ``min_share`` of the rows.
 
     Results are remembered per (plan, key), so a table joined by several
     checks on the same key is sketched once."""
-    cache_key = (df.semanticHash(), str(key), min_share, max_hot)
+    max_hot = _most_heavy(min_share)
+    cache_key = (df.semanticHash(), str(key), min_share)
     if cache_key in _HEAVY_CACHE:
         return _HEAVY_CACHE[cache_key]
     row = df.agg(
@@ -49,11 +57,12 @@ def heavy_keys(df: DataFrame, key: Column, min_share: float, max_hot: int = 100)
 
 
 def heavy_keys_of_columns(
-    df: DataFrame, columns: list[str], min_share: float = 0.02, max_hot: int = 100
+    df: DataFrame, columns: list[str], min_share: float = 0.02
 ) -> dict[str, list]:
     """Heavy keys of several columns of one table in a single pass."""
     if not columns or df.isStreaming:
         return {c: [] for c in columns}
+    max_hot = _most_heavy(min_share)
     tracked = max(20 * max_hot, 1000)
     row = df.agg(
         *[F.call_function("approx_top_k", F.col(c), F.lit(max_hot), F.lit(tracked)).alias(f"t{i}") for i, c in enumerate(columns)],
@@ -74,7 +83,6 @@ def skew_join(
     right_key: str,
     how: str,
     min_share: float = 0.02,
-    max_hot: int = 100,
     hot: list | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with the
@@ -96,7 +104,7 @@ def skew_join(
     if left.isStreaming:
         return join(left, right)
     if hot is None:
-        hot = heavy_keys(left, F.col(left_key), min_share, max_hot)
+        hot = heavy_keys(left, F.col(left_key), min_share)
     if not hot:
         return join(left, right)
     in_hot = F.col(left_key).isin(hot)

@@ -10,6 +10,8 @@ with no data shuffle.
 
 from __future__ import annotations
 
+import math
+
 import re
 from typing import Mapping
 
@@ -204,16 +206,18 @@ def approx_distinct_values(tables: Mapping[str, DataFrame], lg_k: int = 14) -> D
 
 
 def approx_top_values(
-    tables: Mapping[str, DataFrame], min_share: float = 0.01, candidates: int = 200, tracked: int = 20000
+    tables: Mapping[str, DataFrame], min_share: float = 0.01
 ) -> DataFrame:
     """Values holding at least ``min_share`` of a text column's non-null rows.
 
     Pass 1 builds a frequent-items sketch per column (all columns of a table
-    in one scan) and keeps its ``candidates`` most frequent items -- at most
+    in one scan) and keeps its most frequent items -- at most
     1/min_share values can qualify, so the candidate list is bounded and every
     qualifying value is in it.  Pass 2 counts the candidates exactly in one
     more scan; the share test uses those exact counts.
     """
+    candidates = 2 * math.ceil(1 / min_share)
+    tracked = max(20000, 20 * candidates)
     parts = []
     for name, df in tables.items():
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -69,7 +69,7 @@ def parse_parameters(text: Any) -> tuple[dict, str]:
     """
     if isinstance(text, dict):
         return text, "ok"
-    if text is None or (isinstance(text, str) and text.strip() == ""):
+    if text is None or text == "":
         return {}, "absent"
     try:
         value = json.loads(text, parse_int=JsonNumber, parse_float=JsonNumber)

@@ -120,6 +120,7 @@ def classify(open_results: DataFrame, catalog: Catalog, tables: list[str]) -> Da
     fix = F.col("suggested_fix")
     numeric = _typed_columns(catalog, tables, _NUMERIC)
     integral = _typed_columns(catalog, tables, _INTEGRAL)
+    boolean = _typed_columns(catalog, tables, (T.BooleanType,))
     value = decimal_value(fix)
     action = (
         F.when(F.coalesce(F.col("fix_action") != "auto", F.lit(True)), "flag")
@@ -129,6 +130,7 @@ def classify(open_results: DataFrame, catalog: Catalog, tables: list[str]) -> Da
         .when(fix.isNull(), "flag")
         .when(numeric & ~is_decimal_text(fix), "flag")
         .when(integral & (value != F.floor(value)), "flag")
+        .when(boolean & ~F.lower(fix).isin("true", "false"), "flag")
         .otherwise("apply")
     )
     return j.select(*OPEN_RESULT_COLUMNS, action.alias("action"))
@@ -180,16 +182,11 @@ class ApplyTarget:
         return f"{self.root.rstrip('/')}/{table}/run_id={run_id}"
 
     def current(self, spark, table: str) -> str | None:
-        """Path of the current snapshot: the committed one of the latest apply."""
-        runs = sorted(
-            (int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, f"{self.root}/{table}")),
-            reverse=True,
-        )
-        for r in runs:
-            p = fs.committed_attempt(spark, self.parent(table, r))
-            if p:
-                return p
-        return None
+        """Path of the current snapshot: the one applied last, whatever its run id."""
+        runs = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, f"{self.root}/{table}")]
+        applied = [fs.committed_attempt(spark, self.parent(table, r)) for r in runs]
+        # Attempt folders are named by their time.
+        return max((p for p in applied if p), key=lambda p: p.rsplit("/", 1)[1], default=None)
 
 
 SUMMARY_SCHEMA = (

@@ -1,29 +1,35 @@
 """Audits of the data and of the rule configuration.
 
 Data audits (keys, reference chains) are aggregates and joins over whole
-tables.  Rule audits read the rule table, which is control data: it is
-collected and judged with the same parameter parser the rule compiler uses,
-so the audit and the detection run can never disagree about a rule.
+tables.  Rule audits judge each rule, in the tasks that read the rule table, with
+the same parameter parser the rule compiler uses, so the audit and the
+detection run can never disagree about a rule.
 """
 
 from __future__ import annotations
 
-from typing import Mapping
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlint.catalog import TableSpec
+from ledgerlint.functions.shipping import ship_by_value
 from ledgerlint.operators.joins import skew_join
 from ledgerlint.operators.rules import (
     KNOWN_CHECK_NAMES,
     KNOWN_RULE_TYPES,
+    RULE_COLUMNS,
     JsonNumber,
-    collect_rules,
+    Rule,
     parse_parameters,
     truthy,
 )
 
+ship_by_value(__name__)
+ship_by_value("ledgerlint.operators.rules")
+
 
 def primary_key_audit(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Key values that are null or repeated, with the number of distinct whole
@@ -97,6 +103,14 @@ def unruled_columns(
     return cols.join(checked, ["table_name", "column_name"], "left_anti")
 
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "array<string>": pa.list_(pa.string()),
+}
+
 PARAMETER_SCHEMA = (
     "rule_id bigint, parameters_state string, regex string, allowed_values array<string>, "
     "min_text string, max_text string, fk_column string, ref_table string, ref_column string, "
@@ -114,10 +128,25 @@ def _text(v) -> str | None:
     return v if isinstance(v, str) else str(v)
 
 
+def _for_each_rule(rules: DataFrame, rows_of: Callable[[Rule], list[tuple]], schema: str) -> DataFrame:
+    """The rows that ``rows_of`` gives for each rule, made where the rules lie."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def rows(batches):
+        for batch in batches:
+            out = [row for r in batch.to_pylist() for row in rows_of(Rule.from_row(r))]
+            columns = zip(*out) if out else [[] for _ in names]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names)
+
+    types = [_ARROW_TYPES[field.split()[1]] for field in schema.split(", ")]
+    return rules.select(*RULE_COLUMNS).mapInArrow(rows, schema)
+
+
 def parse_rule_parameters(rules: DataFrame) -> DataFrame:
     """Each rule's parameters as typed fields (absent/malformed -> all null)."""
-    rows = []
-    for r in collect_rules(rules):
+
+
+    def fields(r: Rule) -> list[tuple]:
         p, state = parse_parameters(r.parameters)
         values = p.get("values")
         allowed = (
@@ -125,7 +154,7 @@ def parse_rule_parameters(rules: DataFrame) -> DataFrame:
             if isinstance(values, list)
             else None
         )
-        rows.append(
+        return [
             (
                 r.rule_id,
                 state,
@@ -139,14 +168,16 @@ def parse_rule_parameters(rules: DataFrame) -> DataFrame:
                 _text(p.get("check_name")),
                 truthy(p["trim"]) if "trim" in p else None,
             )
-        )
-    return rules.sparkSession.createDataFrame(rows, PARAMETER_SCHEMA)
+        ]
+
+    return _for_each_rule(rules, fields, PARAMETER_SCHEMA)
 
 
 def rule_config_audit(rules: DataFrame, columns: Mapping[str, list[str]]) -> DataFrame:
     """One row per rule and problem that keeps it from checking what it claims."""
-    out = []
-    for r in collect_rules(rules):
+
+
+    def found(r: Rule) -> list[tuple]:
         p, state = parse_parameters(r.parameters)
         problems = []
         if r.rule_type not in KNOWN_RULE_TYPES:
@@ -172,5 +203,6 @@ def rule_config_audit(rules: DataFrame, columns: Mapping[str, list[str]]) -> Dat
             not isinstance(v, str) or isinstance(v, JsonNumber) for v in values
         ):
             problems.append("non_text_allowed_value")
-        out += [(r.rule_id, r.is_active, x) for x in problems]
-    return rules.sparkSession.createDataFrame(out, "rule_id bigint, is_active int, problem string")
+        return [(r.rule_id, r.is_active, x) for x in problems]
+
+    return _for_each_rule(rules, found, "rule_id bigint, is_active int, problem string")

@@ -14,6 +14,8 @@ and, per column, the round that last changed it.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +57,7 @@ def _equal(a, b, dtype):
 
 
 def fixpoint(
-    catalog: Catalog, table_name: str, rules: list[Rule], work_dir: str, max_rounds: int = 25
+    catalog: Catalog, table_name: str, rules: list[Rule], work_dir: str
 ) -> DataFrame:
     """Cells whose value changed, ``(record_id, column_name, original_value,
     final_value, rounds)``, after detection and patching reach a fixpoint.
@@ -73,7 +75,8 @@ def fixpoint(
         *[F.col(c).alias(f"_orig_{c}") for c in cols],
         *[F.lit(None).cast("int").alias(f"_round_{c}") for c in cols],
     )
-    for rnd in range(1, max_rounds + 1):
+    seen = set()
+    for rnd in count(1):
         data = catalog.with_frames({table_name: current.select(*cols)})
         plan = plan_detection(rules, data)
         classified = classify(_open_results(plan.violations, plan.executed), data, [table_name])
@@ -97,8 +100,11 @@ def fixpoint(
         path = f"{work_dir.rstrip('/')}/round={rnd:03d}/table"
         nxt.write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
-    else:
-        raise NoFixpoint(f"{table_name}: fixes still apply after {max_rounds} rounds")
+        rows = F.xxhash64(*cols)
+        state = tuple(current.agg(F.bit_xor(rows), F.sum(F.shiftrightunsigned(rows, 32))).first())
+        if state in seen:
+            raise NoFixpoint(f"{table_name}: the fixes of round {rnd} lead back to an earlier state")
+        seen.add(state)
 
     out = None
     for c in cols:

@@ -31,16 +31,23 @@ def latest_completed_run(runs: DataFrame) -> DataFrame:
 def stale_running_runs(runs: DataFrame) -> DataFrame:
     """Runs still 'running' although a run with a greater id exists.
 
-    ``later_runs`` counts runs with a greater id.  The runs ledger is control
-    data (one row per run), so the rank over it is a single small sort.
+    ``later_runs`` counts runs with a greater id: those of its own stretch of
+    ids, ranked there, and all runs of later stretches.  There are at most
+    1,025 stretches, whatever the number of runs.
     """
-    w = Window.orderBy(F.col("run_id").desc())
-    ranked = runs.select(
-        "run_id", "triggered_by", "status", "started_at", (F.row_number().over(w) - 1).alias("later_runs")
-    )
-    return ranked.where((F.col("status") == "running") & (F.col("later_runs") > 0)).select(
-        "run_id", "triggered_by", "started_at", F.col("later_runs").cast("bigint")
-    )
+    least, most = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    width = max(1, ((most or 0) - (least or 0)) // 1024)
+    stretch = F.expr(f"(run_id - {least or 0}) div {width}")
+    later, total = {}, 0
+    for r in sorted(runs.groupBy(stretch.alias("stretch")).count().collect(), reverse=True):
+        later[r.stretch], total = total, total + r["count"]
+    beyond = F.create_map(*[F.lit(x).cast("bigint") for pair in later.items() for x in pair]) if later else None
+    within = Window.partitionBy("stretch").orderBy(F.col("run_id").desc())
+    ranked = runs.withColumn("stretch", stretch).withColumn("later", F.row_number().over(within) - 1)
+    count = F.col("later") + (beyond[F.col("stretch")] if later else F.lit(0))
+    return ranked.select("run_id", "triggered_by", "status", "started_at", count.cast("bigint").alias("later_runs")).where(
+        (F.col("status") == "running") & (F.col("later_runs") > 0)
+    ).drop("status")
 
 
 def latest_open_results(runs: DataFrame, results: DataFrame) -> DataFrame:
@@ -238,6 +245,41 @@ def auto_fix_coverage(results: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def run_totals(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Duration and violation counts of every run, 0 for runs without results."""
+    counts = results.groupBy("run_id").agg(
+        F.count("*").alias("total_violations"),
+        F.count_distinct("rule_id").alias("rules_with_violations"),
+        F.count_if(F.col("fix_status") == "auto_fixed").alias("auto_fixed"),
+        F.count_if(F.col("fix_status") == "open").alias("open"),
+    )
+    seconds = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    return runs.join(counts, "run_id", "left").select(
+        "run_id",
+        "triggered_by",
+        "status",
+        "started_at",
+        seconds.alias("duration_seconds"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]],
+    )
+
+
+def apply_summary_per_rule(classified: DataFrame, rules: DataFrame) -> DataFrame:
+    """Applied, flagged and ignored results of each rule; the rule with most flagged ones ranks first."""
+    flagged = F.col("action") == "flag"
+    records = F.when(flagged & F.col("record_id").isNotNull(), F.struct("table_name", "record_id"))
+    counts = classified.groupBy("rule_id").agg(
+        *[F.count_if(F.col("action") == action).alias(name) for action, name in (("apply", "applied"), ("flag", "flagged"), ("ignore", "ignored"))],
+        F.count_distinct(records).alias("flagged_records"),
+    )
+    names = rules.select("rule_id", "rule_name", "severity", "fix_action").dropDuplicates(["rule_id"])
+    # One row per rule is left here.
+    rank = F.rank().over(Window.orderBy(F.desc("flagged")))
+    return counts.join(names, "rule_id", "left").select(
+        "rule_id", "rule_name", "severity", "fix_action", "applied", "flagged", "ignored", "flagged_records", rank.alias("review_rank")
+    )
+
+
 def fix_conflicts(classified: DataFrame) -> DataFrame:
     """Cells with two or more different applicable fixes, and the winner
     (greatest (rule_id, result_id))."""

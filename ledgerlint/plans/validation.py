@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlint.catalog import Catalog
+from ledgerlint.catalog import Catalog, StagedCatalog
 from ledgerlint.operators.detect import DetectionPlan, plan_detection
 from ledgerlint.operators.rules import (
     KNOWN_RULE_TYPES,
@@ -23,6 +23,7 @@ from ledgerlint.operators.rules import (
     collect_rules,
 )
 from ledgerlint.plans.ledger import RESULT_COLUMNS, Ledger, utc_now
+from ledgerlint.session import new_work_dir
 
 RUN_OUTPUT_COLUMNS = [
     "run_id",
@@ -65,13 +66,17 @@ def _severity_of(rules: list[Rule]):
 def run_validation(
     ledger: Ledger, catalog: Catalog, triggered_by: str = "python_engine"
 ) -> RunOutcome:
-    """Run every active rule as one detection run and append its violations."""
+    """Run every active rule as one detection run and append its violations.
+
+    Each table is read once: all checks work on the run's own copy of it.
+    """
     run_id = ledger.next_run_id()
     started = utc_now()
     ledger.record_run_event(run_id, "running", triggered_by, started, None, 1)
     try:
         rules = collect_rules(active_rules(ledger.rules()))
-        plan = plan_detection(rules, catalog)
+        staged = StagedCatalog(catalog, new_work_dir(catalog.spark, "run-tables"))
+        plan = plan_detection(rules, staged)
         offset = ledger.max_result_id()
         rows = plan.violations.select(
             (F.lit(offset + 1).cast("bigint") + F.monotonically_increasing_id()).alias("result_id"),

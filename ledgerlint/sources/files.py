@@ -12,8 +12,8 @@ that rule results depend on:
   loses data: JSON lines read as one document keep only the first record, an
   array read as lines becomes corrupt-record rows.
 * Workbooks (.xlsx): a folder of workbooks is one table; each workbook is
-  parsed by its own task (zip + XML from the standard library) and only its
-  first sheet is read.
+  parsed by its own task (zip + XML from the standard library); the named
+  or the first sheet is read.
 """
 
 from __future__ import annotations
@@ -136,38 +136,47 @@ def _data_files(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def first_non_blank_char(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
-    """The first non-white-space character of a file, or of the first
-    non-empty data file of a folder (reads at most ``limit`` bytes per file)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name in _data_files(spark, path):
-        p = jvm.org.apache.hadoop.fs.Path(name)
-        stream = p.getFileSystem(conf).open(p)
-        try:
-            for _ in range(limit):
-                b = stream.read()
-                if b < 0:
-                    break
-                if b == 0xEF:  # UTF-8 byte order mark
-                    stream.read(), stream.read()
-                    continue
-                if not chr(b).isspace():
-                    return chr(b)
-        finally:
-            stream.close()
+def first_non_blank_char(spark: SparkSession, path: str) -> str:
+    """The first character of a file that is not white space (empty for a blank file)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        while part := bytes(stream.readNBytes(1 << 16)):
+            if text := part.removeprefix(b"\xef\xbb\xbf").lstrip():
+                return chr(text[0])
+    finally:
+        stream.close()
     return ""
 
 
+def _common_schema(one: T.StructType, other: T.StructType) -> T.StructType:
+    """All fields of two schemas; a field of two types is read as text."""
+    fields = {f.name: f for f in one}
+    for f in other:
+        if f.name in fields and fields[f.name].dataType != f.dataType:
+            f = T.StructField(f.name, T.StringType())
+        fields[f.name] = f
+    return T.StructType(list(fields.values()))
+
+
 def read_json_source(spark: SparkSession, path: str) -> DataFrame:
-    """JSON records: an array (one line or pretty-printed) or JSON lines."""
-    first = first_non_blank_char(spark, path)
-    if first == "[":
-        df = spark.read.option("multiLine", True).option("mode", "FAILFAST").json(path)
-    elif first == "{":
-        df = spark.read.option("multiLine", False).option("mode", "FAILFAST").json(path)
-    else:
+    """JSON records: in each file an array (one line or pretty-printed) or JSON lines."""
+    forms: dict[str, list[str]] = {}
+    for name in _data_files(spark, path):
+        forms.setdefault(first_non_blank_char(spark, name), []).append(name)
+    if not forms.keys() & {"[", "{"} or forms.keys() - {"[", "{", ""}:
         raise SourceError(f"{path} does not hold JSON records")
+
+    def read(first: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = spark.read.option("multiLine", first == "[").option("mode", "FAILFAST")
+        return (reader.schema(schema) if schema else reader).json(forms[first])
+
+    frames = [read(first) for first in ("[", "{") if first in forms]
+    if len(frames) == 2:
+        schema = _common_schema(frames[0].schema, frames[1].schema)
+        df = read("[", schema).unionByName(read("{", schema))
+    else:
+        df = frames[0]
     column_oriented = df.schema.fields and all(
         isinstance(f.dataType, (T.StructType, T.MapType))
         and all(re.fullmatch(r"\d+", g.name) for g in getattr(f.dataType, "fields", []))
@@ -206,16 +215,19 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
+def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
+    """Where a workbook keeps the named sheet, or its first one."""
     wb = ET.parse(z.open("xl/workbook.xml")).getroot()
-    first = wb.find("m:sheets/m:sheet", _NS)
-    rid = first.get(f"{{{_NS['r']}}}id")
+    sheets = [s for s in wb.findall("m:sheets/m:sheet", _NS) if sheet is None or s.get("name") == sheet]
+    if not sheets:
+        raise SourceError(f"a workbook has no sheet {sheet!r}" if sheet else "a workbook has no sheet")
+    rid = sheets[0].get(f"{{{_NS['r']}}}id")
     rels = ET.parse(z.open("xl/_rels/workbook.xml.rels")).getroot()
     for rel in rels.findall("pr:Relationship", _NS):
         if rel.get("Id") == rid:
             target = rel.get("Target")
             return target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
-    raise SourceError("workbook has no first sheet")
+    raise SourceError("a workbook does not hold the sheet it lists")
 
 
 _XML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -229,13 +241,13 @@ def _unescape(text: str | None) -> str | None:
     return _XML_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
-def workbook_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first sheet of an .xlsx workbook, row by row."""
+def workbook_rows(content: bytes, sheet: str | None = None) -> list[list[str | None]]:
+    """Cell texts of the named (else the first) sheet of an .xlsx workbook, row by row."""
     z = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(z)
     rows: list[list[str | None]] = []
     m = f"{{{_NS['m']}}}"
-    for _, el in ET.iterparse(z.open(_first_sheet_path(z)), events=("end",)):
+    for _, el in ET.iterparse(z.open(_sheet_path(z, sheet)), events=("end",)):
         if el.tag != m + "row":
             continue
         cells: dict[int, str | None] = {}
@@ -257,30 +269,44 @@ def workbook_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def read_workbook_folder(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """The first sheets of all .xlsx workbooks under ``path`` as one text table.
+def _header(rows: list[list[str | None]]) -> list[str]:
+    return [h if h is not None else f"column_{i + 1}" for i, h in enumerate(rows[0])] if rows else []
+
 
-    The header is taken from the first workbook (or ``columns``); each
-    workbook is then parsed by its own task, so a folder of many workbooks is
-    read in parallel and no workbook passes through the driver.
+def read_workbook_folder(
+    spark: SparkSession, path: str, columns: list[str] | None = None, sheet: str | None = None
+) -> DataFrame:
+    """One sheet of each .xlsx workbook under ``path`` (the named or the first one) as one text table.
+
+    Columns are matched by their header, whatever their order; a workbook
+    without a column has nulls there.  Without ``columns``, all headers that
+    occur are columns, those of the first workbook first.  Each workbook is
+    parsed by its own task.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
     if columns is None:
-        first = files.select("path").orderBy("path").limit(1).collect()
+
+        def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for name, content in zip(batch["path"], batch["content"]):
+                    found = _header(workbook_rows(bytes(content), sheet))
+                    yield pd.DataFrame({"path": name, "place": range(len(found)), "name": found})
+
+        found = files.select("path", "content").mapInPandas(headers, "path string, place int, name string")
+        first = found.groupBy("name").agg(F.min(F.struct("path", "place")).alias("first")).orderBy("first").collect()
         if not first:
-            raise SourceError(f"no .xlsx workbooks in {path}")
-        one = files.where(F.col("path") == first[0]["path"]).select("content").first()["content"]
-        header = workbook_rows(bytes(one))[0]
-        columns = [h if h is not None else f"column_{i + 1}" for i, h in enumerate(header)]
+            raise SourceError(f"no .xlsx workbooks with a header in {path}")
+        columns = [r["name"] for r in first]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    width = len(columns)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = workbook_rows(bytes(content))[1:]
-                fixed = [(r + [None] * width)[:width] for r in rows if any(v is not None for v in r)]
-                yield pd.DataFrame(fixed, columns=columns, dtype=object)
+                rows = workbook_rows(bytes(content), sheet)
+                places = {name: i for i, name in enumerate(_header(rows))}
+                order = [places.get(c, len(places)) for c in columns]
+                cells = [[row[i] if i < len(row) else None for i in order] for row in rows[1:]]
+                yield pd.DataFrame(cells, columns=columns, dtype=object)
 
     return null_tokens_to_null(files.select("content").mapInPandas(parse, schema))
 

@@ -1,10 +1,8 @@
-"""Relational database tables over JDBC: parallel range reads, truncate-and-insert writes."""
+"""Relational database tables over JDBC: parallel reads, truncate-and-insert writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _reader(spark: SparkSession, url: str, options: dict | None):
@@ -14,44 +12,22 @@ def _reader(spark: SparkSession, url: str, options: dict | None):
     return r
 
 
-def key_ranges(
-    spark: SparkSession, url: str, table: str, key: str, parts: int, options=None, quote: str = '"'
-) -> list[str]:
-    """WHERE clauses splitting a table into about ``parts`` ranges of ``key``
-    (plus one for null keys).  Boundaries are quantiles of the key, computed by
-    Spark from a read of the key column alone.  ``key`` is quoted with
-    ``quote`` (the identifier quote of the database)."""
-    qkey = f"{quote}{key}{quote}"
-    keys = _reader(spark, url, options).option("dbtable", f"(SELECT {qkey} FROM {table}) k").load()
-    qs = [i / parts for i in range(1, parts)]
-    dtype = keys.schema[0].dataType
-    if isinstance(dtype, T.StringType):
-        # Text keys: boundaries from a bounded random sample of the keys (about
-        # 100 per range), the way range partitioning picks its bounds.
-        present = keys.where(F.col(key).isNotNull())
-        n = present.count()
-        frac = min(1.0, 100.0 * parts / max(n, 1))
-        sample = sorted(r[0] for r in present.sample(fraction=frac, seed=17).collect())
-        bounds = [sample[int(q * len(sample))] for q in qs] if sample else []
-    else:
-        bounds = keys.where(F.col(key).isNotNull()).approxQuantile(key, qs, 0.001)
-    bounds = sorted(set(bounds))
+def key_parts(key: str, parts: int, quote: str = '"') -> list[str]:
+    """WHERE clauses that divide a table by the last digit of ``key``'s text.
 
-    def lit(v):
-        return "'" + str(v).replace("'", "''") + "'" if isinstance(v, str) else str(v)
+    A key ends in one digit, in none, or is null, so each row is read exactly
+    once under any collation, and no key has to be read to choose the parts.
+    ``quote`` is the database's identifier quote.
+    """
+    text = f"CAST({quote}{key}{quote} AS CHAR(254))" if quote == "`" else f"RTRIM(CAST({quote}{key}{quote} AS CHAR(254)))"
+    ends = [f"{text} LIKE '%{digit}'" for digit in range(10)]
+    groups = [ends[i :: min(parts, 10)] for i in range(min(parts, 10))]
+    return [" OR ".join(g) for g in groups] + [f"NOT ({' OR '.join(ends)})", f"{quote}{key}{quote} IS NULL"]
 
-    preds = []
-    lo = None
-    for b in bounds + [None]:
-        cond = []
-        if lo is not None:
-            cond.append(f"{qkey} >= {lit(lo)}")
-        if b is not None:
-            cond.append(f"{qkey} < {lit(b)}")
-        preds.append(" AND ".join(cond) if cond else f"{qkey} IS NOT NULL")
-        lo = b
-    preds.append(f"{qkey} IS NULL")
-    return preds
+
+def identifier_quote(url: str) -> str:
+    """How the database at ``url`` quotes names."""
+    return "`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
 
 
 def read_table(
@@ -63,18 +39,16 @@ def read_table(
     where: str | None = None,
     options: dict | None = None,
 ) -> DataFrame:
-    """A database table read by ``parts`` parallel range queries on ``key``;
+    """A database table read by about ``parts`` parallel queries on ``key``;
     ``where`` is an extra filter evaluated by the database."""
     props = dict(options or {})
     if key is None:
         df = _reader(spark, url, props).option("dbtable", table).load()
-    else:
-        preds = key_ranges(spark, url, table, key, parts, props)
-        if where:
-            preds = [f"({p}) AND ({where})" for p in preds]
-        df = spark.read.jdbc(url, table, predicates=preds, properties=props)
-        return df
-    return df.where(where) if where else df
+        return df.where(where) if where else df
+    preds = key_parts(key, parts, identifier_quote(url))
+    if where:
+        preds = [f"({p}) AND ({where})" for p in preds]
+    return spark.read.jdbc(url, table, predicates=preds, properties=props)
 
 
 def overwrite_table(df: DataFrame, url: str, table: str, options: dict | None = None) -> None:

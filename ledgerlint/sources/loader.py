@@ -36,7 +36,7 @@ def load_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
         if ext == "json":
             return files.read_json_source(spark, spec.file_path)
         if ext == "xlsx":
-            return files.read_workbook_folder(spark, spec.file_path)
+            return files.read_workbook_folder(spark, spec.file_path, sheet=spec.sheet_name)
         if ext == "xls":
             raise ValueError(f"legacy .xls workbooks cannot be decoded: {spec.file_path}")
         raise ValueError(f"unsupported file type: {spec.file_path}")
@@ -64,6 +64,5 @@ def source_health(catalog: Catalog, rules: DataFrame) -> DataFrame:
             catalog.table(n).limit(1).collect()
             rows.append((n, True, None))
         except Exception as e:  # every failure becomes a row, the check goes on
-            msg = (str(e).strip().splitlines() or [type(e).__name__])[0][:500]
-            rows.append((n, False, msg or type(e).__name__))
+            rows.append((n, False, str(e).strip() or type(e).__name__))
     return catalog.spark.createDataFrame(rows, "name string, ok boolean, error string")

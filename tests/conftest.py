@@ -1,24 +1,10 @@
-import collections
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerlint.session import build_session
 
-TABLES = [
-    "business_units",
-    "accounts",
-    "products",
-    "prices",
-    "validation_rules",
-    "validation_runs",
-    "validation_results",
-    "suggestion_responses",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -51,29 +37,3 @@ def tiny(data_dir):
 @pytest.fixture(scope="session")
 def odd(data_dir):
     return f"{data_dir}/odd"
-
-
-def norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return "nan"
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def duck_rows(folder, sql):
-    con = duckdb.connect()
-    for t in TABLES:
-        if os.path.exists(f"{folder}/{t}.parquet"):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def bag(rows):
-    return collections.Counter(tuple(norm(x) for x in r) for r in rows)
-
-
-def assert_same_rows(df, folder, sql):
-    got = bag(df.collect())
-    exp = bag(duck_rows(folder, sql))
-    assert got == exp, (list((got - exp).items())[:5], list((exp - got).items())[:5])

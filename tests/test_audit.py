@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlint.jobs import audit as Aj
 
-from conftest import assert_same_rows
+from sql_compare import assert_same_rows
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

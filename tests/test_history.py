@@ -5,7 +5,7 @@ import pytest
 from ledgerlint.jobs import history as Hj
 from ledgerlint.jobs import runs as R
 
-from conftest import assert_same_rows
+from sql_compare import assert_same_rows
 
 CASES = [
     "latest_completed_run",
@@ -66,7 +66,7 @@ def test_more_reports_match_sql(spark, request, which):
 
 
 def test_time_to_fix_matches_duckdb_within_rounding(spark, sf001):
-    from conftest import duck_rows
+    from sql_compare import duck_rows
 
     got = {r.rule_id: r for r in Hj.time_to_fix(spark, sf001).collect()}
     exp = duck_rows(

@@ -10,7 +10,7 @@ import pytest
 from ledgerlint.jobs import profiling as Pj
 from ledgerlint.operators.suggestions import extract_response
 
-from conftest import assert_same_rows
+from sql_compare import assert_same_rows
 
 MASTER = ["business_units", "accounts", "products", "prices"]
 

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlint.jobs import rule_checks as J
 
-from conftest import assert_same_rows
+from sql_compare import assert_same_rows
 
 SQL_CASES = [
     (J.missing_customer_names, J.MISSING_CUSTOMER_NAMES_SQL),
