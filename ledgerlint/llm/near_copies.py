@@ -174,8 +174,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     docs = _mostly(docs, wanted)
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
     hashed = (
-        docs.join(wanted, "doc_id", "left_semi")
-        .groupBy("doc_id")
+        docs.groupBy("doc_id")
         .agg(F.first("text").alias("text"))
         .select("doc_id", F.transform(words, lambda w: F.hash(w)).alias("words"))
     )
