@@ -162,7 +162,7 @@ def test_run_with_csv_override_records_sources(spark):
     assert ledger.run_sources(out.run_id) == {"accounts": f"file:{folder}/accounts.csv"}
 
 
-def test_jdbc_numeric_key_ranges_and_truncate(spark):
+def test_jdbc_numeric_key_parts_and_truncate(spark):
     import uuid
 
     from ledgerlint.sources import jdbc
@@ -173,8 +173,8 @@ def test_jdbc_numeric_key_ranges_and_truncate(spark):
     rows = [(i, f"name {i}") for i in range(1, 200)] + [(None, "no key")]
     df = spark.createDataFrame(rows, "id int, name string")
     df.write.format("jdbc").option("url", url).option("dbtable", "SRC").options(**opts).save()
-    preds = jdbc.key_ranges(spark, url, "SRC", "id", 4, opts)
-    assert len(preds) >= 3 and preds[-1].endswith("IS NULL")
+    preds = jdbc.key_parts("id", 4)
+    assert len(preds) == 6 and preds[-1].endswith("IS NULL")
     back = jdbc.read_table(spark, url, "SRC", key="id", parts=4, options=opts)
     assert back.rdd.getNumPartitions() == len(preds)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
