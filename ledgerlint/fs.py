@@ -7,6 +7,7 @@ without it is an interrupted attempt and is never read.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create the empty file ``path``; False when another writer already has."""
+    fs, p = _fs(spark, path)
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (``_SUCCESS`` present)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -35,13 +35,16 @@ def primary_key_audit(tables: Mapping[str, DataFrame], specs: Mapping[str, Table
     """Key values that are null or repeated, with the number of distinct whole
     rows among their rows (1 = exact repeats, more = conflicting content).
 
-    Whole rows are first collapsed with a count (a partial aggregate, so a
-    key repeated a million times costs one row per task), then grouped by key.
+    Keys are counted first; only the rows of null and repeated keys are then
+    compared as a whole.  Equal rows collapse to a count in each task, so a key
+    repeated a million times costs one row per task.
     """
     parts = []
     for name, df in tables.items():
         key = specs[name].key
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+        suspects = df.join(repeated, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+        versions = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = versions.groupBy(F.col(key).cast("string").alias("key_value")).agg(
             F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
         )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlint.operators.joins import skew_join
+from ledgerlint.operators.joins import heavy_keys, skew_join
 
 SEVERITY_RANK = {"critical": 3, "warning": 2, "info": 1}
 
@@ -207,9 +207,15 @@ def time_to_fix(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def repeated_findings(results: DataFrame) -> DataFrame:
-    """Findings recorded more than once within a run (null equals null)."""
+    """Findings recorded more than once within a run (null equals null).
+
+    Digests of all findings are counted first; only results whose digest
+    repeats are grouped by the finding itself.
+    """
     keys = ["run_id", "rule_id", "record_id", "column_name", "current_value"]
-    g = results.groupBy(*keys).agg(
+    digested = results.select(*keys, "result_id", F.xxhash64(*keys).alias("_digest"))
+    repeated = digested.groupBy("_digest").count().where("count > 1").select("_digest")
+    g = digested.join(repeated, "_digest", "left_semi").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("result_id")).alias("result_ids")
     )
     return g.where(F.col("n_rows") >= 2).select(*keys, F.col("n_rows").cast("bigint"), "result_ids")
@@ -357,7 +363,12 @@ def violations_by_business_unit(
         .distinct()
     )
     price_units = skew_join(
-        price_products, products.select("product_id", "sbg_id").distinct(), "product_id", "product_id", "inner"
+        price_products,
+        products.select("product_id", "sbg_id").distinct(),
+        "product_id",
+        "product_id",
+        "inner",
+        hot=heavy_keys(prices, F.col("product_id"), 0.02),
     ).select("_rid", "sbg_id")
     units = (
         acc_units.select(F.lit("accounts").alias("table_name"), "_rid", "sbg_id")

@@ -176,6 +176,13 @@ class Ledger:
         r = self.results_raw().agg(F.max("run_id")).first()[0]
         return max(m or 0, r or 0) + 1
 
+    def claim_run_id(self) -> int:
+        """A run id that no other run has, also when several start at once."""
+        run_id = self.next_run_id()
+        while not fs.claim(self.spark, f"{self.root}/claims/run_id={run_id}"):
+            run_id += 1
+        return run_id
+
     def record_run_event(
         self,
         run_id: int,

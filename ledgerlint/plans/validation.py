@@ -70,7 +70,7 @@ def run_validation(
 
     Each table is read once: all checks work on the run's own copy of it.
     """
-    run_id = ledger.next_run_id()
+    run_id = ledger.claim_run_id()
     started = utc_now()
     ledger.record_run_event(run_id, "running", triggered_by, started, None, 1)
     try:

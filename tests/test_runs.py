@@ -146,3 +146,10 @@ def test_apply_an_older_completed_run(spark, sf001):
     assert sum(r.auto_fixes_applied for r in summary.collect()) == expected
     marked = ledger.results().where((F.col("run_id") == older) & (F.col("fixed_by") == A.FIXED_BY)).count()
     assert marked >= expected
+
+
+def test_runs_started_together_get_different_ids(spark, tiny):
+    ledger, _ = _fresh(spark, tiny)
+    other = Ledger.from_folder(spark, tiny, ledger.root)
+    assert other.claim_run_id() == ledger.next_run_id()
+    assert ledger.claim_run_id() == ledger.next_run_id() + 1
