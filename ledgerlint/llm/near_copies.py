@@ -8,9 +8,11 @@ Documents that agree on two pairs of one band become candidates, and a banded
 alignment of their shingles decides.
 
 Exact copies are reduced to one document before any comparison.  Within a bucket,
-all members are compared with its first document rather than with each other;
-those that differ from it are divided again by a further band, so that a
-passage shared by very many documents does not lead to all their pairs.
+all members are first compared with its first document, which settles groups of
+copies in one step.  Where a bucket still holds several classes, its members are
+compared across classes, in blocks of bounded size that any task can take, and
+only until their classes meet.  A crowded bucket is divided by a further band
+before, so that texts that merely share a passage part.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ PAIRS_PER_BAND = 2
 # Shingles hashed at a time, so that a step's arrays stay in the processor's cache.
 RUN_SHINGLES = 60_000
 POSITION_BITS = np.uint64(24)
-# In buckets up to this size, members that differ from the first are all compared.
-SMALL_BUCKET = 24
+# A block of texts that one task compares with another block holds about so many texts or words.
+BLOCK_TEXTS = 256
+BLOCK_WORDS = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -124,7 +127,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, content (digest of the words) and band keys of every text that has words."""
+    """doc_id, content (digest of the words), number of words and band keys of every text that has words."""
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
 
     def sketch(batches):
@@ -145,13 +148,14 @@ def _sketched(docs: DataFrame) -> DataFrame:
             found = np.concatenate(keys).view(np.int64) if keys else np.zeros((0, BANDS), np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, BANDS, dtype=np.int32)), pa.array(found.ravel()))
             ids, content = (batch.column(i).filter(pa.array(worded)) for i in (0, 2))
-            yield pa.RecordBatch.from_arrays([ids, content, lists], ["doc_id", "content", "keys"])
+            counts = pa.array(np.diff(offsets)[worded].astype(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, content, counts, lists], ["doc_id", "content", "n_words", "keys"])
 
     content = F.concat(F.hex(F.xxhash64("words")), F.lit("-"), F.hex(F.xxhash64(F.lit(SHINGLE_WORDS), "words")))
     return (
         docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
         .select("doc_id", "words", content.alias("content"))
-        .mapInArrow(sketch, "doc_id long, content string, keys array<long>")
+        .mapInArrow(sketch, "doc_id long, content string, n_words long, keys array<long>")
     )
 
 
@@ -168,19 +172,27 @@ def _mostly(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where(F.col("marks").bitwiseAND(bit) != 0).select(*docs.columns)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Those (a, b) of ``pairs`` whose aligned share is at least ``least``."""
-    wanted = pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    docs = _mostly(docs, wanted)
+def _compared_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and word hashes of the ``wanted`` documents (and few others), written."""
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    hashed = (
-        docs.groupBy("doc_id")
+    path = new_work_dir(docs.sparkSession, "compared-words")
+    (
+        _mostly(docs, wanted)
+        .groupBy("doc_id")
         .agg(F.first("text").alias("text"))
         .select("doc_id", F.transform(words, lambda w: F.hash(w)).alias("words"))
+        .write.parquet(path)
     )
-    path = new_work_dir(docs.sparkSession, "compared-words")
-    hashed.write.parquet(path)
-    hashed = docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Those (a, b) of ``pairs`` whose aligned share is at least ``least``, written."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "candidates")
+    pairs.distinct().write.parquet(path)
+    pairs = spark.read.parquet(path)
+    hashed = _compared_words(docs, pairs.select("a").unionAll(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"))
 
     def compare(batches):
         for batch in batches:
@@ -191,12 +203,86 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                 same.append(aligned_share(a, b, least) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return (
+    path = new_work_dir(spark, "verified")
+    (
         pairs.join(hashed.select(F.col("doc_id").alias("a"), F.col("words").alias("ours")), "a")
         .join(hashed.select(F.col("doc_id").alias("b"), F.col("words").alias("theirs")), "b")
         .select("a", "b", "ours", "theirs")
         .mapInArrow(compare, "a long, b long")
+        .write.parquet(path)
+    )
+    return spark.read.parquet(path)
+
+
+def _links_in_block(table: pa.Table, least: float) -> pa.Table:
+    """Links that join different classes of one block, or of two blocks of one bucket.
+
+    Two texts meet in several buckets; they are compared only where ``last`` is
+    the first band (or the second, at ``depth`` 2) on which they agree.
+    """
+    docs, classes, block, n_words = (table.column(c).to_numpy() for c in ("doc", "class", "block", "n_words"))
+    keys = np.array(table.column("keys").to_pylist())
+    last, depth = table.column("last")[0].as_py(), table.column("depth")[0].as_py()
+    earlier = np.zeros((len(docs), len(docs)), np.int8)
+    for band in range(last):
+        earlier += keys[:, None, band] == keys[None, :, band]
+    n_shingles = np.maximum(1, n_words - SHINGLE_WORDS + 1)
+    open_pairs = (classes[:, None] != classes) & (earlier == depth - 1)
+    open_pairs &= np.minimum(n_shingles[:, None], n_shingles) >= least * np.maximum(n_shingles[:, None], n_shingles)
+    if block.min() != block.max():
+        open_pairs &= block[:, None] != block
+    texts = table.column("words").combine_chunks()
+    sequences: dict[int, np.ndarray] = {}
+
+    def sequence(i: int) -> np.ndarray:
+        if i not in sequences:
+            sequences[i] = shingles(texts[i].values.to_numpy().astype(np.int64))
+        return sequences[i]
+
+    links = []
+    for i, j in np.argwhere(np.triu(open_pairs, 1)).tolist():
+        if classes[i] != classes[j] and aligned_share(sequence(i), sequence(j), least) >= least:
+            links.append((docs[i], docs[j]))
+            classes = np.where(classes == classes[j], classes[i], classes)
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between_classes(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Links between ``members`` of a bucket that are in different classes so far, written.
+
+    ``members`` has doc, class, n_words, keys, and the band, key and size of the bucket.
+    """
+    spark = docs.sparkSession
+    own = ["doc", "class", "n_words", "keys"]
+    small = members.where(F.col("size") <= BLOCK_TEXTS).select(*own, F.col("key").alias("bucket"), F.col("band").alias("last"), F.lit(1).alias("depth"))
+    divided = (
+        members.where(F.col("size") > BLOCK_TEXTS)
+        .select(*own, "band", "key", F.posexplode("keys").alias("last", "other"))
+        .where("last > band")
+        .select(*own, F.xxhash64("key", "other").alias("bucket"), "last", F.lit(2).alias("depth"))
+    )
+    path = new_work_dir(spark, "buckets")
+    small.unionAll(divided).write.parquet(path)
+    members = spark.read.parquet(path)
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
+    mixed = members.groupBy("bucket", "depth").agg(
+        F.min("class").alias("one"), F.max("class").alias("other"), blocks.alias("blocks")
+    ).where("one != other")
+    placed = members.join(mixed.drop("one", "other"), ["bucket", "depth"]).withColumn("block", F.expr("pmod(xxhash64(doc), blocks)"))
+    hashed = _compared_words(docs, placed.select(F.col("doc").alias("doc_id")).distinct())
+    path = new_work_dir(spark, "links-between-classes")
+    (
+        placed.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .withColumn("low", F.least("block", "with"))
+        .withColumn("high", F.greatest("block", "with"))
+        .join(hashed.withColumnRenamed("doc_id", "doc"), "doc")
+        .select(*own, "words", "block", "last", "depth", "bucket", "low", "high")
+        .groupBy("bucket", "depth", "low", "high")
+        .applyInArrow(lambda table: _links_in_block(table, least), "a long, b long")
+        .write.parquet(path)
     )
+    return spark.read.parquet(path)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -249,43 +335,22 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     path = new_work_dir(spark, "sketches")
     _sketched(docs).write.parquet(path)
     sketches = spark.read.parquet(path)
-    contents = sketches.groupBy("content").agg(F.min("doc_id").alias("first"), F.min_by("keys", "doc_id").alias("keys"))
+    contents = sketches.groupBy("content").agg(
+        F.min("doc_id").alias("first"), F.min("n_words").alias("n_words"), F.min_by("keys", "doc_id").alias("keys")
+    )
     path = new_work_dir(spark, "distinct-texts")
     contents.write.parquet(path)
     contents = spark.read.parquet(path)
 
-    members = contents.select(F.col("first").alias("doc"), "keys", F.posexplode("keys").alias("band", "key"))
+    members = contents.select(F.col("first").alias("doc"), "n_words", "keys", F.posexplode("keys").alias("band", "key"))
     buckets = members.groupBy("key").agg(F.min("doc").alias("leader"), F.count("*").alias("size")).where("size > 1")
     path = new_work_dir(spark, "bucket-members")
-    members.join(buckets, "key").where("doc != leader").write.parquet(path)
+    members.join(buckets, "key").write.parquet(path)
     members = spark.read.parquet(path)
-    links = _linked(members.select(F.col("leader").alias("a"), F.col("doc").alias("b")), docs, least)
-
-    # What differs from its bucket's first document is compared within smaller buckets.
-    classes = connected(links)
-    of = lambda name: classes.select(F.col("doc_id").alias(name), F.col("class_id").alias(f"{name}_class"))
-    apart = (
-        members.join(of("doc"), "doc", "left")
-        .join(of("leader"), "leader", "left")
-        .where("not (coalesce(doc_class, doc) <=> coalesce(leader_class, leader))")
-        .select("doc", F.coalesce("doc_class", "doc").alias("class"), "key", "band", "keys")
-    )
-    path = new_work_dir(spark, "apart")
-    apart.select(
-        "doc", "class", F.explode(F.filter("keys", lambda k: k != F.col("key"))).alias("other"), "key"
-    ).select("doc", "class", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct().write.parquet(path)
-    apart = spark.read.parquet(path)
-    smaller = apart.groupBy("key").agg(
-        F.min("class").alias("one"), F.max("class").alias("other"), F.count("*").alias("size"), F.min("doc").alias("leader")
-    ).where("one != other")
-    rest = apart.join(smaller, "key")
-    few = rest.where(F.col("size") <= SMALL_BUCKET)
-    within = few.select("key", F.col("doc").alias("a"), F.col("class").alias("ac")).join(
-        few.select("key", F.col("doc").alias("b"), F.col("class").alias("bc")), "key"
-    ).where("a < b and ac != bc").select("a", "b")
-    many = rest.where((F.col("size") > SMALL_BUCKET) & (F.col("doc") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("doc").alias("b"))
-    more = _linked(within.unionAll(many), docs, least)
-    classes = connected(more.unionAll(classes.select("doc_id", "class_id")))
+    led = members.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b"))
+    classes = connected(_linked(led, docs, least))
+    members = members.join(classes.withColumnRenamed("doc_id", "doc"), "doc", "left").withColumn("class", F.coalesce("class_id", "doc"))
+    classes = connected(_links_between_classes(members, docs, least).unionAll(classes))
 
     same_text = contents.select("content", "first")
     found = (
@@ -299,17 +364,6 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     return everyone.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The verified ones of candidate pairs, written."""
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "candidates")
-    pairs.distinct().write.parquet(path)
-    candidates = spark.read.parquet(path)
-    path = new_work_dir(spark, "verified")
-    _verified(candidates, docs, least).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The rows of ``docs`` whose document comes first in its class of near copies."""
     first = near_copies(docs, least).where("class_id = doc_id").select("doc_id")

@@ -178,6 +178,30 @@ def test_near_copies_are_grouped_and_others_left_alone(spark, empty):
     assert near_copies.one_of_each(documents(spark, rows)).count() == len(set(expected.values()))
 
 
+@pytest.mark.parametrize("block_texts", [256, 8])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_texts):
+    """Edits of one text at likenesses around the threshold, in one block and in many."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block_texts)
+    draw, base = random.Random(5), prose(5, 300).split()
+    texts = []
+    for _ in range(70):
+        words = list(base)
+        for _ in range(draw.randrange(4, 11)):
+            words[draw.randrange(len(words))] = f"edit{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    numbers = {w: i for i, w in enumerate(sorted({w for t in texts for w in t.split()}))}
+    sequences = [near_copies.shingles(np.array([numbers[w] for w in t.split()])) for t in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_copies.aligned_share(sequences[i], sequences[j], 0.8) >= 0.8:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    found = near_copies.near_copies(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()
+    assert 1 < len(set(expected)) < len(texts)
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
 def test_chains_of_links_become_one_class(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 102), (102, 101)]
     found = {r.doc_id: r.class_id for r in near_copies.connected(spark.createDataFrame(links, "a long, b long")).collect()}
