@@ -10,9 +10,13 @@ alignment of their shingles decides.
 Exact copies are reduced to one document before any comparison.  Within a bucket,
 all members are first compared with its first document, which settles groups of
 copies in one step.  Where a bucket still holds several classes, its members are
-compared across classes, in blocks of bounded size that any task can take, and
-only until their classes meet.  A crowded bucket is divided by a further band
-before, so that texts that merely share a passage part.
+compared across classes, only until their classes meet.
+
+A crowded bucket would take work by the square of its size.  Each of its members
+goes on to smaller ones instead, one for every further band; where those are
+crowded too, to the part of them that agrees on one more band, and at last to one
+of several blocks.  Similar texts share many such smaller buckets, each divided
+in its own way, so that they meet in some of them.
 """
 
 from __future__ import annotations
@@ -33,9 +37,9 @@ PAIRS_PER_BAND = 2
 # Shingles hashed at a time, so that a step's arrays stay in the processor's cache.
 RUN_SHINGLES = 60_000
 POSITION_BITS = np.uint64(24)
-# A block of texts that one task compares with another block holds about so many texts or words.
+# Texts are compared with one another in blocks of about so many texts and words at most.
 BLOCK_TEXTS = 256
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 21
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -215,22 +219,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
 
 
 def _links_in_block(table: pa.Table, least: float) -> pa.Table:
-    """Links that join different classes of one block, or of two blocks of one bucket.
-
-    Two texts meet in several buckets; they are compared only where ``last`` is
-    the first band (or the second, at ``depth`` 2) on which they agree.
-    """
-    docs, classes, block, n_words = (table.column(c).to_numpy() for c in ("doc", "class", "block", "n_words"))
-    keys = np.array(table.column("keys").to_pylist())
-    last, depth = table.column("last")[0].as_py(), table.column("depth")[0].as_py()
-    earlier = np.zeros((len(docs), len(docs)), np.int8)
-    for band in range(last):
-        earlier += keys[:, None, band] == keys[None, :, band]
-    n_shingles = np.maximum(1, n_words - SHINGLE_WORDS + 1)
-    open_pairs = (classes[:, None] != classes) & (earlier == depth - 1)
-    open_pairs &= np.minimum(n_shingles[:, None], n_shingles) >= least * np.maximum(n_shingles[:, None], n_shingles)
-    if block.min() != block.max():
-        open_pairs &= block[:, None] != block
+    """Links that join different classes within one block of texts."""
+    docs, classes, n_words = (table.column(c).to_numpy() for c in ("doc", "class", "n_words"))
+    size = np.maximum(1, n_words - SHINGLE_WORDS + 1)
+    apart = (classes[:, None] != classes) & (np.minimum(size[:, None], size) >= least * np.maximum(size[:, None], size))
     texts = table.column("words").combine_chunks()
     sequences: dict[int, np.ndarray] = {}
 
@@ -240,7 +232,7 @@ def _links_in_block(table: pa.Table, least: float) -> pa.Table:
         return sequences[i]
 
     links = []
-    for i, j in np.argwhere(np.triu(open_pairs, 1)).tolist():
+    for i, j in np.argwhere(np.triu(apart, 1)).tolist():
         if classes[i] != classes[j] and aligned_share(sequence(i), sequence(j), least) >= least:
             links.append((docs[i], docs[j]))
             classes = np.where(classes == classes[j], classes[i], classes)
@@ -254,31 +246,34 @@ def _links_between_classes(members: DataFrame, docs: DataFrame, least: float) ->
     ``members`` has doc, class, n_words, keys, and the band, key and size of the bucket.
     """
     spark = docs.sparkSession
-    own = ["doc", "class", "n_words", "keys"]
-    small = members.where(F.col("size") <= BLOCK_TEXTS).select(*own, F.col("key").alias("bucket"), F.col("band").alias("last"), F.lit(1).alias("depth"))
+
+    def of_several_classes(members: DataFrame, name: str) -> DataFrame:
+        """The members of buckets that hold several classes, with the number of blocks they need."""
+        path = new_work_dir(spark, name)
+        members.write.parquet(path)
+        members = spark.read.parquet(path)
+        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
+        mixed = members.groupBy("bucket").agg(F.min("class").alias("one"), F.max("class").alias("other"), blocks.alias("blocks"))
+        return members.join(mixed.where("one != other").drop("one", "other"), "bucket")
+
+    own = ["doc", "class", "n_words"]
+    small = members.where(F.col("size") <= BLOCK_TEXTS).select(*own, "keys", F.col("key").alias("bucket"))
     divided = (
         members.where(F.col("size") > BLOCK_TEXTS)
-        .select(*own, "band", "key", F.posexplode("keys").alias("last", "other"))
-        .where("last > band")
-        .select(*own, F.xxhash64("key", "other").alias("bucket"), "last", F.lit(2).alias("depth"))
+        .select(*own, "keys", "band", "key", F.posexplode("keys").alias("further", "other"))
+        .where("further > band")
+        .select(*own, "keys", F.xxhash64("key", "other").alias("bucket"))
     )
-    path = new_work_dir(spark, "buckets")
-    small.unionAll(divided).write.parquet(path)
-    members = spark.read.parquet(path)
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
-    mixed = members.groupBy("bucket", "depth").agg(
-        F.min("class").alias("one"), F.max("class").alias("other"), blocks.alias("blocks")
-    ).where("one != other")
-    placed = members.join(mixed.drop("one", "other"), ["bucket", "depth"]).withColumn("block", F.expr("pmod(xxhash64(doc), blocks)"))
+    one_more = F.expr(f"keys[cast(pmod(bucket, {BANDS}) as int)]")
+    buckets = of_several_classes(small.unionAll(divided), "buckets")
+    parts = buckets.select(*own, F.when(F.col("blocks") > 1, F.xxhash64("bucket", one_more)).otherwise(F.col("bucket")).alias("bucket"))
+    placed = of_several_classes(parts, "bucket-parts").withColumn("block", F.expr("pmod(xxhash64(doc, bucket), blocks)"))
     hashed = _compared_words(docs, placed.select(F.col("doc").alias("doc_id")).distinct())
     path = new_work_dir(spark, "links-between-classes")
     (
-        placed.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .withColumn("low", F.least("block", "with"))
-        .withColumn("high", F.greatest("block", "with"))
-        .join(hashed.withColumnRenamed("doc_id", "doc"), "doc")
-        .select(*own, "words", "block", "last", "depth", "bucket", "low", "high")
-        .groupBy("bucket", "depth", "low", "high")
+        placed.join(hashed.withColumnRenamed("doc_id", "doc"), "doc")
+        .select(*own, "words", "bucket", "block")
+        .groupBy("bucket", "block")
         .applyInArrow(lambda table: _links_in_block(table, least), "a long, b long")
         .write.parquet(path)
     )
