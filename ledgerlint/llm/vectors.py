@@ -3,9 +3,10 @@
 Cluster centroids, a bounded number, are learned from a bounded sample and kept
 in memory with a graph of their neighbours.  Every vector is posted to its
 nearest centroid and, near a boundary, also to others that are almost as near.
-A query walks the graph to its nearest centroids and reads only the lists whose
-distance is within a ratio of the best.  Long lists are cut into chunks, so
-that many equal vectors do not meet in one task.
+A query reads only the lists whose distance is within a ratio of the best, up to
+a share of all lists: neighbours spread over more lists as their number grows.
+Long lists are cut into chunks, so that many equal vectors do not meet in one
+task.
 """
 
 from __future__ import annotations
@@ -47,9 +48,14 @@ class CentroidGraph:
         """(centroid numbers, squared distances) of about the ``count`` nearest of each vector, nearest first.
 
         All vectors walk at once: each holds its best ``count`` centroids and
-        looks at their links until none of the links is better.
+        looks at their links until none of the links is better.  Where the links
+        would lead to most centroids anyway, all are compared.
         """
         total = len(self.centroids)
+        if count * self.links.shape[1] >= total:
+            distance = _distances(vectors, self.centroids)
+            best = np.argsort(distance, axis=1, kind="stable")[:, :count]
+            return best, np.take_along_axis(distance, best, 1)
         count, width = min(count, total), min(max(count, 4), total)
         entries = np.unique(np.linspace(0, total - 1, min(max(32, width), total)).astype(int))
         best = np.tile(entries, (len(vectors), 1))
@@ -123,6 +129,7 @@ def nearest_vectors(
     copies: int = 4,
     boundary: float = 1.15,
     lists: int = 64,
+    lists_share: float = 0.125,
     search: float = 1.8,
     chunk: int = 1024,
 ) -> DataFrame:
@@ -135,8 +142,9 @@ def nearest_vectors(
 
     There is one centroid for about ``list_size`` rows, ``most_centroids`` at
     most, learned from about ``sample`` rows.  A row is posted to up to ``copies``
-    centroids within ``boundary`` times its smallest distance, a query reads up
-    to ``lists`` lists within ``search`` times.  Queries that find fewer than
+    centroids within ``boundary`` times its smallest distance.  A query reads up
+    to ``lists`` lists, or ``lists_share`` of all if that is more, within ``search``
+    times.  Queries that find fewer than
     ``nearest`` rows that way read all lists.  Rows that repeat a vec_id with the
     same vector count once.
     """
@@ -196,7 +204,8 @@ def nearest_vectors(
         ).write.parquet(path)
         return spark.read.parquet(path)
 
-    found = found_in(queries.mapInArrow(posted(lists, search, _query_places), posting))
+    most = max(lists, int(np.ceil(count * lists_share)))
+    found = found_in(queries.mapInArrow(posted(most, search, _query_places), posting))
     enough = found.where(F.col("rank") == min(nearest, total - 1)).select(F.col("query_id").alias("vec_id"))
     short = queries.join(enough, "vec_id", "left_anti")
     if short.isEmpty():

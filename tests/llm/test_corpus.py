@@ -288,6 +288,19 @@ def test_search_finds_the_nearest_vectors(spark):
     assert vectors.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_search_keeps_its_recall_over_many_lists(spark):
+    base = np.random.default_rng(8).normal(size=(20000, 48))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    found = vectors.nearest_vectors(table, table.where("vec_id % 200 = 0"), list_size=16).collect()
+    right = 0
+    for q in range(0, len(base), 200):
+        score = base @ base[q]
+        score[q] = -np.inf
+        right += len(set(np.argsort(-score)[:20]) & {r.vec_id for r in found if r.query_id == q})
+    assert right / (20 * 100) >= 0.9
+
+
 def test_group_names_alone_do_not_make_a_text_toxic(spark, empty):
     draw = random.Random(5)
     rows = []
