@@ -12,11 +12,9 @@ all members are first compared with its first document, which settles groups of
 copies in one step.  Where a bucket still holds several classes, its members are
 compared across classes, only until their classes meet.
 
-A crowded bucket would take work by the square of its size.  Each of its members
-goes on to smaller ones instead, one for every further band; where those are
-crowded too, to the part of them that agrees on one more band, and at last to one
-of several blocks.  Similar texts share many such smaller buckets, each divided
-in its own way, so that they meet in some of them.
+A crowded bucket is cut into blocks that any task can take, and every block meets
+every other one, so that no pair between classes is left out.  Only the blocks of
+its first document's class, mostly the largest, do not meet one another.
 """
 
 from __future__ import annotations
@@ -39,7 +37,9 @@ RUN_SHINGLES = 60_000
 POSITION_BITS = np.uint64(24)
 # Texts are compared with one another in blocks of about so many texts and words at most.
 BLOCK_TEXTS = 256
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
+# Shingles counted at a time when the texts of a block are compared.
+COUNTED_SHINGLES = 4096
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -218,24 +218,53 @@ def _linked(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _shared_counts(sequences: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two sequences share in any order."""
+    labelled = np.concatenate([_mixed(s + _occurrences(s) * np.uint64(0xD6E8FEB86659FD93)) for s in sequences])
+    owners = np.repeat(np.arange(len(sequences)), [len(s) for s in sequences])
+    order = np.argsort(labelled, kind="stable")
+    labelled, owners = labelled[order], owners[order]
+    fresh = np.r_[True, labelled[1:] != labelled[:-1]]
+    number = np.cumsum(fresh) - 1
+    common = np.bincount(number)[number] > 1
+    owners, number = owners[common], np.cumsum(fresh[common]) - 1
+    shared = np.zeros((len(sequences), len(sequences)), np.float32)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COUNTED_SHINGLES):
+        low, high = np.searchsorted(number, [start, start + COUNTED_SHINGLES])
+        holds = np.zeros((len(sequences), COUNTED_SHINGLES), np.float32)
+        holds[owners[low:high], number[low:high] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
 def _links_in_block(table: pa.Table, least: float) -> pa.Table:
-    """Links that join different classes within one block of texts."""
-    docs, classes, n_words = (table.column(c).to_numpy() for c in ("doc", "class", "n_words"))
+    """Links that join different classes within one block of texts, or between two blocks.
+
+    A pair that agrees on several bands is compared in the bucket of the first.
+    """
+    docs, classes, n_words, block = (table.column(c).to_numpy() for c in ("doc", "class", "n_words", "block"))
+    band = table.column("band")[0].as_py()
+    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(docs), -1)
     size = np.maximum(1, n_words - SHINGLE_WORDS + 1)
     apart = (classes[:, None] != classes) & (np.minimum(size[:, None], size) >= least * np.maximum(size[:, None], size))
-    texts = table.column("words").combine_chunks()
-    sequences: dict[int, np.ndarray] = {}
-
-    def sequence(i: int) -> np.ndarray:
-        if i not in sequences:
-            sequences[i] = shingles(texts[i].values.to_numpy().astype(np.int64))
-        return sequences[i]
-
+    if block.min() != block.max():
+        apart &= block[:, None] != block
+    for earlier in range(band):
+        apart &= keys[:, None, earlier] != keys[:, earlier]
     links = []
-    for i, j in np.argwhere(np.triu(apart, 1)).tolist():
-        if classes[i] != classes[j] and aligned_share(sequence(i), sequence(j), least) >= least:
-            links.append((docs[i], docs[j]))
-            classes = np.where(classes == classes[j], classes[i], classes)
+    open_texts = np.flatnonzero(apart.any(1))
+    if len(open_texts):
+        texts = table.column("words").combine_chunks()
+        sequences = [shingles(texts[i].values.to_numpy().astype(np.int64)) for i in open_texts.tolist()]
+        docs, classes, apart = docs[open_texts], classes[open_texts], apart[np.ix_(open_texts, open_texts)]
+        # An alignment holds no more shingles than the texts share in any order.
+        shared = _shared_counts(sequences)
+        lengths = np.array([len(s) for s in sequences])
+        apart &= shared >= least * (lengths[:, None] + lengths - shared) - 0.5
+        for i, j in np.argwhere(np.triu(apart, 1)).tolist():
+            if classes[i] != classes[j] and aligned_share(sequences[i], sequences[j], least) >= least:
+                links.append((docs[i], docs[j]))
+                classes = np.where(classes == classes[j], classes[i], classes)
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -243,37 +272,43 @@ def _links_in_block(table: pa.Table, least: float) -> pa.Table:
 def _links_between_classes(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Links between ``members`` of a bucket that are in different classes so far, written.
 
-    ``members`` has doc, class, n_words, keys, and the band, key and size of the bucket.
+    ``members`` has doc, class, n_words, keys, and the band and key of the bucket.
     """
     spark = docs.sparkSession
+    own = ["doc", "class", "n_words", "keys", "band", "key"]
+    path = new_work_dir(spark, "buckets")
+    members.select(*own).write.parquet(path)
+    members = spark.read.parquet(path)
+    leading = members.groupBy("key").agg(F.min("class").alias("one"), F.max("class").alias("other"), F.min_by("class", "doc").alias("led"))
+    members = members.join(leading.where("one != other").drop("one", "other"), "key").withColumn("follows", F.expr("class = led"))
 
-    def of_several_classes(members: DataFrame, name: str) -> DataFrame:
-        """The members of buckets that hold several classes, with the number of blocks they need."""
-        path = new_work_dir(spark, name)
-        members.write.parquet(path)
-        members = spark.read.parquet(path)
-        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS))
-        mixed = members.groupBy("bucket").agg(F.min("class").alias("one"), F.max("class").alias("other"), blocks.alias("blocks"))
-        return members.join(mixed.where("one != other").drop("one", "other"), "bucket")
-
-    own = ["doc", "class", "n_words"]
-    small = members.where(F.col("size") <= BLOCK_TEXTS).select(*own, "keys", F.col("key").alias("bucket"))
-    divided = (
-        members.where(F.col("size") > BLOCK_TEXTS)
-        .select(*own, "keys", "band", "key", F.posexplode("keys").alias("further", "other"))
-        .where("further > band")
-        .select(*own, "keys", F.xxhash64("key", "other").alias("bucket"))
+    def blocks(which):
+        texts, words = F.count_if(which), F.coalesce(F.sum(F.when(which, F.col("n_words"))), F.lit(0))
+        return F.ceil(F.greatest(texts / BLOCK_TEXTS, words / BLOCK_WORDS))
+
+    follows = F.col("follows")
+    counts = members.groupBy("key").agg(
+        blocks(F.lit(True)).alias("all"), blocks(~follows).alias("others"), blocks(follows).alias("followers")
+    )
+    # Blocks of other classes come first; a bucket that fits in one block is not divided.
+    placed = (
+        members.join(counts, "key")
+        .withColumn("others", F.expr("if(all = 1, 1L, others)"))
+        .withColumn("followers", F.expr("if(all = 1, 0L, followers)"))
+        .withColumn(
+            "block", F.expr("if(follows and followers > 0, others + pmod(xxhash64(doc), followers), pmod(xxhash64(doc), others))")
+        )
+        .withColumn("partners", F.expr("if(follows, others, others + followers)"))
     )
-    one_more = F.expr(f"keys[cast(pmod(bucket, {BANDS}) as int)]")
-    buckets = of_several_classes(small.unionAll(divided), "buckets")
-    parts = buckets.select(*own, F.when(F.col("blocks") > 1, F.xxhash64("bucket", one_more)).otherwise(F.col("bucket")).alias("bucket"))
-    placed = of_several_classes(parts, "bucket-parts").withColumn("block", F.expr("pmod(xxhash64(doc, bucket), blocks)"))
     hashed = _compared_words(docs, placed.select(F.col("doc").alias("doc_id")).distinct())
     path = new_work_dir(spark, "links-between-classes")
     (
-        placed.join(hashed.withColumnRenamed("doc_id", "doc"), "doc")
-        .select(*own, "words", "bucket", "block")
-        .groupBy("bucket", "block")
+        placed.withColumn("with", F.explode(F.expr("sequence(0L, partners - 1)")))
+        .withColumn("low", F.least("block", "with"))
+        .withColumn("high", F.greatest("block", "with"))
+        .join(hashed.withColumnRenamed("doc_id", "doc"), "doc")
+        .select(*own, "words", "block", "low", "high")
+        .groupBy("key", "low", "high")
         .applyInArrow(lambda table: _links_in_block(table, least), "a long, b long")
         .write.parquet(path)
     )
@@ -338,7 +373,7 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     contents = spark.read.parquet(path)
 
     members = contents.select(F.col("first").alias("doc"), "n_words", "keys", F.posexplode("keys").alias("band", "key"))
-    buckets = members.groupBy("key").agg(F.min("doc").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    buckets = members.groupBy("key").agg(F.min("doc").alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
     path = new_work_dir(spark, "bucket-members")
     members.join(buckets, "key").write.parquet(path)
     members = spark.read.parquet(path)

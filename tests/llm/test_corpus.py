@@ -202,6 +202,18 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_texts):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+def test_texts_that_meet_in_one_crowded_bucket_only_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 8)
+    texts = [prose(i, 100) for i in range(60)]
+    texts += [text.rsplit(" ", 1)[0] + " changed" for text in texts[20:40]]
+    members = [(i, i, 100, [7] + [100 * i + band for band in range(1, near_copies.BANDS)], 0, 7) for i in range(len(texts))]
+    members = spark.createDataFrame(members, "doc long, class long, n_words long, keys array<long>, band int, key long")
+    members = members.withColumn("size", F.lit(len(texts)))
+    docs = documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])
+    links = near_copies._links_between_classes(members, docs, 0.8).collect()
+    assert {tuple(sorted(link)) for link in links} == {(i, i + 40) for i in range(20, 40)}
+
+
 def test_chains_of_links_become_one_class(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 102), (102, 101)]
     found = {r.doc_id: r.class_id for r in near_copies.connected(spark.createDataFrame(links, "a long, b long")).collect()}
