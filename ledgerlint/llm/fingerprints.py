@@ -1,8 +1,8 @@
 """Document fingerprints that can be subtracted to find the changed paragraphs.
 
-A text is cut into paragraphs (its lines, long ones in parts; the opening words
-of a text also in small pieces, so that short texts have several).  Each paragraph's digest is
-added to one cell in each of three tables: a count, the exclusive-or of the
+A text is cut into paragraphs of about equal length.  Where one ends is decided by
+the two words there alone, so that an edit changes only the paragraphs it touches,
+wherever it lies.  Each paragraph's digest is added to one cell in each of three tables: a count, the exclusive-or of the
 digests and the exclusive-or of their checks.  Subtracting two documents' cells
 cancels what they share.  A cell left with a single digest gives it away; taking
 that digest out of its other cells frees more of them, until all differing
@@ -21,26 +21,20 @@ from pyspark.sql import functions as F
 
 from ledgerlint.session import new_work_dir
 
-OPENING_WORDS = 16
-OPENING_PIECE = 2
-# A line of more words is cut, so that a text without line breaks still has several paragraphs.
-LINE_WORDS = 64
+# Average length of a paragraph: one in so many pairs of words ends it.
+PARAGRAPH_WORDS = 16
 # Every step frees cells of one of the three tables; what is left after them is retried.
 PEELING_STEPS = 7
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's lines and of its opening, two words at a time."""
-    opening = F.regexp_extract_all(
-        F.substring_index(F.regexp_replace(text, r"\s+", " "), " ", OPENING_WORDS),
-        F.lit(r"(?:[^ ]++ ?+){1,%d}+" % OPENING_PIECE),
-        F.lit(0),
-    )
-    lines = F.regexp_extract_all(text, F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % LINE_WORDS), F.lit(0))
-    digests = F.concat(
-        F.transform(opening, lambda p: F.xxhash64(F.lit("opening"), F.rtrim(p))), F.transform(lines, lambda p: F.xxhash64(F.rtrim(p)))
-    )
-    return F.array_distinct(digests)
+    """Distinct 64-bit digests of a text's paragraphs; white space does not matter."""
+    words = F.split(text, r"\s+")
+    before = F.concat(F.array(F.lit("")), words)
+    last = lambda previous, word: F.pmod(F.xxhash64(previous, word), F.lit(PARAGRAPH_WORDS)) == 0
+    marked = F.zip_with(words, before, lambda word, previous: F.when(last(previous, word), F.concat(word, F.lit("\n"))).otherwise(word))
+    paragraphs = F.transform(F.split(F.array_join(marked, " "), "\n"), lambda p: F.trim(p))
+    return F.array_distinct(F.transform(F.filter(paragraphs, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def _cells(digests: Column, sign: int, width: Column) -> Column:

@@ -238,6 +238,18 @@ def test_likeness_equals_the_shared_share_of_paragraphs(spark, odd):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_an_edit_counts_the_same_at_both_ends_of_a_text(spark):
+    rows = []
+    for i in range(60):
+        words, other = prose(i, 240).split(), prose(1000 + i, 70).split()
+        rows.append((" ".join(words), " ".join(other + words[60:]), " ".join(words[:180] + other)))
+    table = spark.createDataFrame(rows, "text string, first string, last string")
+    sets = table.select(*[fingerprints.paragraph_digests(F.col(c)).alias(c) for c in table.columns]).collect()
+    alike = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
+    first, last = (np.mean([alike(r.text, r[c]) for r in sets]) for c in ("first", "last"))
+    assert first == pytest.approx(last, abs=0.05) and first > 0.4
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.range(300).select(
         F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("page "), (F.col("id") * 37 % 900).cast("int")).alias("html")
