@@ -219,14 +219,72 @@ def identify_languages(docs: DataFrame, pieces: list[str], languages: list[str],
     )
 
 
-def documents_in_known_languages(docs: DataFrame, pieces: list[str], least_score: float = 0.5, **options) -> DataFrame:
-    """Rows of ``docs`` whose text is in one of the languages that its own ``lang`` column names."""
-    languages, probabilities = learn_languages(docs, pieces, **options)
+class FittingIdentifier(Identifier):
+    """Also tells how well a text fits its language: the log-likelihood per character.
+
+    Words with digits (numbers, keys) do not count there, unless a text has no others.
+    """
+
+    def __init__(self, pieces: list[str], languages: list[str], probabilities: np.ndarray):
+        super().__init__(pieces, languages, probabilities)
+        segmenter = Segmenter(pieces)
+
+        def compute(words: list[str]) -> np.ndarray:
+            found = segmenter.log_likelihood(words, probabilities)
+            lengths = np.array([[len(word) + 1] for word in words], float).reshape(-1, 1)
+            plain = np.array([[not any(map(str.isdigit, word))] for word in words], float).reshape(-1, 1)
+            return np.concatenate([found, lengths, found * plain, lengths * plain], axis=1)
+
+        self.words = WordRows(compute)
+
+    def _best(self, total: np.ndarray) -> tuple[str, float, float]:
+        every, plain = np.split(total, 2)
+        lang, score = super()._best(every[:-1])
+        judged = plain if plain[-1] > 0 else every
+        return lang, score, float(judged[self.languages.index(lang)] / max(judged[-1], 1))
+
+
+def _typical_fits(labelled: DataFrame, counts: dict[str, int], model: tuple, texts: int = 500) -> dict[str, float]:
+    """Median log-likelihood per character of about ``texts`` texts of each language."""
+
+    def fits(batches):
+        identified = FittingIdentifier(*model)
+        for batch in batches:
+            found = zip(batch.column(0).to_pylist(), identified(batch.column(1).to_pylist()))
+            own = [(lang, f[2]) for lang, f in found if f[0] == lang]
+            columns = [pa.array([o[0] for o in own], pa.string()), pa.array([o[1] for o in own], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "fit"])
+
+    draw = F.pmod(F.xxhash64(F.lit(12), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts / n)])
+    drawn = labelled.where("text is not null").where(draw < limits[F.col("lang")]).select("lang", "text")
+    found = drawn.mapInArrow(fits, "lang string, fit double").groupBy("lang").agg(F.percentile_approx("fit", 0.5).alias("fit"))
+    return {r.lang: r.fit for r in found.collect()}
+
+
+def documents_in_known_languages(
+    docs: DataFrame, pieces: list[str], least_score: float = 0.5, most_unlike: float = 2.0, least_share: float = 0.001, **options
+) -> DataFrame:
+    """Rows of ``docs`` whose text is in one of the languages that its own ``lang`` column names.
+
+    A language is known if it has at least ``least_share`` of all labelled texts.
+    A text must also fit its language: its log-likelihood per character may be
+    ``most_unlike`` times that of the language's median text at most.  Texts in
+    other languages and random letters are beyond that.
+    """
+    counts = {r.lang: r["count"] for r in docs.where("lang is not null and text is not null").groupBy("lang").count().collect()}
+    counts = {lang: n for lang, n in counts.items() if n >= least_share * sum(counts.values())}
+    labelled = docs.where(F.col("lang").isin(list(counts)))
+    model = pieces, *learn_languages(labelled, pieces, **options)
+    typical = _typical_fits(labelled, counts, model) if counts else {}
+
+    def known(lang: str, score: float, fit: float = 0.0) -> bool:
+        return lang in typical and score >= least_score and fit >= most_unlike * typical[lang]
 
     def keep(batches):
-        identified = Identifier(pieces, languages, probabilities)
+        identified = FittingIdentifier(*model)
         for batch in batches:
             found = identified(batch.column("text").to_pylist())
-            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score in found], pa.bool_()))
+            yield batch.filter(pa.array([known(*f) for f in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -288,6 +288,23 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.documents_in_known_languages(empty, pieces).count() == 0
 
 
+def test_unlearned_languages_and_random_letters_are_left_out(spark):
+    words = {
+        "en": "the and with house water over their night",
+        "de": "der und mit haus wasser über ihre nacht schön",
+        "es": "el agua sobre noche ciudad nuestro pueblo hermoso",
+    }
+    draw = random.Random(9)
+    text = lambda lang: " ".join(draw.choices(words[lang].split(), k=12))
+    rows = [(i, text(lang), lang, "s") for i in range(2000) for lang in [("en", "de")[i % 2]]]
+    rows += [(3000 + i, text("es"), None, "s") for i in range(20)] + [(3100, text("es"), "es", "s")]
+    rows += [(4000 + i, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)), "en", "s") for i in range(20)]
+    rows += [(5000, text("en") + " 4550997810720808 2353820953013749 9917263549812234", "en", "s")]
+    pieces = language.read_pieces(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+    kept = {r.doc_id for r in language.documents_in_known_languages(documents(spark, rows), pieces).collect()}
+    assert kept == {*range(2000), 5000}
+
+
 def test_search_finds_the_nearest_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(1500, 12)) * draw.uniform(0.5, 2, (1500, 1))
