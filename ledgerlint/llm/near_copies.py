@@ -395,6 +395,17 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose document comes first in its class of near copies."""
-    first = near_copies(docs, least).where("class_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each class of near copies, that with the smallest doc_id.
+
+    Rows are compared by their own texts, whatever their ids: repeated rows are
+    copies, and rows with a null doc_id take part (and come last in a class).
+    """
+    spark = docs.sparkSession
+    number = "_".join([*docs.columns, "number"])  # no column has this name
+    path = new_work_dir(spark, "numbered-rows")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_copies(rows.select(F.col(number).alias("doc_id"), "text"), least).withColumnRenamed("doc_id", number)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    first = rows.select("doc_id", number).join(classes, number).groupBy("class_id").agg(F.min_by(number, order).alias(number))
+    return rows.join(first.select(number), number, "left_semi").select(*docs.columns)

@@ -202,6 +202,14 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_texts):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+def test_one_of_each_tells_rows_apart_by_text_not_by_id(spark):
+    a, b, c, d = (prose(i, 100) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (3, c), (3, d), (7, b)]
+    kept = near_copies.one_of_each(documents(spark, [(i, t, "en", "s") for i, t in rows]))
+    assert kept.columns == documents(spark, []).columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, None), (b, 7), (c, 3), (d, 3)])
+
+
 def test_texts_that_meet_in_one_crowded_bucket_only_are_compared(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 8)
     texts = [prose(i, 100) for i in range(60)]
