@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.llm import fingerprints, language, mixing, near_copies, packing, quality, sharding, toxicity, vectors
+from ledgerlint.llm import (
+    filter_audit,
+    fingerprints,
+    fuzzy_prints,
+    language,
+    mixing,
+    near_copies,
+    packing,
+    quality,
+    sharding,
+    term_divergence,
+    toxicity,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +101,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned without labels."""
     docs = _table(spark, folder, "documents")
     return quality.score_quality(docs, quality.fit_quality(docs))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove, per language, in every order they can run in."""
+    failed = filter_audit.failed_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_orders(failed, "ABCDE")
+
+
+def linked_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the component that near fingerprints link it to."""
+    return fuzzy_prints.linked_documents(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, by source and by term."""
+    return term_divergence.source_divergence(_table(spark, folder, "documents"))
