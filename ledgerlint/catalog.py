@@ -53,12 +53,17 @@ def write_order(specs: Mapping[str, TableSpec]) -> list[str]:
     return done
 
 
+# Options of a database source that are never written down.
+CREDENTIALS = ("user", "password")
+
+
 @dataclass(frozen=True)
 class SourceSpec:
     """Where one table is read from instead of the catalog folder.
 
     kind ``file`` reads ``file_path`` (csv, json, xlsx folder), kind
-    ``database`` reads ``table_name`` over JDBC with ``options``.
+    ``database`` reads ``table_name`` over JDBC with ``options``, kind
+    ``parquet`` reads a Parquet dataset.
     """
 
     kind: str
@@ -67,8 +72,11 @@ class SourceSpec:
     sheet_name: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def describe(self) -> str:
-        return f"{self.kind}:{self.file_path or self.table_name}"
+    def record(self) -> dict:
+        """What a run stores to open the same source again; credentials are left out."""
+        kept = {k: v for k, v in self.options.items() if k.lower() not in CREDENTIALS}
+        fields = {"kind": self.kind, "file_path": self.file_path, "table_name": self.table_name, "sheet_name": self.sheet_name}
+        return {k: v for k, v in fields.items() if v is not None} | ({"options": kept} if kept else {})
 
 
 class Catalog:
@@ -96,6 +104,19 @@ class Catalog:
         merged = {**self.frames, **frames}
         return Catalog(self.spark, self.base_path, self.overrides, merged, self.specs)
 
+    def with_recorded_sources(self, recorded: Mapping[str, dict]) -> "Catalog":
+        """A catalog that reads tables from where an earlier run read them.
+
+        ``recorded`` holds a ``SourceSpec.record`` per table; other tables stay
+        as they are here.  Credentials come from this catalog's own overrides.
+        """
+        overrides = dict(self.overrides)
+        for name, fields in recorded.items():
+            own = overrides[name].options if name in overrides else {}
+            secrets = {k: v for k, v in own.items() if k.lower() in CREDENTIALS}
+            overrides[name] = SourceSpec(**{**fields, "options": {**fields.get("options", {}), **secrets}})
+        return Catalog(self.spark, self.base_path, overrides, self.frames, self.specs)
+
     def path(self, name: str) -> str:
         if self.base_path is None:
             raise KeyError(f"no data for table {name!r}")
@@ -147,12 +168,10 @@ class Catalog:
                 f"No primary key registered for table '{name}'; add a TableSpec for it."
             ) from None
 
-    def sources_used(self) -> dict[str, str]:
-        return {
-            n: (self.overrides[n].describe() if n in self.overrides else f"parquet:{self.path(n)}")
-            for n in self._loaded
-            if n not in self.frames
-        }
+    def sources_used(self) -> dict[str, dict]:
+        """Where the tables read so far came from (given DataFrames have no source)."""
+        read = [n for n in self._loaded if n not in self.frames]
+        return {n: (self.overrides.get(n) or SourceSpec("parquet", file_path=self.path(n))).record() for n in read}
 
 
 class StagedCatalog(Catalog):

@@ -14,6 +14,7 @@ from ledgerlint.operators import profile as P
 from ledgerlint.operators import suggestions as S
 from ledgerlint.operators.rules import RULE_COLUMNS
 from ledgerlint.plans.ledger import Ledger
+from ledgerlint.plans.trial import try_rules
 from ledgerlint.session import new_work_dir
 
 
@@ -209,6 +210,12 @@ def parse_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return S.normalised_rules(_responses(spark, folder)).drop("decision")
 
 
+def trial_suggested_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What every suggested rule would report on the current data, or why it could not run."""
+    tried = try_rules(parse_suggestions(spark, folder), Catalog(spark, folder))
+    return tried.select("response_id", "item_no", "table_name", "column_name", "rule_type", "outcome", "violations")
+
+
 def suggestion_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per response: which step found its rules, items and usable items."""
     return S.parse_report(_responses(spark, folder))

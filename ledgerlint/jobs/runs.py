@@ -8,10 +8,13 @@ session's shared work root, so the delivered tables are never modified.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.catalog import MASTER_TABLES, Catalog, write_order
+from ledgerlint.catalog import MASTER_TABLES, Catalog, SourceSpec, write_order
+from ledgerlint.operators.joins import skew_join
 from ledgerlint.operators.rules import RULE_COLUMNS, active_rules, collect_rules
 from ledgerlint.plans import apply as A
 from ledgerlint.plans import history as H
@@ -116,13 +119,16 @@ FROM o
 """
 
 
-def _corrected(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _classified(spark: SparkSession, folder: str) -> tuple[Catalog, DataFrame]:
     ledger = Ledger.from_folder(spark, folder, new_work_dir(spark, "ledger"))
     catalog = Catalog(spark, folder)
     order = write_order(catalog.specs)
-    classified = A.classify(A.open_results_with_rules(ledger), catalog, order)
-    spec = catalog.spec(name)
-    return A.corrected_table(catalog.table(name), spec.key, name, classified)
+    return catalog, A.classify(A.open_results_with_rules(ledger), catalog, order)
+
+
+def _corrected(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    catalog, classified = _classified(spark, folder)
+    return A.corrected_table(catalog.table(name), catalog.spec(name).key, name, classified)
 
 
 _APPLY_CELLS_SQL = CLASSIFY_RESULTS_SQL.replace(
@@ -173,6 +179,63 @@ CORRECTED_PRICES_SQL = _corrected_sql(
 )
 
 
+def applied_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of all tables that the latest run's fixes change, before and after."""
+    catalog, classified = _classified(spark, folder)
+    path = new_work_dir(spark, "classified")
+    classified.write.parquet(path)
+    classified = spark.read.parquet(path)
+    tables = [(name, catalog.table(name), spec.key) for name, spec in catalog.specs.items()]
+    return reduce(DataFrame.unionAll, [A.changed_cells(table, key, name, classified) for name, table, key in tables])
+
+
+def clean_price_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected price lines without open issues, with their equally clean product and its business unit.
+
+    A business unit's issues remove no line; an unknown one leaves its name null.
+    """
+    catalog, classified = _classified(spark, folder)
+    path = new_work_dir(spark, "classified")
+    classified.write.parquet(path)
+    classified = spark.read.parquet(path)
+    prices, products, units = (
+        A.corrected_table(catalog.table(t), catalog.spec(t).key, t, classified) for t in ("prices", "products", "business_units")
+    )
+    clean = ~F.col(A.FLAG_COLUMN)
+    named = (
+        products.where(clean)
+        .select("product_id", "product_name", "category", "sbg_id")
+        .join(units.select("sbg_id", "sbg_name"), "sbg_id", "left")
+        .select("product_id", "product_name", "category", "sbg_id", "sbg_name")
+    )
+    lines = prices.where(clean).drop(A.FLAG_COLUMN)
+    hot = catalog.heavy("prices", "product_id")
+    return skew_join(lines, named, "product_id", "product_id", "inner", hot=hot).select(*lines.columns, *named.columns[1:])
+
+
+CLEAN_PRICE_LIST_SQL = f"""
+WITH line AS ({CORRECTED_PRICES_SQL}),
+product AS ({_corrected_sql("products", "product_id", ["product_id", "product_name", "category", "sbg_id"])}),
+unit AS ({_corrected_sql("business_units", "sbg_id", ["sbg_id", "sbg_name"])})
+SELECT line.* EXCLUDE (has_open_manual_issues), product_name, category, product.sbg_id, sbg_name
+FROM line JOIN product USING (product_id) LEFT JOIN unit ON unit.sbg_id = product.sbg_id
+WHERE NOT line.has_open_manual_issues AND NOT product.has_open_manual_issues
+"""
+
+
+def clean_delivery(spark: SparkSession, folder: str, table: str, delivery: SourceSpec) -> DataFrame:
+    """Check a delivery in place of ``table``, apply the run's safe fixes to it, and return it corrected.
+
+    The other tables are read from ``folder``.  The rows to patch come from the
+    source the run recorded, never from the table that the delivery stands for.
+    """
+    root, ledger, catalog = _setup(spark, folder, "delivery")
+    outcome = V.run_validation(ledger, Catalog(spark, folder, overrides={table: delivery}))
+    target = A.ApplyTarget(f"{root}/snapshots")
+    A.run_apply(ledger, catalog, target, f"{root}/apply", run_id=outcome.run_id)
+    return spark.read.parquet(target.current(spark, table))
+
+
 def _apply(spark: SparkSession, folder: str, root: str, ledger: Ledger, catalog: Catalog, on_step=None):
     target = A.ApplyTarget(f"{root}/snapshots")
     return A.run_apply(ledger, catalog, target, f"{root}/apply", on_step), target

@@ -11,7 +11,8 @@ suggested_fix)``, all text:
   hot values before any shuffle, and AQE converts a join to broadcast when the
   measured side is small and splits skewed partitions otherwise.
 
-New rule types can be added with :func:`register_check`.
+New rule types can be added with :func:`register_check`, and checks that rules
+of type ``custom_sql`` name with :func:`register_named_check`.
 """
 
 from __future__ import annotations
@@ -85,9 +86,12 @@ def _field(table: DataFrame, name: str) -> T.StructField:
 
 
 def value_text(table: DataFrame, name: str) -> Column:
-    """The text a violation records for a value: Python ``str(value)``."""
-    dtype = _field(table, name).dataType
-    c = F.col(name)
+    """The text a violation records for a column's value."""
+    return type_text(F.col(name), _field(table, name).dataType)
+
+
+def type_text(c: Column, dtype: T.DataType) -> Column:
+    """Python's ``str`` of a value of type ``dtype``."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return py_float_text(c)
     if isinstance(dtype, T.StringType):
@@ -178,24 +182,29 @@ def _date_value(c: Column) -> Column:
 
 
 def custom_check(rule: Rule, table: DataFrame) -> Compiled:
+    """The check that the rule's parameters name; an unknown name finds nothing."""
+    build = _NAMED_CHECKS.get(rule.params.get("check_name"))
+    return build(rule, table) if build else NoCheck(rule)
+
+
+def end_before_start(rule: Rule, table: DataFrame) -> Compiled:
     params = rule.params
-    name = params.get("check_name")
-    if name == "end_before_eff":
-        eff_col = params.get("eff_column", "eff_date")
-        end_col = params.get("end_column", "end_date")
-        if eff_col not in table.columns or end_col not in table.columns:
-            return NoCheck(rule)
-        eff, end = F.col(eff_col).cast("string"), F.col(end_col).cast("string")
-        cond = F.coalesce(_date_value(end) < _date_value(eff), F.lit(False))
-        text = F.concat(F.lit(f"{end_col}="), end, F.lit(f" < {eff_col}="), eff)
-        return RowCheck(rule, cond, F.lit(end_col), text, null_text())
-    if name == "active_on_discontinued":
-        if not params.get("ref_table"):
-            return NoCheck(rule)
-        key_col = params.get("key_column", "product_id")
-        cols = (key_col,) if key_col in table.columns else ()
-        return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols)
-    return NoCheck(rule)
+    eff_col = params.get("eff_column", "eff_date")
+    end_col = params.get("end_column", "end_date")
+    if eff_col not in table.columns or end_col not in table.columns:
+        return NoCheck(rule)
+    eff, end = F.col(eff_col).cast("string"), F.col(end_col).cast("string")
+    cond = F.coalesce(_date_value(end) < _date_value(eff), F.lit(False))
+    text = F.concat(F.lit(f"{end_col}="), end, F.lit(f" < {eff_col}="), eff)
+    return RowCheck(rule, cond, F.lit(end_col), text, null_text())
+
+
+def active_on_retired(rule: Rule, table: DataFrame) -> Compiled:
+    if not rule.params.get("ref_table"):
+        return NoCheck(rule)
+    key_col = rule.params.get("key_column", "product_id")
+    cols = (key_col,) if key_col in table.columns else ()
+    return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols)
 
 
 # --------------------------------------------------------------------------- set checks
@@ -359,6 +368,23 @@ _REGISTRY: dict[str, CheckCompiler] = {
 }
 
 
+_NAMED_CHECKS: dict[str, CheckCompiler] = {
+    "end_before_eff": end_before_start,
+    "active_on_discontinued": active_on_retired,
+}
+
+
+def register_named_check(name: str, compiler: CheckCompiler) -> None:
+    """Let rules of type ``custom_sql`` name a check of your own in ``check_name``.
+
+    ``compiler(rule, table)`` returns a ``RowCheck`` for what a row shows by
+    itself, or a ``SetCheck`` whose ``build(table, catalog)`` may read other
+    tables from the catalog.  The rule's parameters are in ``rule.params``.
+    Added checks run with the configured rules; an error in one fails the run.
+    """
+    _NAMED_CHECKS[name] = compiler
+
+
 def register_check(rule_type: str, compiler: CheckCompiler) -> None:
     """Add or replace the compiler of a rule type."""
     _REGISTRY[rule_type] = compiler

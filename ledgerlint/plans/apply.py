@@ -23,6 +23,7 @@ so it ends in the state of one uninterrupted apply.  Rows are never removed:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ from pyspark.sql import types as T
 from ledgerlint import fs
 from ledgerlint.catalog import Catalog, write_order
 from ledgerlint.functions.text import decimal_value, is_decimal_text
+from ledgerlint.operators.checks import RowCheck, compile_rule, type_text, value_text
+from ledgerlint.operators.rules import Rule
 from ledgerlint.plans.ledger import Ledger, latest_completed_run_id, utc_now
 
 # The fixed_by text the results ledger carries for automatic fixes.
@@ -136,21 +139,29 @@ def classify(open_results: DataFrame, catalog: Catalog, tables: list[str]) -> Da
     return j.select(*OPEN_RESULT_COLUMNS, action.alias("action"))
 
 
+def _winning_fixes(classified: DataFrame, name: str) -> DataFrame:
+    """One row per cell of table ``name`` that gets a fix: the result with the greatest rule wins."""
+    return (
+        classified.where((F.col("table_name") == name) & (F.col("action") == "apply"))
+        .groupBy("record_id", "column_name")
+        .agg(F.max_by(F.struct("suggested_fix", "rule_id", "current_value"), F.struct("rule_id", "result_id")).alias("_won"))
+    )
+
+
+def _fixed_value(fix: Column, kind: T.DataType) -> Column:
+    """A fix's text as a value of a column's type."""
+    return (decimal_value(fix) if isinstance(kind, _NUMERIC) else fix).cast(kind)
+
+
 def corrected_table(
     table: DataFrame, key: str, name: str, classified: DataFrame
 ) -> DataFrame:
     """The table with its applicable fixes patched in and ``has_open_manual_issues``."""
-    acts = classified.where(F.col("table_name") == name)
-    cells = (
-        acts.where(F.col("action") == "apply")
-        .groupBy("record_id", "column_name")
-        .agg(F.max_by("suggested_fix", F.struct("rule_id", "result_id")).alias("_fix"))
-    )
-    patches = cells.groupBy("record_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "_fix"))).alias("_patch")
+    patches = _winning_fixes(classified, name).groupBy("record_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "_won.suggested_fix"))).alias("_patch")
     )
     flags = (
-        acts.where(F.col("action") == "flag")
+        classified.where((F.col("table_name") == name) & (F.col("action") == "flag"))
         .select("record_id")
         .distinct()
         .withColumn("_flag", F.lit(True))
@@ -162,16 +173,79 @@ def corrected_table(
         if f.name == FLAG_COLUMN:
             continue
         patched = F.col("_patch").isNotNull() & F.map_contains_key(F.col("_patch"), F.lit(f.name))
-        raw = F.try_element_at(F.col("_patch"), F.lit(f.name))
-        if isinstance(f.dataType, _NUMERIC):
-            new = decimal_value(raw).cast(f.dataType)
-        else:
-            new = raw.cast(f.dataType)
+        new = _fixed_value(F.try_element_at(F.col("_patch"), F.lit(f.name)), f.dataType)
         out.append(F.when(patched, new).otherwise(F.col(f.name)).alias(f.name))
     out.append(F.coalesce(F.col("_flag"), F.lit(False)).alias(FLAG_COLUMN))
     return j.select(*out)
 
 
+def changed_cells(table: DataFrame, key: str, name: str, classified: DataFrame) -> DataFrame:
+    """Every cell that ``corrected_table`` changes, before and after, one row per table row and column.
+
+    ``changed_since_detection`` tells that the source no longer held the value
+    the winning result was found on, so that its fix overwrote a newer one.
+    Each row meets the fixes of its record directly, so rows that share a key
+    are compared with their own corrected version.
+    """
+    fixes = _winning_fixes(classified, name).select(
+        F.col("record_id").alias("_rid"), F.col("column_name").alias("_column"), "_won"
+    )
+    rows = table.join(fixes, F.col(key).cast("string") == F.col("_rid"))
+    before = after = differs = None
+    for f in table.schema.fields:
+        if f.name == FLAG_COLUMN:
+            continue
+        this, new = F.col("_column") == f.name, _fixed_value(F.col("_won.suggested_fix"), f.dataType)
+        texts = value_text(table, f.name), type_text(new, f.dataType)
+        values = *texts, ~F.col(f.name).eqNullSafe(new)
+        before, after, differs = (
+            F.when(this, v) if chain is None else chain.when(this, v) for chain, v in zip((before, after, differs), values)
+        )
+    return rows.where(differs).select(
+        F.lit(name).alias("table_name"),
+        F.col("_rid").alias("record_id"),
+        F.col("_column").alias("column_name"),
+        before.alias("value_before"),
+        after.alias("value_after"),
+        F.col("_won.rule_id").alias("rule_id"),
+        F.col("_won.current_value").alias("value_at_detection"),
+        (~before.eqNullSafe(F.col("_won.current_value"))).alias("changed_since_detection"),
+    )
+
+
+def cleaned_rows(table: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows with their safe same-row fixes applied and ``has_open_manual_issues``, without a ledger.
+
+    Every row is judged by its own violations alone, all found on its original
+    values; of several fixes for a cell that of the greatest rule wins.  Nothing
+    is joined or grouped, so ``table`` may be a stream.  Rules that need other
+    rows are left out.
+    """
+    kinds = {f.name: f.dataType for f in table.schema}
+    compiled = [c for c in (compile_rule(rule, table) for rule in sorted(rules, key=lambda r: r.rule_id)) if isinstance(c, RowCheck)]
+    name = lambda i, what: f"rule {i} {what}"
+    fixes, broken = {}, []
+    for i, check in enumerate(compiled):
+        fix = check.suggested_fix
+        broken.append(F.coalesce(check.condition, F.lit(False)).alias(name(i, "broken")))
+        if check.rule.fix_action == "auto" and check.rule.column_name in kinds:
+            kind = kinds[check.rule.column_name]
+            safe = fix.isNotNull() & (fix != "DELETE") & _fixed_value(fix, kind).isNotNull()
+            if isinstance(kind, _NUMERIC):
+                safe &= is_decimal_text(fix)
+            fixes[i] = F.when(F.col(name(i, "broken")) & safe, fix)
+    # Conditions are evaluated once, then fixes, both on the original values.
+    marked = table.select("*", *broken).select("*", *[fix.alias(name(i, "fix")) for i, fix in fixes.items()])
+    columns = []
+    for column, kind in kinds.items():
+        last_first = [F.col(name(i, "fix")) for i in reversed(fixes) if compiled[i].rule.column_name == column]
+        won = F.coalesce(*last_first) if last_first else F.lit(None)
+        value = F.when(won.isNotNull(), _fixed_value(won, kind)).otherwise(F.col(column)) if last_first else F.col(column)
+        columns.append(value.alias(column))
+    left = [F.col(name(i, "broken")) & (F.col(name(i, "fix")).isNull() if i in fixes else F.lit(True)) for i in range(len(compiled))]
+    return marked.select(*columns, reduce(Column.__or__, left, F.lit(False)).alias(FLAG_COLUMN))
+
+
 @dataclass
 class ApplyTarget:
     """Where corrected snapshots go: ``{root}/{table}/run_id={run}/attempt-*``."""
@@ -206,6 +280,9 @@ def run_apply(
     """Apply the safe fixes of a completed run (default: the latest) to all
     master tables.
 
+    Tables are read from the sources the run recorded, so a delivery that was
+    checked in place of a table is also the one that is corrected.
+
     ``on_step(name)`` is called after each durable step (classification,
     each snapshot, the ledger marks); raising from it stops the apply there.
     Returns the per-table summary.
@@ -214,9 +291,12 @@ def run_apply(
     step = on_step or (lambda name: None)
     if run_id is None:
         run_id = latest_completed_run_id(ledger.runs())
+    elif ledger.runs().where((F.col("run_id") == run_id) & (F.col("status") == "completed")).isEmpty():
+        raise ValueError(f"run {run_id} is not completed")
     order = write_order(catalog.specs)
     if run_id is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
+    catalog = catalog.with_recorded_sources(ledger.run_sources(run_id))
 
     # 1. classification, written once per run and reused by a restart.
     cls_parent = f"{work_root.rstrip('/')}/classified/run_id={run_id}"

@@ -22,11 +22,13 @@ import io
 import posixpath
 import re
 import zipfile
+from collections import Counter
+from itertools import count
 from typing import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,11 +73,16 @@ def extension(path: str) -> str:
     return name.rsplit(".", 1)[-1].lower() if "." in name else ""
 
 
+def _column(name: str) -> Column:
+    """A column by its exact name, which a header may fill with dots and quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def null_tokens_to_null(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Null every text field whose whole text is a null token."""
     cols = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = _column(f.name)
         if isinstance(f.dataType, T.StringType):
             c = F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
         cols.append(c.alias(f.name))
@@ -90,14 +97,14 @@ def infer_numbers(df: DataFrame) -> DataFrame:
         return df
     verdict = df.agg(
         *[
-            F.bool_and(F.col(c).isNull() | is_decimal_text(F.col(c))).alias(c)
+            F.bool_and(_column(c).isNull() | is_decimal_text(_column(c))).alias(c)
             for c in text_cols
         ]
     ).first()
     numeric = {c for c in text_cols if verdict[c] is None or verdict[c]}
     return df.select(
         *[
-            strip_ws(F.col(f.name)).cast("double").alias(f.name) if f.name in numeric else F.col(f.name)
+            strip_ws(_column(f.name)).cast("double").alias(f.name) if f.name in numeric else _column(f.name)
             for f in df.schema.fields
         ]
     )
@@ -270,7 +277,17 @@ def workbook_rows(content: bytes, sheet: str | None = None) -> list[list[str | N
 
 
 def _header(rows: list[list[str | None]]) -> list[str]:
-    return [h if h is not None else f"column_{i + 1}" for i, h in enumerate(rows[0])] if rows else []
+    """Column names of a sheet; repeated ones are numbered (``name``, ``name.1``, ...)."""
+    names = [h if h is not None else f"column_{i + 1}" for i, h in enumerate(rows[0])] if rows else []
+    taken, repeats, out = set(names), Counter(), []
+    for name in names:
+        repeats[name] += 1
+        if repeats[name] > 1:
+            numbers = count(repeats[name] - 1)
+            name = next(n for n in (f"{name}.{i}" for i in numbers) if n not in taken)
+            taken.add(name)
+        out.append(name)
+    return out
 
 
 def read_workbook_folder(

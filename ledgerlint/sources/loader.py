@@ -15,8 +15,13 @@ def load_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
 
     ``file``: needs ``file_path``; the file must exist and end in csv, json or
     xlsx (any case; .xls is recognised but cannot be decoded).  ``database``:
-    needs ``table_name`` and a JDBC ``url`` in ``options``.
+    needs ``table_name`` and a JDBC ``url`` in ``options``.  ``parquet``: needs
+    ``file_path``.
     """
+    if spec.kind == "parquet":
+        if not spec.file_path:
+            raise ValueError("a parquet source needs file_path")
+        return spark.read.parquet(spec.file_path)
     if spec.kind == "database":
         if not spec.table_name:
             raise ValueError("a database source needs table_name")
@@ -40,7 +45,7 @@ def load_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
         if ext == "xls":
             raise ValueError(f"legacy .xls workbooks cannot be decoded: {spec.file_path}")
         raise ValueError(f"unsupported file type: {spec.file_path}")
-    raise ValueError(f"unknown source kind {spec.kind!r}; use 'file' or 'database'")
+    raise ValueError(f"unknown source kind {spec.kind!r}; use 'file', 'database' or 'parquet'")
 
 
 def source_health(catalog: Catalog, rules: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def test_run_with_csv_override_records_sources(spark):
     out = V.run_validation(ledger, catalog)
     got = [r.record_id for r in V.run_results(ledger, out.run_id).collect()]
     assert got == ["C1"]  # "NA" is a null token, " NULL" is padded text
-    assert ledger.run_sources(out.run_id) == {"accounts": f"file:{folder}/accounts.csv"}
+    assert ledger.run_sources(out.run_id) == {"accounts": {"kind": "file", "file_path": f"{folder}/accounts.csv"}}
 
 
 def test_jdbc_numeric_key_parts_and_truncate(spark):
