@@ -136,6 +136,10 @@ class Catalog:
         self._loaded[name] = df
         return df
 
+    def source_table(self, name: str) -> DataFrame:
+        """The table as its source holds it, with all columns."""
+        return self.table(name)
+
     def heavy_share(self) -> float:
         """Share of a table's rows from which a join key counts as heavy.
 
@@ -175,19 +179,31 @@ class Catalog:
 
 
 class StagedCatalog(Catalog):
-    """Serves each table of another catalog from a copy made at its first use.
+    """Serves each table of another catalog from a copy that was made once.
 
     Many checks then share one read of the source, and all see the same rows.
+    A detection plan writes copies with only what its rules need; any other
+    table is copied whole at its first use.
     """
 
     def __init__(self, source: Catalog, folder: str):
         super().__init__(source.spark, source.base_path, source.overrides, source.frames, source.specs)
         self.source = source
         self.folder = folder
+        self._sources: dict[str, DataFrame] = {}
+
+    def source_table(self, name: str) -> DataFrame:
+        if name not in self._sources:
+            self._sources[name] = self.source.table(name)
+        return self._sources[name]
+
+    def keep(self, name: str, copy: DataFrame) -> None:
+        """Write ``copy`` and serve it as table ``name`` from now on."""
+        path = f"{self.folder}/{name}"
+        copy.write.parquet(path)
+        self._loaded[name] = self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._loaded:
-            path = f"{self.folder}/{name}"
-            self.source.table(name).write.parquet(path)
-            self._loaded[name] = self.spark.read.parquet(path)
+            self.keep(name, self.source_table(name))
         return self._loaded[name]

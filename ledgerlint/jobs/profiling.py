@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,16 @@ UNION ALL SELECT 'prices', count(*), 7,
 """
 
 
-def schema_and_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Column position, type, nullability and key flag of each master table
-    (the 20-row samples are the second output of the underlying function)."""
-    schema, _samples = P.schema_and_sample(spark, _tables(spark, folder), MASTER_TABLES)
+def schema_and_sample(spark: SparkSession, folder: str, sample_folder: str | None = None) -> DataFrame:
+    """Column position, type, nullability and key flag of each master table.
+
+    Up to 20 unchanged rows of each table are written as ``{sample_folder}/{table}``,
+    by default under the session's work root.
+    """
+    schema, samples = P.schema_and_sample(spark, _tables(spark, folder), MASTER_TABLES)
+    sample_folder = sample_folder or new_work_dir(spark, "samples")
+    for name, rows in samples.items():
+        rows.write.parquet(f"{sample_folder}/{name}")
     return schema
 
 
@@ -95,7 +102,7 @@ def _shape(c):
     return F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "[A-Z]", "A"), "[a-z]", "a"), "[0-9]", "9")
 
 
-def suggest_rules_from_profile(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_rules_from_profile(spark: SparkSession, folder: str, least_share: float = 0.01) -> DataFrame:
     """One proposed rule per column from a full-table profile.
 
     Precedence: a dominant value shape gives a pattern rule; a short list of
@@ -103,12 +110,13 @@ def suggest_rules_from_profile(spark: SparkSession, folder: str) -> DataFrame:
     dominant letter case a case rule; numeric columns with rare outliers a
     range rule; rare nulls a null check.  The profile is computed over every
     row; only the per-column summaries reach the driver.
+
+    An allowed list has the values of at least ``least_share`` of the rows; the
+    reason names those left out, so that a reviewer can add a rare valid one.
     """
     tables = _tables(spark, folder)
     profile = {(r.table_name, r.column_name): r for r in P.column_profile(tables).collect()}
-    top = {}
-    for r in P.approx_top_values(tables).collect():
-        top.setdefault((r.table_name, r.column_name), []).append((r.value, r.share))
+    top = _short_lists(tables, profile)
     shapes, quant = {}, {}
     for name, df in tables.items():
         text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -129,12 +137,30 @@ def suggest_rules_from_profile(spark: SparkSession, folder: str) -> DataFrame:
             quant[(name, c)] = row[f"q_{c}"]
     out = []
     for (t, c), p in profile.items():
-        s = _propose(t, c, p, top.get((t, c), []), shapes.get((t, c)), quant.get((t, c)))
+        s = _propose(t, c, p, top.get((t, c), []), shapes.get((t, c)), quant.get((t, c)), least_share)
         if s:
             out.append(s)
     return spark.createDataFrame(out, SUGGESTION_SCHEMA)
 
 
+# A column with at most so many different values may get an allowed list.
+SHORT_LIST = 20
+
+
+def _short_lists(tables: dict[str, DataFrame], profile: dict) -> dict[tuple, list]:
+    """(value, share of non-null rows) of all values of the text columns with few different ones."""
+    short = [
+        P.value_counts(tables[t], c).where("value is not null").select(F.lit(t).alias("t"), F.lit(c).alias("c"), "value", "n")
+        for (t, c), p in profile.items()
+        if 0 < p.n_distinct <= SHORT_LIST and isinstance(tables[t].schema[c].dataType, T.StringType)
+    ]
+    out: dict[tuple, list] = {}
+    for r in reduce(DataFrame.unionAll, short).collect() if short else []:
+        p = profile[r.t, r.c]
+        out.setdefault((r.t, r.c), []).append((r.value, r.n / (p.n_rows - p.n_null)))
+    return out
+
+
 def _shape_regex(shape: str) -> str:
     out = []
     i = 0
@@ -153,27 +179,28 @@ def _shape_regex(shape: str) -> str:
     return "^" + "".join(out) + "$"
 
 
-def _propose(t, c, p, top, shapes, quant):
+def _propose(t, c, p, top, shapes, quant, least_share):
     nn = p.n_rows - p.n_null
     if nn <= 0:
         return None
-    if shapes is not None and p.n_distinct and p.n_distinct > 20:
+    if shapes is not None and p.n_distinct > SHORT_LIST:
         best = max(shapes, key=lambda r: r["count"], default=None)
         if best and best["item"] and best["count"] >= 0.95 * nn:
             regex = _shape_regex(best["item"])
             share = best["count"] / nn
             return (t, c, "format", "warning", "manual", None, json.dumps({"regex": regex}),
                     f"{share:.1%} of values have the shape {best['item']!r}")
-    if shapes is not None and p.n_distinct and p.n_distinct <= 20 and top:
+    if top:
         seen, allowed = set(), []
         for v, share in sorted(top, key=lambda x: -x[1]):
-            if share >= 0.02 and v.strip() == v and v != "" and v.lower() not in seen:
+            if share >= least_share and v.strip() == v and v != "" and v.lower() not in seen:
                 allowed.append(v)
             seen.add(v.lower())
         covered = sum(s for v, s in top if v in allowed)
         if allowed and covered >= 0.8:
+            left_out = ", ".join(repr(v) for v, _ in sorted(top) if v not in allowed)
             return (t, c, "allowed_values", "warning", "manual", None, json.dumps({"values": allowed}),
-                    f"{len(allowed)} values cover {covered:.1%} of rows")
+                    f"{len(allowed)} values cover {covered:.1%} of rows; left out: {left_out or 'none'}")
     if shapes is not None and p.n_untrimmed:
         return (t, c, "format", "info", "auto", "trim", None, f"{p.n_untrimmed} values carry padding")
     if shapes is not None:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlint.catalog import MASTER_TABLES, Catalog, SourceSpec, write_order
+from ledgerlint.catalog import MASTER_TABLES, Catalog, SourceSpec, StagedCatalog, write_order
 from ledgerlint.operators.joins import skew_join
 from ledgerlint.operators.rules import RULE_COLUMNS, active_rules, collect_rules
 from ledgerlint.plans import apply as A
@@ -30,6 +30,11 @@ def _setup(spark: SparkSession, folder: str, purpose: str):
     return root, ledger, catalog
 
 
+def _read_once(spark: SparkSession, folder: str) -> StagedCatalog:
+    """The folder's tables, each read once however many rules check it."""
+    return StagedCatalog(Catalog(spark, folder), new_work_dir(spark, "checked-tables"))
+
+
 def active_rule_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rules a detection run executes (is_active = 1), all ten columns."""
     return active_rules(spark.read.parquet(f"{folder}/validation_rules.parquet")).select(
@@ -313,26 +318,24 @@ def validate_and_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inactive_rule_preview(spark: SparkSession, folder: str, rule_ids=(111, 209)) -> DataFrame:
-    """What the given (inactive) rules would report now; nothing is written."""
-    catalog = Catalog(spark, folder)
+    """What the given (inactive) rules would report now; no ledger is written."""
+    catalog = _read_once(spark, folder)
     rules = collect_rules(
-        catalog.table("validation_rules").where(F.col("rule_id").isin(*rule_ids))
+        catalog.source_table("validation_rules").where(F.col("rule_id").isin(*rule_ids))
     )
     return V.preview_rules(rules, catalog)
 
 
 def rule_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each table's records each active rule finds at fault now."""
-    catalog = Catalog(spark, folder)
-    return V.rule_hit_rate(catalog.table("validation_rules"), catalog)
+    catalog = _read_once(spark, folder)
+    return V.rule_hit_rate(catalog.source_table("validation_rules"), catalog)
 
 
 def table_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each master table's records that pass every active rule now."""
-    catalog = Catalog(spark, folder)
-    return V.table_quality_score(
-        catalog.table("validation_rules"), catalog, list(MASTER_TABLES)
-    )
+    catalog = _read_once(spark, folder)
+    return V.table_quality_score(catalog.source_table("validation_rules"), catalog, list(MASTER_TABLES))
 
 
 def prices_fixpoint(spark: SparkSession, folder: str) -> DataFrame:

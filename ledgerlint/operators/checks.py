@@ -57,11 +57,16 @@ class RowCheck:
 @dataclass
 class SetCheck:
     """A rule that needs other rows: ``build(table, catalog)`` returns the
-    violation rows with columns ``VIOLATION_COLUMNS``."""
+    violation rows with columns ``VIOLATION_COLUMNS``.
+
+    ``join_columns`` are those of the table that it joins or groups by.  ``reads``
+    names the columns it uses of each table, besides keys; a detection run then
+    keeps no others.  None means all columns of any table."""
 
     rule: Rule
     build: Callable[[DataFrame, Catalog], DataFrame]
     join_columns: tuple[str, ...] = ()
+    reads: dict[str, tuple[str, ...]] | None = None
 
 
 @dataclass
@@ -202,20 +207,31 @@ def end_before_start(rule: Rule, table: DataFrame) -> Compiled:
 def active_on_retired(rule: Rule, table: DataFrame) -> Compiled:
     if not rule.params.get("ref_table"):
         return NoCheck(rule)
-    key_col = rule.params.get("key_column", "product_id")
+    params = rule.params
+    key_col, status_col = params.get("key_column", "product_id"), params.get("status_column", "status")
     cols = (key_col,) if key_col in table.columns else ()
-    return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols)
+    ref = params["ref_table"]
+    own = (rule.table_name, key_col), (rule.table_name, status_col)
+    reads = _reads(*own, (ref, params.get("ref_column", key_col)), (ref, status_col))
+    return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols, reads)
 
 
 # --------------------------------------------------------------------------- set checks
 
 
+def _reads(*columns: tuple[str, str]) -> dict[str, tuple[str, ...]]:
+    """Columns by table, from (table, column) pairs."""
+    out: dict[str, tuple[str, ...]] = {}
+    for table, column in columns:
+        out[table] = (*out.get(table, ()), column)
+    return out
+
+
 def duplicate_check(rule: Rule, table: DataFrame) -> Compiled:
     _field(table, rule.column_name)
     cols = (rule.column_name,)
-    if rule.fix_action == "auto" and rule.logic == "delete_duplicates":
-        return SetCheck(rule, lambda t, cat: _duplicates_later(rule, t, cat), cols)
-    return SetCheck(rule, lambda t, cat: _duplicates_all(rule, t, cat), cols)
+    find = _duplicates_later if rule.fix_action == "auto" and rule.logic == "delete_duplicates" else _duplicates_all
+    return SetCheck(rule, lambda t, cat: find(rule, t, cat), cols, {rule.table_name: cols})
 
 
 def _non_null_values(table: DataFrame, col: str) -> Column:
@@ -288,7 +304,8 @@ def ref_integrity_check(rule: Rule, table: DataFrame) -> Compiled:
     if missing:
         raise RuleCompileError(f"rule {rule.rule_id}: parameters lack {missing}")
     _field(table, params["column"])
-    return SetCheck(rule, lambda t, cat: _orphans(rule, t, cat), (params["column"],))
+    reads = _reads((rule.table_name, params["column"]), (params["ref_table"], params["ref_column"]))
+    return SetCheck(rule, lambda t, cat: _orphans(rule, t, cat), (params["column"],), reads)
 
 
 def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:

@@ -34,7 +34,7 @@ def no_valid_price(rule: Rule, products: DataFrame) -> Compiled:
         priced = catalog.table("prices").where(valid).select("product_id").distinct()
         return _reported(products.where("status = 'Active'").join(priced, "product_id", "left_anti"), rule, catalog, "status")
 
-    return SetCheck(rule, build)
+    return SetCheck(rule, build, reads={"products": ("product_id", "status"), "prices": ("product_id", "status", "eff_date", "end_date")})
 
 
 def product_medians(prices: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def far_above_usual(rule: Rule, prices: DataFrame) -> Compiled:
         known = skew_join(prices.where("not isnan(price_amount)"), medians, "product_id", "product_id", "inner", hot=hot)
         return _reported(known.where(F.col("price_amount") > times * F.col("median")), rule, catalog, "price_amount")
 
-    return SetCheck(rule, build, ("product_id",))
+    return SetCheck(rule, build, ("product_id",), {rule.table_name: ("product_id", "price_amount")})
 
 
 def register() -> None:

@@ -1,18 +1,15 @@
 """Table and column profiles: the evidence for proposing rules.
 
-Every profile is one aggregate per table over all rows -- all columns in the
-same pass -- whose single result row is unpivoted into one row per column.
-Exact distinct counts cost a shuffle of the distinct values; the approximate
-variants use mergeable sketches (HyperLogLog++, frequent items, quantile
-summaries) that are built per task and merged, so their cost is one scan
-with no data shuffle.
+Exact profiles start from each column's values and their frequencies, so that
+a column is read once, by itself, and its texts are examined once per distinct
+value.  The approximate variants use mergeable sketches (HyperLogLog++, frequent
+items, quantile summaries) that are built per task and merged, so their cost is
+one scan with no data shuffle.
 """
 
 from __future__ import annotations
 
 import math
-
-import re
 from typing import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,80 +86,50 @@ def _is_float(dtype) -> bool:
     return isinstance(dtype, (T.DoubleType, T.FloatType))
 
 
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """How often each ``value`` of a column occurs (``n``); NaN counts as null.
+
+    Only the column itself is read, and only distinct values are shuffled.
+    """
+    c = F.col(column)
+    value = F.when(~F.isnan(c), c) if _is_float(df.schema[column].dataType) else c
+    return df.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with null, distinct, white-space and case
-    counts and the minimum and maximum value, over all rows."""
-    parts = []
-    for name, df in tables.items():
-        aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
-        distinct_aggs: list[Column] = []
-        cells = []
-        for i, f in enumerate(df.schema.fields):
-            c = F.col(f.name)
-            real = c.isNotNull() & ~F.isnan(c) if _is_float(f.dataType) else c.isNotNull()
-            v = F.when(real, c)
-            p = f"c{i}_"
-            distinct_aggs.append(F.count_distinct(v).alias(p + "distinct"))
-            aggs += [
-                F.count_if(~real).alias(p + "null"),
-                F.min(v).alias(p + "min"),
-                F.max(v).alias(p + "max"),
-            ]
-            is_text = isinstance(f.dataType, T.StringType)
-            if is_text:
-                aggs += [
-                    F.count_if(is_blank(c)).alias(p + "blank"),
-                    F.count_if(has_edge_ws(c)).alias(p + "untrim"),
-                    F.count_if(c != F.upper(c)).alias(p + "upper"),
-                    F.count_if(c != F.lower(c)).alias(p + "lower"),
-                    F.count_if(differs_from_title(c)).alias(p + "title"),
-                ]
+    counts and the minimum and maximum value, over all rows.
 
-            def text_of(col, dtype=f.dataType):
-                return py_float_text(col) if _is_float(dtype) else col.cast("string")
+    Texts are examined once per distinct value and weighed by its frequency.
+    """
+    value, n = F.col("value"), F.col("n")
 
-            def opt(suffix, is_text=is_text, p=p):
-                return F.col(p + suffix).cast("bigint") if is_text else F.lit(None).cast("bigint")
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
 
-            cells.append(
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.col(p + "null").cast("bigint").alias("n_null"),
-                    F.lit(None).cast("bigint").alias("n_distinct"),
-                    opt("blank").alias("n_blank"),
-                    opt("untrim").alias("n_untrimmed"),
-                    opt("upper").alias("n_not_upper"),
-                    opt("lower").alias("n_not_lower"),
-                    opt("title").alias("n_not_title"),
-                    text_of(F.col(p + "min")).alias("min_value"),
-                    text_of(F.col(p + "max")).alias("max_value"),
-                )
-            )
-        # Exact distinct counts in their own aggregate: mixed with the other
-        # aggregates, every input row would be copied once per distinct column.
-        distinct = df.agg(*distinct_aggs).select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}_distinct").cast("bigint").alias("n"))
-                        for i, f in enumerate(df.schema.fields)
-                    ]
-                )
-            ).alias("d")
-        ).select(F.col("d.column_name").alias("_dc"), F.col("d.n").alias("_dn"))
-        one = df.agg(*aggs)
-        parts.append(
-            one.select(F.col("n_rows").cast("bigint").alias("n_rows"), F.explode(F.array(*cells)).alias("x"))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col("x.column_name").alias("column_name"),
-                "n_rows",
-                *[F.col(f"x.{c}").alias(c) for c in PROFILE_COLUMNS[3:]],
+    parts = []
+    for name, df in tables.items():
+        for f in df.schema.fields:
+            is_text = isinstance(f.dataType, T.StringType)
+            faults = {
+                "n_blank": is_blank(value),
+                "n_untrimmed": has_edge_ws(value),
+                "n_not_upper": value != F.upper(value),
+                "n_not_lower": value != F.lower(value),
+                "n_not_title": differs_from_title(value),
+            } if is_text else {}
+            found = value_counts(df, f.name).agg(
+                F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_rows"),
+                rows_where(value.isNull()).alias("n_null"),
+                F.count(value).alias("n_distinct"),
+                *[rows_where(condition).alias(c) for c, condition in faults.items()],
+                F.min(value).alias("min_value"),
+                F.max(value).alias("max_value"),
             )
-            .join(distinct, F.col("column_name") == F.col("_dc"))
-            .withColumn("n_distinct", F.col("_dn"))
-            .select(*PROFILE_COLUMNS)
-        )
+            text = py_float_text if _is_float(f.dataType) else lambda c: F.col(c).cast("string")
+            shown = {"table_name": F.lit(name), "column_name": F.lit(f.name), "min_value": text("min_value"), "max_value": text("max_value")}
+            missing = {} if is_text else {c: F.lit(None).cast("bigint") for c in PROFILE_COLUMNS[5:10]}
+            parts.append(found.select(*[(shown | missing).get(c, F.col(c)).alias(c) for c in PROFILE_COLUMNS]))
     return _union(parts)
 
 
@@ -274,23 +241,3 @@ def approx_quantiles(df: DataFrame, column: str, qs=QUANTILES, accuracy: int = 1
         F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("z"),
         "n",
     ).select(F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value"), F.col("n").cast("bigint"))
-
-
-# --------------------------------------------------------------------------- suggestions
-
-
-def shape_pattern(value: str) -> str:
-    """A regex describing a value's shape: runs of upper, lower letters and
-    digits become classes with their length; other characters stay literal."""
-    out = []
-    for m in re.finditer(r"[A-Z]+|[a-z]+|[0-9]+|.", value, re.S):
-        s = m.group(0)
-        if s[0].isdigit():
-            out.append(f"[0-9]{{{len(s)}}}")
-        elif "A" <= s[0] <= "Z":
-            out.append(s if len(s) <= 4 else f"[A-Z]{{{len(s)}}}")
-        elif "a" <= s[0] <= "z":
-            out.append(f"[a-z]{{{len(s)}}}")
-        else:
-            out.append(re.escape(s))
-    return "^" + "".join(out) + "$"

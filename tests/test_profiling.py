@@ -154,3 +154,37 @@ def test_model_round_trip_with_made_up_responder(spark, sf001):
         (t, spec.key) for t, spec in MASTER_TABLES.items()
     )
     assert all(r.severity == "warning" and r.fix_action == "manual" for r in rules)
+
+
+def test_suggested_lists_name_the_rare_values_they_leave_out(spark, tmp_path):
+    """Made-up accounts: two frequent states, a rare one and a spelling variant."""
+    states = ["Active"] * 900 + ["Inactive"] * 90 + ["Legacy"] * 6 + ["active"] * 4
+    rows = [(f"C{i:04d}", f"Name {i}", None, s, "EMEA", "SBG-01") for i, s in enumerate(states)]
+    accounts = "customer_id string, customer_name string, email string, status string, region string, sbg_id string"
+    spark.createDataFrame(rows, accounts).write.parquet(f"{tmp_path}/accounts.parquet")
+    spark.createDataFrame([("SBG-01", "One")], "sbg_id string, sbg_name string").write.parquet(f"{tmp_path}/business_units.parquet")
+    products = "product_id string, product_code string, product_name string, category string, status string, sbg_id string"
+    spark.createDataFrame([], products).write.parquet(f"{tmp_path}/products.parquet")
+    prices = "price_id string, product_id string, price_amount double, discount_pct double, status string, eff_date string, end_date string"
+    amounts = [(f"R{i}", "P", 10.0 + i % 50, float("nan"), None, None, None) for i in range(999)] + [("R", "P", 1e9, None, None, None, None)]
+    spark.createDataFrame(amounts, prices).write.parquet(f"{tmp_path}/prices.parquet")
+
+    def proposals(**options):
+        found = Pj.suggest_rules_from_profile(spark, str(tmp_path), **options)
+        return {(r.table_name, r.column_name): r for r in found.collect()}
+
+    rules = proposals()
+    status = rules["accounts", "status"]
+    assert json.loads(status.parameters) == {"values": ["Active", "Inactive"]}
+    assert status.reason.endswith("left out: 'Legacy', 'active'")
+    assert json.loads(rules["accounts", "customer_id"].parameters) == {"regex": "^[A-Z][0-9]{4}$"}
+    assert json.loads(rules["prices", "price_amount"].parameters) == {"max": 100} and rules["prices", "price_amount"].fix_logic == "cap_max"
+    assert not [key for key in rules if key[0] == "products"]
+    assert json.loads(proposals(least_share=0.005)["accounts", "status"].parameters)["values"] == ["Active", "Inactive", "Legacy"]
+
+
+def test_samples_are_kept_unchanged(spark, tiny, tmp_path):
+    Pj.schema_and_sample(spark, tiny, str(tmp_path))
+    for table in ("accounts", "prices"):
+        sample, rows = spark.read.parquet(f"{tmp_path}/{table}"), spark.read.parquet(f"{tiny}/{table}.parquet")
+        assert sample.count() == 20 and sample.exceptAll(rows).count() == 0
