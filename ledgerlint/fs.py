@@ -34,6 +34,12 @@ def claim(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (``_SUCCESS`` present)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

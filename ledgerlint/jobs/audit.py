@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlint.catalog import MASTER_TABLES, Catalog
+from ledgerlint.catalog import MASTER_TABLES, Catalog, StagedCatalog
+from ledgerlint.operators.detect import plan_detection
+from ledgerlint.operators.rules import active_rules, collect_rules
 from ledgerlint.plans import audit as Au
+from ledgerlint.plans import causes
+from ledgerlint.plans.merge import merge_accounts
+from ledgerlint.plans.references import reference_rules
+from ledgerlint.session import new_work_dir
 
 
 def _columns(catalog: Catalog) -> dict[str, list[str]]:
@@ -83,3 +89,27 @@ def rule_config_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rules that cannot check what they claim, one row per problem."""
     cat = Catalog(spark, folder)
     return Au.rule_config_audit(cat.table("validation_rules"), _columns(cat))
+
+
+def common_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the records that each active rule finds at fault have in common."""
+    catalog = Catalog(spark, folder)
+    rules = collect_rules(active_rules(catalog.table("validation_rules")))
+    staged = StagedCatalog(catalog, new_work_dir(spark, "checked-tables"))
+    return causes.common_causes(plan_detection(rules, staged).violations, catalog)
+
+
+# Tables searched for references: the master tables and the sales tables beside them.
+RELATED_TABLES = [*MASTER_TABLES, "nation", "region", "customer", "supplier", "part", "orders", "lineitem"]
+
+
+def suggested_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose values are in a key of another table, with whether a rule checks that."""
+    catalog = Catalog(spark, folder)
+    rules = collect_rules(active_rules(catalog.table("validation_rules")))
+    return reference_rules({name: catalog.table(name) for name in RELATED_TABLES}, rules)
+
+
+def merged_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that are the same customer, merged into one record each."""
+    return merge_accounts(Catalog(spark, folder).table("accounts"))

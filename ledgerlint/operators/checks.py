@@ -61,12 +61,14 @@ class SetCheck:
 
     ``join_columns`` are those of the table that it joins or groups by.  ``reads``
     names the columns it uses of each table, besides keys; a detection run then
-    keeps no others.  None means all columns of any table."""
+    keeps no others.  None means all columns of any table.  ``mends`` is False
+    for a check that never suggests a value to put in place of another."""
 
     rule: Rule
     build: Callable[[DataFrame, Catalog], DataFrame]
     join_columns: tuple[str, ...] = ()
     reads: dict[str, tuple[str, ...]] | None = None
+    mends: bool = True
 
 
 @dataclass
@@ -213,7 +215,7 @@ def active_on_retired(rule: Rule, table: DataFrame) -> Compiled:
     ref = params["ref_table"]
     own = (rule.table_name, key_col), (rule.table_name, status_col)
     reads = _reads(*own, (ref, params.get("ref_column", key_col)), (ref, status_col))
-    return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols, reads)
+    return SetCheck(rule, lambda t, cat: _active_on_retired(rule, t, cat), cols, reads, mends=False)
 
 
 # --------------------------------------------------------------------------- set checks
@@ -231,7 +233,7 @@ def duplicate_check(rule: Rule, table: DataFrame) -> Compiled:
     _field(table, rule.column_name)
     cols = (rule.column_name,)
     find = _duplicates_later if rule.fix_action == "auto" and rule.logic == "delete_duplicates" else _duplicates_all
-    return SetCheck(rule, lambda t, cat: find(rule, t, cat), cols, {rule.table_name: cols})
+    return SetCheck(rule, lambda t, cat: find(rule, t, cat), cols, {rule.table_name: cols}, mends=False)
 
 
 def _non_null_values(table: DataFrame, col: str) -> Column:
@@ -305,7 +307,7 @@ def ref_integrity_check(rule: Rule, table: DataFrame) -> Compiled:
         raise RuleCompileError(f"rule {rule.rule_id}: parameters lack {missing}")
     _field(table, params["column"])
     reads = _reads((rule.table_name, params["column"]), (params["ref_table"], params["ref_column"]))
-    return SetCheck(rule, lambda t, cat: _orphans(rule, t, cat), (params["column"],), reads)
+    return SetCheck(rule, lambda t, cat: _orphans(rule, t, cat), (params["column"],), reads, mends=False)
 
 
 def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:

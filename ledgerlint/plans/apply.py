@@ -77,13 +77,13 @@ def open_results_with_rules(
     """
     if run_id is None:
         run_id = latest_completed_run_id(ledger.runs())
-    results = ledger.results(exclude_fixes_of_run=run_id if before_apply else None)
+    results = ledger.results(exclude_fixes_of_run=run_id if before_apply else None, run_id=run_id)
     if run_id is None:
         return results.limit(0).select(
             *[F.col(c) for c in OPEN_RESULT_COLUMNS[:10]],
             *[F.lit(None).cast("string").alias(c) for c in ("rule_type", "fix_action", "fix_logic")],
         )
-    res = results.where((F.col("run_id") == run_id) & (F.col("fix_status") == "open"))
+    res = results.where(F.col("fix_status") == "open")
     rules = ledger.rules().select("rule_id", "rule_type", "fix_action", "fix_logic")
     return res.join(rules, "rule_id", "inner").select(*OPEN_RESULT_COLUMNS)
 

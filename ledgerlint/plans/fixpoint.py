@@ -2,14 +2,15 @@
 
 A fix can enable another (a capped value, a re-cased status), so the cycle
 "detect, then patch" is repeated in memory of the results ledger: each round
-checks the current rows with the table's active rules, classifies the
-violations as fix application does, and patches the applicable ones.  The
-loop stops after the first round without an applicable fix.
-
-Each round's table is written to the work folder and read back, which cuts
-the lineage (round N does not recompute rounds 1..N-1) and makes every round
-restartable.  Rows are never removed; each row carries its original values
-and, per column, the round that last changed it.
+checks rows with those of the table's active rules that can mend a value,
+classifies the violations as fix application does, and patches the applicable
+ones.  The loop stops after the first round without an applicable fix.
+
+Only the first round reads the whole table.  A same-row rule finds nothing new
+in a row that did not change, so later rounds work on the records that the first
+one mended; all other rows are never written.  Each round's rows are written to
+the work folder and read back, which cuts the lineage.  Each row carries its
+original values and, per column, the round that last changed it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlint.catalog import Catalog
 from ledgerlint.functions.text import py_float_text
+from ledgerlint.operators.checks import RowCheck, SetCheck, compile_rule
 from ledgerlint.operators.detect import plan_detection
 from ledgerlint.operators.rules import Rule
 from ledgerlint.plans.apply import FLAG_COLUMN, classify, corrected_table
@@ -56,6 +58,13 @@ def _equal(a, b, dtype):
     return a.eqNullSafe(b)
 
 
+def _mending(rules: list[Rule], table: DataFrame) -> tuple[list[Rule], bool]:
+    """The rules whose fixes can be applied, and whether each looks at one row only."""
+    compiled = [(r, compile_rule(r, table)) for r in rules if r.fix_action == "auto"]
+    kept = [(r, c) for r, c in compiled if isinstance(c, RowCheck) or isinstance(c, SetCheck) and c.mends]
+    return [r for r, _ in kept], all(isinstance(c, RowCheck) for _, c in kept)
+
+
 def fixpoint(
     catalog: Catalog, table_name: str, rules: list[Rule], work_dir: str
 ) -> DataFrame:
@@ -70,6 +79,7 @@ def fixpoint(
     base = catalog.table(table_name)
     cols = base.columns
     fields = {f.name: f.dataType for f in base.schema.fields}
+    rules, row_by_row = _mending(rules, base)
     current = base.select(
         *cols,
         *[F.col(c).alias(f"_orig_{c}") for c in cols],
@@ -85,6 +95,9 @@ def fixpoint(
         classified = spark.read.parquet(path)
         if classified.where(F.col("action") == "apply").limit(1).count() == 0:
             break
+        if rnd == 1 and row_by_row:
+            mended = classified.where("action = 'apply'").select(F.col("record_id").alias("_mended")).distinct()
+            current = current.join(mended, F.col(spec.key).cast("string") == F.col("_mended"), "left_semi")
         with_prev = current.select("*", *[F.col(c).alias(f"_prev_{c}") for c in cols])
         patched = corrected_table(with_prev, spec.key, table_name, classified).drop(FLAG_COLUMN)
         nxt = patched.select(
@@ -106,6 +119,8 @@ def fixpoint(
             raise NoFixpoint(f"{table_name}: the fixes of round {rnd} lead back to an earlier state")
         seen.add(state)
 
+    if row_by_row and not seen:
+        current = current.limit(0)
     out = None
     for c in cols:
         orig, fin = F.col(f"_orig_{c}"), F.col(c)

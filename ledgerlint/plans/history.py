@@ -10,7 +10,7 @@ measured.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.operators.joins import heavy_keys, skew_join
@@ -28,16 +28,20 @@ def latest_completed_run(runs: DataFrame) -> DataFrame:
     return runs.join(latest, "run_id", "inner").select("run_id", "started_at", "finished_at")
 
 
+def _stretch(runs: DataFrame) -> Column:
+    """Number of the stretch of run ids that a run is in: at most 1,025, whatever the number of runs."""
+    least, most = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    width = max(1, ((most or 0) - (least or 0)) // 1024)
+    return F.expr(f"(run_id - {least or 0}) div {width}")
+
+
 def stale_running_runs(runs: DataFrame) -> DataFrame:
     """Runs still 'running' although a run with a greater id exists.
 
     ``later_runs`` counts runs with a greater id: those of its own stretch of
-    ids, ranked there, and all runs of later stretches.  There are at most
-    1,025 stretches, whatever the number of runs.
+    ids, ranked there, and all runs of later stretches.
     """
-    least, most = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    width = max(1, ((most or 0) - (least or 0)) // 1024)
-    stretch = F.expr(f"(run_id - {least or 0}) div {width}")
+    stretch = _stretch(runs)
     later, total = {}, 0
     for r in sorted(runs.groupBy(stretch.alias("stretch")).count().collect(), reverse=True):
         later[r.stretch], total = total, total + r["count"]
@@ -132,10 +136,21 @@ def open_issue_backlog(runs: DataFrame, results: DataFrame, rules: DataFrame) ->
 
 def violation_trend_per_rule(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Each rule's count per completed run next to its count in the previous
-    completed run (by run_id): 0 when that run had none, null for the first."""
+    completed run (by run_id): 0 when that run had none, null for the first.
+
+    Runs are put in order within stretches of run ids; the first of a stretch
+    follows the last of the stretch before."""
     done = completed_runs(runs).select("run_id", "started_at")
-    order = Window.orderBy("run_id")
-    seq = done.select("run_id", "started_at", F.lag("run_id").over(order).alias("prev_run_id"))
+    stretch = _stretch(done)
+    before, last = {}, None
+    for r in sorted(done.groupBy(stretch.alias("stretch")).agg(F.max("run_id").alias("last")).collect()):
+        before[r.stretch], last = last, r.last
+    ends = F.create_map(*[F.lit(x).cast("bigint") for pair in before.items() for x in pair]) if before else None
+    order = Window.partitionBy("stretch").orderBy("run_id")
+    previous = F.lag("run_id").over(order)
+    seq = done.withColumn("stretch", stretch).select(
+        "run_id", "started_at", (F.coalesce(previous, ends[F.col("stretch")]) if before else previous).alias("prev_run_id")
+    )
     counts = results.groupBy("run_id", "rule_id").agg(F.count(F.lit(1)).alias("violations"))
     cur = counts.join(seq, "run_id")
     prev = counts.select(
@@ -259,7 +274,7 @@ def run_totals(runs: DataFrame, results: DataFrame) -> DataFrame:
         F.count_if(F.col("fix_status") == "auto_fixed").alias("auto_fixed"),
         F.count_if(F.col("fix_status") == "open").alias("open"),
     )
-    seconds = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    seconds = F.expr("timestampdiff(MICROSECOND, started_at, finished_at)") / 1e6
     return runs.join(counts, "run_id", "left").select(
         "run_id",
         "triggered_by",

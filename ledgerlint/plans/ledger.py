@@ -7,12 +7,14 @@ under its own ``root`` folder.  Nothing is updated in place:
 * ``runs/``       one row per run status change; a run's current state is its
                   latest event (``running`` -> ``completed`` / ``failed``).
 * ``results/run_id=N/``  the violations of run N, written by one Spark job;
-                  visible only once committed (``_SUCCESS``), so a failed or
-                  interrupted run leaves nothing readable.
+                  visible only once committed, so a failed or interrupted run
+                  leaves nothing readable.
 * ``fix_events/run_id=N/``  the results fix application marked
                   ``auto_fixed``; committed in one write, so readers see all of
                   an apply's marks or none.
 * ``rules/``      rules appended by rule registration, one folder per batch.
+* ``index/``      one empty file per commit, which names its folder; readers
+                  see what is listed there.
 
 Readers union base and committed appends and overlay the events, which keeps
 every change atomic on plain Parquet and lets the results ledger stay
@@ -102,43 +104,46 @@ class Ledger:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
-    def results_path(self, run_id: int) -> str:
-        return f"{self.root}/results/run_id={run_id}"
+    def _committed(self, group: str) -> dict[str, str]:
+        """Committed folder of every part of ``group`` (a run or a batch of rules).
 
-    def fix_events_path(self, run_id: int) -> str:
-        return f"{self.root}/fix_events/run_id={run_id}"
+        The index has one empty file per commit, named ``part@attempt``, so that
+        one listing finds them all, however many there are.
+        """
+        found: dict[str, str] = {}
+        for entry in fs.list_files(self.spark, f"{self.root}/index/{group}"):
+            part, _, attempt = entry.partition("@")
+            found.setdefault(part, f"{self.root}/{group}/{part}/{attempt}")
+        return found
 
-    def _committed(self, group: str) -> list[tuple[str, str]]:
-        """(name, committed attempt path) for every sub-folder of ``group``."""
-        out = []
-        for name in fs.list_dirs(self.spark, f"{self.root}/{group}"):
-            p = fs.committed_attempt(self.spark, f"{self.root}/{group}/{name}")
-            if p:
-                out.append((name, p))
-        return out
+    def _commit(self, group: str, part: str, rows: DataFrame) -> bool:
+        """Write ``rows`` as ``part`` of ``group``; False if an earlier attempt had been completed.
 
-    @property
-    def rules_path(self) -> str:
-        return f"{self.root}/rules"
+        A completed attempt that a stopped writer left out of the index is entered now.
+        """
+        if part in self._committed(group):
+            return False
+        parent = f"{self.root}/{group}/{part}"
+        done = fs.committed_attempt(self.spark, parent)
+        path = done or fs.new_attempt(parent)
+        if not done:
+            rows.write.mode("errorifexists").parquet(path)
+        fs.claim(self.spark, f"{self.root}/index/{group}/{part}@{path.rsplit('/', 1)[1]}")
+        return not done
 
     # ------------------------------------------------------------------ rules
 
     def rules(self) -> DataFrame:
         out = self.base_rules
-        for _, p in self._committed("rules"):
+        for p in self._committed("rules").values():
             out = out.unionByName(self.spark.read.schema(RULE_SCHEMA).parquet(p))
         return out
 
     def append_rules(self, rules: DataFrame, batch: str) -> str:
         """Write a batch of new rules in one commit; a batch already committed
         is not written again."""
-        parent = f"{self.rules_path}/batch={batch}"
-        done = fs.committed_attempt(self.spark, parent)
-        if done:
-            return done
-        path = fs.new_attempt(parent)
-        rules.select(*RULE_COLUMNS).write.mode("errorifexists").parquet(path)
-        return path
+        self._commit("rules", f"batch={batch}", rules.select(*RULE_COLUMNS))
+        return self._committed("rules")[f"batch={batch}"]
 
     # ------------------------------------------------------------------ runs
 
@@ -208,22 +213,24 @@ class Ledger:
 
     # ------------------------------------------------------------------ results
 
-    def results_raw(self) -> DataFrame:
+    def results_raw(self, run_id: int | None = None) -> DataFrame:
         """Base results plus committed appended runs, without fix events.
 
-        All committed run folders are read by one scan; each file holds one
-        run, so a filter on run_id skips the others by their statistics."""
-        paths = [p for _, p in self._committed("results")]
+        Committed run folders are read by one scan; for one run only its own
+        folder is opened."""
+        base = self.base_results if run_id is None else self.base_results.where(F.col("run_id") == run_id)
+        committed = self._committed("results")
+        paths = list(committed.values()) if run_id is None else [p for p in [committed.get(f"run_id={run_id}")] if p]
         if not paths:
-            return self.base_results
-        own = self.spark.read.parquet(*paths).select(*RESULT_COLUMNS)
-        return self.base_results.unionByName(own)
+            return base
+        return base.unionByName(self.spark.read.parquet(*paths).select(*RESULT_COLUMNS))
 
-    def fix_events(self, exclude_run: int | None = None) -> DataFrame | None:
+    def fix_events(self, exclude_run: int | None = None, run_id: int | None = None) -> DataFrame | None:
+        """The latest fix mark of every result, of all runs or of one."""
         paths = [
             p
-            for name, p in self._committed("fix_events")
-            if exclude_run is None or name != f"run_id={exclude_run}"
+            for name, p in self._committed("fix_events").items()
+            if name != f"run_id={exclude_run}" and (run_id is None or name == f"run_id={run_id}")
         ]
         if not paths:
             return None
@@ -232,10 +239,10 @@ class Ledger:
             F.max_by(F.struct("fix_status", "fixed_by", "fixed_date"), "fixed_date").alias("e")
         )
 
-    def results(self, exclude_fixes_of_run: int | None = None) -> DataFrame:
-        """Current results ledger: appended rows and applied fix marks included."""
-        raw = self.results_raw()
-        ev = self.fix_events(exclude_fixes_of_run)
+    def results(self, exclude_fixes_of_run: int | None = None, run_id: int | None = None) -> DataFrame:
+        """Current results ledger, of all runs or of one: appended rows and applied fix marks included."""
+        raw = self.results_raw(run_id)
+        ev = self.fix_events(exclude_fixes_of_run, run_id)
         if ev is None:
             return raw
         j = raw.join(ev, "result_id", "left")
@@ -263,19 +270,14 @@ class Ledger:
 
     def write_results(self, run_id: int, rows: DataFrame) -> None:
         """Write one run's results (``RESULT_COLUMNS``) in a single commit."""
-        path = fs.new_attempt(self.results_path(run_id))
-        rows.select(*RESULT_COLUMNS).write.mode("errorifexists").parquet(path)
+        self._commit("results", f"run_id={run_id}", rows.select(*RESULT_COLUMNS))
 
     def write_fix_events(self, run_id: int, events: DataFrame) -> bool:
         """Commit the fix marks of one apply; False when already committed."""
-        parent = self.fix_events_path(run_id)
-        if fs.committed_attempt(self.spark, parent):
-            return False
-        events.write.mode("errorifexists").parquet(fs.new_attempt(parent))
-        return True
+        return self._commit("fix_events", f"run_id={run_id}", events)
 
     def fixes_committed(self, run_id: int) -> bool:
-        return fs.committed_attempt(self.spark, self.fix_events_path(run_id)) is not None
+        return f"run_id={run_id}" in self._committed("fix_events")
 
 
 def latest_completed_run_id(runs: DataFrame) -> int | None:

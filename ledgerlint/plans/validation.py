@@ -106,7 +106,7 @@ def run_validation(
 
 def run_results(ledger: Ledger, run_id: int) -> DataFrame:
     """The rows a run appended, in the run-output layout."""
-    return ledger.results().where(F.col("run_id") == run_id).select(*RUN_OUTPUT_COLUMNS)
+    return ledger.results(run_id=run_id).select(*RUN_OUTPUT_COLUMNS)
 
 
 def run_summary(ledger: Ledger, run_id: int) -> DataFrame:
@@ -117,8 +117,7 @@ def run_summary(ledger: Ledger, run_id: int) -> DataFrame:
     """
     rules = active_rules(ledger.rules()).where(F.col("rule_type").isin(*KNOWN_RULE_TYPES))
     counts = (
-        ledger.results_raw()
-        .where(F.col("run_id") == run_id)
+        ledger.results_raw(run_id)
         .groupBy("rule_id")
         .agg(F.count(F.lit(1)).alias("violations_found"))
     )

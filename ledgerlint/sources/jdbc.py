@@ -12,17 +12,53 @@ def _reader(spark: SparkSession, url: str, options: dict | None):
     return r
 
 
-def key_parts(key: str, parts: int, quote: str = '"') -> list[str]:
-    """WHERE clauses that divide a table by the last digit of ``key``'s text.
+def _skipping(url: str, n: int) -> str:
+    """SQL that takes the one row after the first ``n``."""
+    return f"LIMIT 1 OFFSET {n}" if identifier_quote(url) == "`" else f"OFFSET {n} ROWS FETCH NEXT 1 ROWS ONLY"
 
-    A key ends in one digit, in none, or is null, so each row is read exactly
-    once under any collation, and no key has to be read to choose the parts.
-    ``quote`` is the database's identifier quote.
+
+def _literal(value) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
+def key_bounds(spark: SparkSession, url: str, table: str, key: str, parts: int, where: str | None, options: dict) -> list:
+    """Keys that cut a table into ``parts`` ranges of about the same number of rows.
+
+    The database finds them in its own order of ``key``, each from the one
+    before, so that together they take one pass over the key's index.
     """
-    text = f"CAST({quote}{key}{quote} AS CHAR(254))" if quote == "`" else f"RTRIM(CAST({quote}{key}{quote} AS CHAR(254)))"
-    ends = [f"{text} LIKE '%{digit}'" for digit in range(10)]
-    groups = [ends[i :: min(parts, 10)] for i in range(min(parts, 10))]
-    return [" OR ".join(g) for g in groups] + [f"NOT ({' OR '.join(ends)})", f"{quote}{key}{quote} IS NULL"]
+    quoted = f"{identifier_quote(url)}{key}{identifier_quote(url)}"
+
+    def first(query: str):
+        row = _reader(spark, url, options).option("dbtable", f"({query}) q").load().first()
+        return row[0] if row else None
+
+    kept = f"{quoted} IS NOT NULL" + (f" AND ({where})" if where else "")
+    rows = int(first(f"SELECT COUNT(*) AS n FROM {table} WHERE {kept}"))
+    bounds: list = []
+    while len(bounds) < parts - 1 and rows >= parts:
+        beyond = f" AND {quoted} >= {_literal(bounds[-1])}" if bounds else ""
+        found = first(f"SELECT {quoted} AS k FROM {table} WHERE {kept}{beyond} ORDER BY {quoted} {_skipping(url, rows // parts)}")
+        if found is None:
+            break
+        if bounds and found == bounds[-1]:
+            # One key fills a whole range; the next starts after it.
+            found = first(f"SELECT MIN({quoted}) AS k FROM {table} WHERE {kept} AND {quoted} > {_literal(found)}")
+            if found is None:
+                break
+        bounds.append(found)
+    return bounds
+
+
+def key_ranges(key: str, bounds: list, quote: str = '"') -> list[str]:
+    """WHERE clauses for the ranges between ``bounds``; rows without a key are a part of their own."""
+    name = f"{quote}{key}{quote}"
+    lows = [None, *bounds]
+    clauses = [
+        " AND ".join([f"{name} >= {_literal(low)}"] * (low is not None) + [f"{name} < {_literal(high)}"] * (high is not None))
+        for low, high in zip(lows, [*bounds, None])
+    ]
+    return [clause or f"{name} IS NOT NULL" for clause in clauses] + [f"{name} IS NULL"]
 
 
 def identifier_quote(url: str) -> str:
@@ -39,13 +75,13 @@ def read_table(
     where: str | None = None,
     options: dict | None = None,
 ) -> DataFrame:
-    """A database table read by about ``parts`` parallel queries on ``key``;
+    """A database table read by ``parts`` parallel queries for ranges of ``key``;
     ``where`` is an extra filter evaluated by the database."""
     props = dict(options or {})
     if key is None:
         df = _reader(spark, url, props).option("dbtable", table).load()
         return df.where(where) if where else df
-    preds = key_parts(key, parts, identifier_quote(url))
+    preds = key_ranges(key, key_bounds(spark, url, table, key, parts, where, props), identifier_quote(url))
     if where:
         preds = [f"({p}) AND ({where})" for p in preds]
     return spark.read.jdbc(url, table, predicates=preds, properties=props)

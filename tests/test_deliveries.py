@@ -1,9 +1,11 @@
 """Deliveries in several files and forms lose no row.  All records are made up."""
 
 import json
+import uuid
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlint.catalog import Catalog, SourceSpec
 from ledgerlint.operators.rules import parse_parameters
@@ -12,7 +14,7 @@ from ledgerlint.plans import apply, validation
 from ledgerlint.plans.ledger import Ledger
 from ledgerlint.session import new_work_dir
 from ledgerlint.sources.files import SourceError, read_json_source, read_workbook_folder
-from ledgerlint.sources.jdbc import identifier_quote, key_parts
+from ledgerlint.sources.jdbc import identifier_quote, read_table
 from ledgerlint.sources.loader import load_source
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -56,15 +58,15 @@ def test_workbook_columns_are_matched_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize("parts", [1, 4, 30])
-def test_key_parts_are_disjoint_and_complete(parts):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("CREATE TABLE t AS SELECT * FROM (VALUES ('a1'), ('B2'), ('a'), ('B'), ('ä9'), (''), (NULL), ('x10')) v(k)")
-    where = [p.replace("CHAR(254)", "VARCHAR") for p in key_parts("k", parts)]
-    found = [row for p in where for row in con.execute(f"SELECT k FROM t WHERE {p}").fetchall()]
-    assert sorted(map(str, found)) == sorted(map(str, con.execute("SELECT k FROM t").fetchall()))
-    assert identifier_quote("jdbc:mysql://h/d") == "`"
+def test_key_ranges_are_disjoint_complete_and_even(spark, parts):
+    url, options = f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    keys = ["o'neil", "", "Z", "ä"] + ["same"] * 40 + [f"K{i:03d}" for i in range(100)]
+    table = spark.createDataFrame([(k,) for k in keys], "k string")
+    table.write.format("jdbc").option("url", url).option("createTableColumnTypes", "k VARCHAR(20)").option("dbtable", "T").options(**options).save()
+    back = read_table(spark, url, "T", key="k", parts=parts, options=options)
+    sizes = [len(part) for part in back.rdd.glom().collect()]
+    assert sorted(map(str, keys)) == sorted(str(r.k) for r in back.collect())
+    assert max(sizes) <= 40 + 2 * 142 // parts and identifier_quote("jdbc:mysql://h/d") == "`"
 
 
 def test_rules_are_found_in_the_first_block_that_holds_them():
@@ -95,6 +97,22 @@ def test_a_run_reads_each_source_once(spark, tiny):
     assert not [f for f in outcome.plan.violations.inputFiles() if tiny in f]
 
 
+def test_reading_one_run_opens_its_folder_only(spark, tiny):
+    ledger = Ledger.from_folder(spark, tiny, new_work_dir(spark, "ledger"))
+    rows = ledger.base_results.limit(5)
+    for run in (9001, 9002):
+        ledger.write_results(run, rows.withColumn("run_id", F.lit(run).cast("bigint")))
+    assert ledger.results(run_id=9001).count() == 5
+    own = [f for f in ledger.results(run_id=9001).inputFiles() if "/results/run_id=" in f]
+    assert own and all("run_id=9001" in f for f in own)
+    # A writer stopped between its files and the index: the next attempt enters them.
+    path = f"{ledger.root}/results/run_id=9003/attempt-1"
+    rows.withColumn("run_id", F.lit(9003).cast("bigint")).write.parquet(path)
+    assert ledger.results(run_id=9003).count() == 0
+    ledger.write_results(9003, rows.limit(0))
+    assert ledger.results(run_id=9003).count() == 5
+
+
 def test_the_snapshot_applied_last_is_current(spark, tmp_path):
     target = apply.ApplyTarget(str(tmp_path))
     for run, attempt in ((3, "attempt-001"), (1, "attempt-002")):

@@ -173,10 +173,11 @@ def test_jdbc_numeric_key_parts_and_truncate(spark):
     rows = [(i, f"name {i}") for i in range(1, 200)] + [(None, "no key")]
     df = spark.createDataFrame(rows, "id int, name string")
     df.write.format("jdbc").option("url", url).option("dbtable", "SRC").options(**opts).save()
-    preds = jdbc.key_parts("id", 4)
-    assert len(preds) == 6 and preds[-1].endswith("IS NULL")
+    assert jdbc.key_bounds(spark, url, "SRC", "id", 4, None, opts) == [50, 99, 148]
     back = jdbc.read_table(spark, url, "SRC", key="id", parts=4, options=opts)
-    assert back.rdd.getNumPartitions() == len(preds)
+    assert back.rdd.getNumPartitions() == 5
+    few = jdbc.read_table(spark, url, "SRC", key="id", parts=4, where='"id" > 190', options=opts)
+    assert sorted(r.id for r in few.collect()) == list(range(191, 200))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     df.limit(0).write.format("jdbc").option("url", url).option("dbtable", "DST").options(**opts).save()
     jdbc.overwrite_table(back, url, "DST", opts)
