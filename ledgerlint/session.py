@@ -17,13 +17,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE re-plans joins at runtime from measured
 # sizes (broadcast only what is measured small, split skewed partitions),
-# timestamps are wall-clock values in UTC, ANSI casts fail loudly.
+# timestamps are wall-clock values in UTC, ANSI casts fail loudly, and
+# streaming state is kept on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,9 +4,9 @@
   checked as it arrives (a reference table is joined as a static side) and
   appended to a file sink, whose commit log makes the output exactly-once
   across restarts.
-* Re-sent keys need memory of every key seen: ``applyInPandasWithState``
-  keeps one flag per key in the state store, so each arrival after the
-  first is reported exactly once, whatever the batch boundaries.
+* Re-sent keys need memory of every key seen: a streaming count keeps one
+  number per key in the state store (RocksDB, which need not fit in memory), so
+  each arrival after the first is reported exactly once, whatever the batches.
 * Live ledger counts are a streaming aggregation without watermark (late
   rows of old runs still count) published in complete mode after every batch.
 
@@ -16,23 +16,16 @@ resumes where it stopped.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlint import fs
 from ledgerlint.catalog import Catalog
-from ledgerlint.functions.shipping import ship_by_value
 from ledgerlint.operators.checks import RowCheck, SetCheck, compile_rule
 from ledgerlint.operators.detect import row_violations
 from ledgerlint.operators.rules import Rule
 
-ship_by_value(__name__)
-
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving in ``path``, ``files_per_batch`` per micro-batch."""
@@ -74,44 +67,43 @@ def ref_check_stream(stream: DataFrame, rule: Rule, catalog: Catalog) -> DataFra
     return c.build(stream, catalog)
 
 
-DUPLICATE_OUTPUT = T.StructType(
-    [
-        T.StructField("record_id", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("current_value", T.StringType()),
-        T.StructField("suggested_fix", T.StringType()),
-    ]
-)
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _later_arrivals(column: str):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n = sum(len(b) for b in batches)
-        seen = state.exists
-        emit = n if seen else n - 1
-        if not seen:
-            state.update((True,))
-        if emit > 0:
-            v = key[0]
-            yield pd.DataFrame(
-                {
-                    "record_id": [v] * emit,
-                    "column_name": [column] * emit,
-                    "current_value": [v] * emit,
-                    "suggested_fix": ["DELETE"] * emit,
-                }
-            )
-
-    return fn
-
-
-def duplicate_arrival_stream(stream: DataFrame, column: str) -> DataFrame:
-    """Every arrival of a value after its first, proposed for deletion; one
-    remembered flag per value in the state store."""
-    keyed = stream.select(F.col(column).cast("string").alias("_k")).where(F.col("_k").isNotNull())
-    return keyed.groupBy("_k").applyInPandasWithState(
-        _later_arrivals(column), DUPLICATE_OUTPUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+def _publish_under(root: str):
+    """Writes each micro-batch as a committed folder of its own; a batch that runs again is not repeated."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        target = f"{root}/batch={batch_id:010d}"
+        if fs.committed_attempt(batch.sparkSession, target) is None:
+            batch.write.mode("errorifexists").parquet(fs.new_attempt(target))
+
+    return publish
+
+
+def count_repeats(stream: DataFrame, column: str, publish_root: str, checkpoint: str) -> None:
+    """Count the arrivals of every value of ``column`` over the whole stream.
+
+    After each micro-batch, the counts of its values that have arrived more than
+    once are published; ``later_arrivals`` turns them into findings.  One number
+    per value is remembered in the state store.
+    """
+    counts = stream.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(F.count("*").alias("arrivals"))
+    _run(
+        counts.where("arrivals > 1")
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_publish_under(publish_root))
+    )
+
+
+def later_arrivals(spark: SparkSession, column: str, publish_root: str) -> DataFrame:
+    """Every arrival of a value after its first, proposed for deletion."""
+    folders = [fs.committed_attempt(spark, f"{publish_root}/{name}") for name in fs.list_dirs(spark, publish_root)]
+    counts = spark.read.schema("value string, arrivals long").parquet(*[f for f in folders if f])
+    latest = counts.groupBy("value").agg(F.max("arrivals").alias("arrivals"))
+    return latest.select(
+        F.col("value").alias("record_id"),
+        F.lit(column).alias("column_name"),
+        F.col("value").alias("current_value"),
+        F.explode(F.array_repeat(F.lit("DELETE"), (F.col("arrivals") - 1).cast("int"))).alias("suggested_fix"),
     )
 
 
@@ -121,16 +113,10 @@ def live_counts(
     """Row counts per ``keys`` over everything that arrived, published as a new
     committed snapshot folder after every micro-batch."""
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("violations"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{publish_root}/batch={batch_id:010d}"
-        if fs.committed_attempt(batch.sparkSession, target) is None:
-            batch.write.mode("errorifexists").parquet(fs.new_attempt(target))
-
     _run(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(_publish_under(publish_root))
     )
 
 
