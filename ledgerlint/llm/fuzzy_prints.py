@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.shipping import ship_by_value
-from ledgerlint.llm.near_copies import connected
+from ledgerlint.llm.words import each_text, in_small_batches
+from ledgerlint.operators.graph import components
 from ledgerlint.session import new_work_dir
 
 ship_by_value(__name__)
@@ -157,11 +158,15 @@ def print_links(prints: DataFrame) -> DataFrame:
 
     members = _written(prints.select("print").mapInArrow(keys, "key long, print long"), "print-buckets")
     blocks = F.ceil(F.col("size") / BLOCK_PRINTS)
-    buckets = _written(members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key", blocks.alias("blocks")), "shared-buckets")
-    # Every block of a crowded bucket meets every other one; most buckets are one block.
+    crowded = _written(
+        members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK_PRINTS).select("key", blocks.alias("blocks")),
+        "crowded-buckets",
+    )
+    # Every block of a crowded bucket meets every other one; other buckets are one block.
     own = F.pmod(F.xxhash64("print"), F.col("blocks"))
     met = (
-        members.join(buckets, "key")
+        members.join(crowded, "key", "left")
+        .fillna(1, ["blocks"])
         .select("key", "print", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
         .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "print")
     )
@@ -182,13 +187,13 @@ def linked_documents(docs: DataFrame) -> DataFrame:
 
     def mark(batches):
         for batch in batches:
-            found = np.array([text_print(text or b"") for text in batch.column(1).to_pylist()], np.uint64)
+            found = np.array([text_print(text or b"") for text in each_text(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "print"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
-    rows = _written(texts.mapInArrow(mark, "doc_id long, print long"), "text-prints")
+    rows = _written(in_small_batches(texts).mapInArrow(mark, "doc_id long, print long"), "text-prints")
     prints = _written(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-prints")
-    classes = _written(connected(print_links(prints)).toDF("print", "class"), "linked-prints")
+    classes = _written(components(print_links(prints)).toDF("print", "class"), "linked-prints")
     smallest = (
         prints.join(classes, "print", "left")
         .withColumn("class", F.coalesce("class", "print"))

@@ -146,6 +146,15 @@ def test_packing_is_an_exact_round_trip(spark, odd, empty):
     assert packing.pack_documents(empty, vocabulary).count() == 0
 
 
+def test_packing_does_not_depend_on_how_rows_are_stored(spark):
+    vocabulary = packing.read_vocabulary(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    lengths = sorted(random.Random(7).choices(range(1, 400), k=1200))
+    docs = documents(spark, [(i, "word " * n, "en", "s") for i, n in enumerate(lengths)])
+    pieces = packing.pack_documents(docs.repartitionByRange(8, "doc_id"), vocabulary).collect()
+    at_once = 1 + max(s for s, _ in packing.best_fit([r.length for r in pieces], 1024))
+    assert len({r.sequence_id for r in pieces}) <= 1.01 * at_once + 1
+
+
 def test_alignment_equals_plain_dynamic_programming():
     def share(a, b):
         best = [0] * (len(b) + 1)
@@ -186,22 +195,47 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_texts):
     texts = []
     for _ in range(70):
         words = list(base)
-        for _ in range(draw.randrange(4, 11)):
+        for _ in range(draw.randrange(2, 7)):
             words[draw.randrange(len(words))] = f"edit{draw.randrange(10**6)}"
         texts.append(" ".join(words))
     numbers = {w: i for i, w in enumerate(sorted({w for t in texts for w in t.split()}))}
-    sequences = [near_copies.shingles(np.array([numbers[w] for w in t.split()])) for t in texts]
+    sequences = [np.array([numbers[w] for w in t.split()]) for t in texts]
     expected = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if near_copies.aligned_share(sequences[i], sequences[j], 0.8) >= 0.8:
+            if near_copies.aligned_share(sequences[i], sequences[j], 0.965) >= 0.965:
                 low, high = sorted((expected[i], expected[j]))
                 expected = [low if c == high else c for c in expected]
-    found = near_copies.near_copies(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()
+    found = near_copies.near_copies(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)]), 0.965).collect()
     assert 1 < len(set(expected)) < len(texts)
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+def test_copies_with_changed_words_are_found(spark):
+    """At least nine of ten copies in which 1 to 5 % of all words were changed."""
+    rows, draw = [], random.Random(12)
+    for i in range(300):
+        words = prose(i, 250).split()
+        rows.append((i, " ".join(words), "en", "s"))
+        for at in draw.sample(range(250), 250 * (1 + i % 5) // 100):
+            words[at] = f"edit{draw.randrange(10**6)}"
+        rows.append((1000 + i, " ".join(words), "en", "s"))
+    found = {r.doc_id: r.class_id for r in near_copies.near_copies(documents(spark, rows)).collect()}
+    assert all(found[i] == i for i in range(300))
+    for share in range(5):
+        assert sum(found[1000 + i] == i for i in range(share, 300, 5)) >= 0.9 * 60
+
+
+def test_unspaced_scripts_and_ids_with_several_texts(spark):
+    draw = random.Random(13)
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(600))
+    rows = [(1, chinese, "zh", "s"), (2, chinese[:300] + "新" + chinese[301:], "zh", "s")]
+    rows += [(3, prose(3), "en", "s"), (3, prose(4), "en", "s"), (4, prose(3) + " more", "en", "s"), (5, prose(4) + " more", "en", "s")]
+    for order in (rows, rows[::-1]):
+        found = {r.doc_id: r.class_id for r in near_copies.near_copies(documents(spark, order)).collect()}
+        assert found == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3}
+
+
 def test_one_of_each_tells_rows_apart_by_text_not_by_id(spark):
     a, b, c, d = (prose(i, 100) for i in range(4))
     rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (3, c), (3, d), (7, b)]
@@ -270,6 +304,18 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert {r.finding for r in fixity.audit_replicas(ours.limit(0), ours).collect()} == {"extra"}
 
 
+def test_a_record_left_out_of_a_rewritten_replica_is_one_finding(spark):
+    pages = [(i, None, f"page {i} " * (i % 40 + 1)) for i in range(900)] + [(None, None, "no id"), (None, "a", "no id either"), (5, None, "page 5 " * 6)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    ours = fixity.archive_records(pages)
+    rewritten = fixity.archive_records(pages.where("page_id is null or page_id != 17"))
+    assert [(r.record_id, r.finding) for r in fixity.audit_replicas(ours, rewritten).collect()] == [(17, "missing")]
+    once = fixity.archive_records(pages.where("page_id is not null").distinct())
+    found = {(r.record_id, r.finding) for r in fixity.audit_replicas(ours, once).collect()}
+    assert found == {(5, "missing"), (None, "missing")}
+    assert fixity.audit_replicas(ours.limit(0), ours.limit(0)).count() == 0
+
+
 def test_forward_sum_covers_all_segmentations():
     segmenter = language.Segmenter(["▁", "a", "b", "ab", "▁a", "ba"])
     probabilities = np.zeros((segmenter.none + 1, 1))
@@ -283,6 +329,13 @@ def test_forward_sum_covers_all_segmentations():
         assert segmenter.log_likelihood([word], probabilities)[0, 0] == pytest.approx(np.log(ways("▁" + word)))
 
 
+def test_long_pieces_take_part():
+    segmenter = language.Segmenter(["▁", "x", "extraordinary", "▁extraordinary"])
+    probabilities = np.full((segmenter.none + 1, 1), 1e-9)
+    probabilities[:4], probabilities[segmenter.none] = 0.2, 0
+    assert segmenter.log_likelihood(["extraordinary"], probabilities)[0, 0] == pytest.approx(np.log(0.2 + 0.04), abs=1e-6)
+
+
 def test_languages_of_held_out_texts(spark, empty):
     words = {"en": "the and with house water over their night", "de": "der und mit haus wasser über ihre nacht schön"}
     draw = random.Random(3)
