@@ -5,7 +5,8 @@ occurrence number.  For several seeded hash functions, the two shingles with the
 smallest hashes are kept in text order (order MinHash): two documents agree on
 such a pair the more often, the more shingles they share in the same order.
 Documents that agree on two pairs of one band become candidates, and a banded
-alignment of their shingles decides.
+alignment of their words decides: a changed word breaks five shingles, but counts
+as one difference.  In scripts written without spaces, every character is a word.
 
 Exact copies are reduced to one document before any comparison.  Within a bucket,
 all members are first compared with its first document, which settles groups of
@@ -21,10 +22,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.shipping import ship_by_value
+from ledgerlint.llm.words import in_small_batches
+from ledgerlint.operators.graph import components
 from ledgerlint.session import new_work_dir
 
 ship_by_value(__name__)
@@ -34,12 +37,23 @@ BANDS = 16
 PAIRS_PER_BAND = 2
 # Shingles hashed at a time, so that a step's arrays stay in the processor's cache.
 RUN_SHINGLES = 60_000
-POSITION_BITS = np.uint64(24)
+POSITION_BITS = np.uint64(32)
 # Texts are compared with one another in blocks of about so many texts and words at most.
 BLOCK_TEXTS = 256
 BLOCK_WORDS = 1 << 20
-# Shingles counted at a time when the texts of a block are compared.
-COUNTED_SHINGLES = 4096
+# Words counted at a time when the texts of a block are compared.
+COUNTED_WORDS = 4096
+
+
+# Characters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
+def text_words() -> Column:
+    """The words of column ``text``, in lower case."""
+    text = F.lower("text")
+    single = F.regexp_replace(text, f"([{UNSPACED}])", " $1 ")
+    return F.filter(F.split(F.when(text.rlike(f"[{UNSPACED}]"), single).otherwise(text), r"\s+"), lambda w: w != "")
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -76,7 +90,7 @@ def band_keys(sequences: list[np.ndarray]) -> np.ndarray:
     lengths = np.array([len(s) for s in sequences])
     starts = np.r_[0, np.cumsum(lengths)[:-1]]
     flat = np.concatenate(labelled)
-    positions = np.concatenate([np.arange(n, dtype=np.uint64) for n in lengths]) & np.uint64((1 << 24) - 1)
+    positions = np.concatenate([np.arange(n, dtype=np.uint64) for n in lengths])
     place = (np.uint64(1) << POSITION_BITS) - np.uint64(1)
     keys = np.zeros((len(sequences), BANDS), np.uint64)
     for function in range(BANDS * PAIRS_PER_BAND):
@@ -94,7 +108,7 @@ def band_keys(sequences: list[np.ndarray]) -> np.ndarray:
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shared shingles in order, over all shingles of both; exact from ``least`` up, else below it.
+    """Shared words in order, over all words of both; exact from ``least`` up, else below it.
 
     Only positions that an alignment of at least ``least`` can reach are
     compared (a band around the diagonal).  Each row is one step on an integer
@@ -132,7 +146,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def _sketched(docs: DataFrame) -> DataFrame:
     """doc_id, content (digest of the words), number of words and band keys of every text that has words."""
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    words = text_words()
 
     def sketch(batches):
         for batch in batches:
@@ -157,7 +171,8 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
     content = F.concat(F.hex(F.xxhash64("words")), F.lit("-"), F.hex(F.xxhash64(F.lit(SHINGLE_WORDS), "words")))
     return (
-        docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+        in_small_batches(docs)
+        .select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
         .select("doc_id", "words", content.alias("content"))
         .mapInArrow(sketch, "doc_id long, content string, n_words long, keys array<long>")
     )
@@ -177,14 +192,14 @@ def _mostly(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compared_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """doc_id and word hashes of the ``wanted`` documents (and few others), written."""
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    """doc_id and word hashes of the ``wanted`` documents (and few others), written; one row per text of an id."""
     path = new_work_dir(docs.sparkSession, "compared-words")
     (
         _mostly(docs, wanted)
-        .groupBy("doc_id")
-        .agg(F.first("text").alias("text"))
-        .select("doc_id", F.transform(words, lambda w: F.hash(w)).alias("words"))
+        .select("doc_id", F.transform(text_words(), lambda w: F.hash(w)).alias("words"))
+        .groupBy("doc_id", F.xxhash64("words"))
+        .agg(F.first("words").alias("words"))
+        .select("doc_id", "words")
         .write.parquet(path)
     )
     return docs.sparkSession.read.parquet(path)
@@ -203,13 +218,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             ours, theirs = batch.column(2), batch.column(3)
             same = []
             for i in range(len(batch)):
-                a, b = (shingles(x[i].values.to_numpy().astype(np.int64)) for x in (ours, theirs))
+                a, b = (x[i].values.to_numpy() for x in (ours, theirs))
                 same.append(aligned_share(a, b, least) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     path = new_work_dir(spark, "verified")
     (
-        pairs.join(hashed.select(F.col("doc_id").alias("a"), F.col("words").alias("ours")), "a")
+        in_small_batches(pairs)
+        .join(hashed.select(F.col("doc_id").alias("a"), F.col("words").alias("ours")), "a")
         .join(hashed.select(F.col("doc_id").alias("b"), F.col("words").alias("theirs")), "b")
         .select("a", "b", "ours", "theirs")
         .mapInArrow(compare, "a long, b long")
@@ -219,8 +235,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
 
 
 def _shared_counts(sequences: list[np.ndarray]) -> np.ndarray:
-    """Number of shingles that each two sequences share in any order."""
-    labelled = np.concatenate([_mixed(s + _occurrences(s) * np.uint64(0xD6E8FEB86659FD93)) for s in sequences])
+    """Number of words that each two sequences share in any order."""
+    labelled = np.concatenate([_mixed(s.astype(np.uint64) + _occurrences(s) * np.uint64(0xD6E8FEB86659FD93)) for s in sequences])
     owners = np.repeat(np.arange(len(sequences)), [len(s) for s in sequences])
     order = np.argsort(labelled, kind="stable")
     labelled, owners = labelled[order], owners[order]
@@ -229,9 +245,9 @@ def _shared_counts(sequences: list[np.ndarray]) -> np.ndarray:
     common = np.bincount(number)[number] > 1
     owners, number = owners[common], np.cumsum(fresh[common]) - 1
     shared = np.zeros((len(sequences), len(sequences)), np.float32)
-    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COUNTED_SHINGLES):
-        low, high = np.searchsorted(number, [start, start + COUNTED_SHINGLES])
-        holds = np.zeros((len(sequences), COUNTED_SHINGLES), np.float32)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COUNTED_WORDS):
+        low, high = np.searchsorted(number, [start, start + COUNTED_WORDS])
+        holds = np.zeros((len(sequences), COUNTED_WORDS), np.float32)
         holds[owners[low:high], number[low:high] - start] = 1
         shared += holds @ holds.T
     return shared
@@ -245,8 +261,7 @@ def _links_in_block(table: pa.Table, least: float) -> pa.Table:
     docs, classes, n_words, block = (table.column(c).to_numpy() for c in ("doc", "class", "n_words", "block"))
     band = table.column("band")[0].as_py()
     keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(docs), -1)
-    size = np.maximum(1, n_words - SHINGLE_WORDS + 1)
-    apart = (classes[:, None] != classes) & (np.minimum(size[:, None], size) >= least * np.maximum(size[:, None], size))
+    apart = (classes[:, None] != classes) & (np.minimum(n_words[:, None], n_words) >= least * np.maximum(n_words[:, None], n_words))
     if block.min() != block.max():
         apart &= block[:, None] != block
     for earlier in range(band):
@@ -255,9 +270,9 @@ def _links_in_block(table: pa.Table, least: float) -> pa.Table:
     open_texts = np.flatnonzero(apart.any(1))
     if len(open_texts):
         texts = table.column("words").combine_chunks()
-        sequences = [shingles(texts[i].values.to_numpy().astype(np.int64)) for i in open_texts.tolist()]
+        sequences = [texts[i].values.to_numpy() for i in open_texts.tolist()]
         docs, classes, apart = docs[open_texts], classes[open_texts], apart[np.ix_(open_texts, open_texts)]
-        # An alignment holds no more shingles than the texts share in any order.
+        # An alignment holds no more words than the texts share in any order.
         shared = _shared_counts(sequences)
         lengths = np.array([len(s) for s in sequences])
         apart &= shared >= least * (lengths[:, None] + lengths - shared) - 0.5
@@ -279,27 +294,39 @@ def _links_between_classes(members: DataFrame, docs: DataFrame, least: float) ->
     path = new_work_dir(spark, "buckets")
     members.select(*own).write.parquet(path)
     members = spark.read.parquet(path)
-    leading = members.groupBy("key").agg(F.min("class").alias("one"), F.max("class").alias("other"), F.min_by("class", "doc").alias("led"))
-    members = members.join(leading.where("one != other").drop("one", "other"), "key").withColumn("follows", F.expr("class = led"))
+    # A bucket's first document leads; mostly, many others are in its class already.
+    by_class = members.groupBy("key", "class").agg(
+        F.count("*").alias("texts"), F.sum("n_words").alias("words"), F.min("doc").alias("first")
+    )
+    leading = by_class.groupBy("key").agg(
+        F.count("*").alias("classes"),
+        F.min_by(F.struct("class", "texts", "words"), "first").alias("led"),
+        F.sum("texts").alias("texts"),
+        F.sum("words").alias("words"),
+    )
 
-    def blocks(which):
-        texts, words = F.count_if(which), F.coalesce(F.sum(F.when(which, F.col("n_words"))), F.lit(0))
-        return F.ceil(F.greatest(texts / BLOCK_TEXTS, words / BLOCK_WORDS))
+    def blocks(texts: str, words: str) -> Column:
+        return F.ceil(F.greatest(F.expr(f"({texts}) / {BLOCK_TEXTS}"), F.expr(f"({words}) / {BLOCK_WORDS}")))
 
-    follows = F.col("follows")
-    counts = members.groupBy("key").agg(
-        blocks(F.lit(True)).alias("all"), blocks(~follows).alias("others"), blocks(follows).alias("followers")
-    )
     # Blocks of other classes come first; a bucket that fits in one block is not divided.
+    divided = blocks("texts", "words") > 1
+    shared = leading.where("classes > 1").select(
+        "key",
+        F.col("led.class").alias("led"),
+        F.when(divided, blocks("texts - led.texts", "words - led.words")).otherwise(1).alias("others"),
+        F.when(divided, blocks("led.texts", "led.words")).otherwise(0).alias("followers"),
+    )
     placed = (
-        members.join(counts, "key")
-        .withColumn("others", F.expr("if(all = 1, 1L, others)"))
-        .withColumn("followers", F.expr("if(all = 1, 0L, followers)"))
+        members.join(shared, "key")
+        .withColumn("follows", F.expr("class = led"))
         .withColumn(
             "block", F.expr("if(follows and followers > 0, others + pmod(xxhash64(doc), followers), pmod(xxhash64(doc), others))")
         )
         .withColumn("partners", F.expr("if(follows, others, others + followers)"))
     )
+    path = new_work_dir(spark, "bucket-blocks")
+    placed.write.parquet(path)
+    placed = spark.read.parquet(path)
     hashed = _compared_words(docs, placed.select(F.col("doc").alias("doc_id")).distinct())
     path = new_work_dir(spark, "links-between-classes")
     (
@@ -316,35 +343,8 @@ def _links_between_classes(members: DataFrame, docs: DataFrame, least: float) ->
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """(doc_id, class_id) of every linked document; the class id is its smallest document id.
-
-    Every round links all neighbours of a document to the smallest of them, in
-    turn for larger and for smaller neighbours, until nothing changes.
-    """
-    spark = links.sparkSession
-
-    def written(df: DataFrame) -> tuple[DataFrame, tuple]:
-        path = new_work_dir(spark, "links")
-        df.distinct().write.parquet(path)
-        df = spark.read.parquet(path)
-        return df, tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    def to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-        least = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-        both = edges.join(least, "u")
-        moved = both.where("v > u" if larger_only else "v != least").select(F.col("v").alias("a"), F.col("least").alias("b"))
-        return moved if larger_only else moved.unionAll(least.select(F.col("u").alias("a"), F.col("least").alias("b")))
-
-    edges, state = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b"))
-    while True:
-        both_ways = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(edges.select("b", "a"))
-        large, _ = written(to_smallest(both_ways, True))
-        edges, now = written(to_smallest(large.select(F.col("a").alias("u"), F.col("b").alias("v")), False).where("a != b"))
-        if now == state:
-            break
-        state = now
-    members = edges.select(F.col("a").alias("doc_id"), F.col("b").alias("class_id"))
-    return members.unionAll(members.select("class_id", "class_id").distinct())
+    """(doc_id, class_id) of every linked document; the class id is its smallest document id."""
+    return components(links).toDF("doc_id", "class_id")
 
 
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -352,11 +352,12 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Returns one row per distinct doc_id with class_id, the smallest doc_id among
     its near copies and theirs in turn (itself if it has none).
-    Two texts are near copies if their shared share of five-word shingles, in
-    order, is at least ``least``; case and white space do not matter.
+    Two texts are near copies if the words they share, in order, are at least
+    ``least`` of all their words; case and white space do not matter.
 
-    Null texts and texts without words are alone in their class.  Rows with a
-    null doc_id are left out.
+    Null texts and texts without words are alone in their class.  An id with
+    several texts joins the classes of all of them.  Rows with a null doc_id are
+    left out.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where(
