@@ -1,8 +1,8 @@
 """Pack tokenised documents into sequences of a fixed length, best fit first.
 
-Each task packs the documents it reads, in blocks of a bounded number of
-tokens, so nothing is shuffled and no group of documents meets in one task.
-Within a block, pieces are placed by decreasing length into the open sequence
+Texts are turned into pieces where they are read.  Only the pieces' lengths and
+ids are then spread evenly by a hash, so that every task packs a fair mix of
+long and short ones, in blocks of a bounded number of tokens.  Within a block, pieces are placed by decreasing length into the open sequence
 with the tightest sufficient room, found with a segment tree over capacities.
 """
 
@@ -14,11 +14,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.shipping import ship_by_value
+from ledgerlint.llm.words import WORD_BYTES, each_text, in_small_batches
 
 ship_by_value(__name__)
 
@@ -26,7 +28,8 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+CUT_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = f"{CUT_PIECES}, sequence_id long, offset long"
 
 
 class Capacities:
@@ -89,7 +92,7 @@ class TokenBytes:
     marker are tokenised whole.
     """
 
-    def __init__(self, vocabulary: bytes, most_words: int = 400_000):
+    def __init__(self, vocabulary: bytes, most_bytes: int = 48 << 20):
         import tiktoken
 
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
@@ -97,7 +100,7 @@ class TokenBytes:
             "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
         self.words: dict[str, bytes] = {}
-        self.most_words = most_words
+        self.most_bytes, self.held = most_bytes, 0
         self.irregular = re.compile(r"\s\s|" + re.escape(END_OF_TEXT)).search
 
     def whole(self, text: str) -> bytes:
@@ -111,11 +114,13 @@ class TokenBytes:
         try:
             tail = b"".join(map(known.__getitem__, words))
         except KeyError:
-            if len(known) > self.most_words:
+            if self.held > self.most_bytes:
                 known.clear()
+                self.held = 0
             encode = self.encoding.encode_ordinary
             for word in set(words).difference(known):
-                known[word] = _id_bytes(encode(" " + word))
+                known[word] = ids = _id_bytes(encode(" " + word))
+                self.held += WORD_BYTES + len(word) + len(ids)
             tail = b"".join(map(known.__getitem__, words))
         return _id_bytes(self.encoding.encode_ordinary(first)) + tail
 
@@ -124,6 +129,12 @@ def _id_bytes(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
+def _cut_records(pieces: list[tuple]) -> pa.RecordBatch:
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    columns = zip(*pieces) if pieces else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+
 def read_vocabulary(path: str) -> bytes:
     """A rank file (base64 token, rank per line) of a byte-level vocabulary."""
     with open(path, "rb") as f:
@@ -143,44 +154,49 @@ def pack_documents(
     one sequence fill it from offset 0 without gaps.
 
     ``vocabulary`` is the content of a rank file, see ``read_vocabulary``.  A task
-    holds the piece list of at most ``block_tokens`` tokens and one document
-    more; every block leaves at most a few sequences partly filled.
+    holds the piece list of ``block_tokens`` tokens; every block leaves at most a
+    few sequences partly filled.
     """
 
-    def pack(batches):
+    def cut(batches):
         tokens = TokenBytes(vocabulary)
         end = end_id.to_bytes(4, "little")
+        for batch in batches:
+            pieces = []
+            for doc_id, text in zip(*map(each_text, batch.columns)):
+                ids = memoryview(tokens(text or "") + end)
+                count = len(ids) // 4
+                start, length, piece = 0, (count - 1) % size + 1, 0
+                while start < count:
+                    pieces.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
+                    start, length, piece = start + length, size, piece + 1
+            yield _cut_records(pieces)
+
+    def pack(batches):
         task = TaskContext.get().partitionId()
-        packed = 0
-        names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+        packed = held = 0
+        pieces: list[pa.RecordBatch] = []
 
-        def flush(pieces):
+        def packed_block():
             nonlocal packed
-            places = best_fit([p[3] for p in pieces], size)
-            sequences = [(task << 40) + packed + s for s, _ in places]
+            block = pa.Table.from_batches(pieces)
+            places = best_fit(block.column("length").to_pylist(), size)
+            sequences = pa.array([(task << 40) + packed + s for s, _ in places])
             packed += 1 + max(s for s, _ in places)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [*zip(*pieces), sequences, [o for _, o in places]]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            offsets = pa.array([o for _, o in places])
+            yield from block.append_column("sequence_id", sequences).append_column("offset", offsets).to_batches()
 
-        pieces, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = memoryview(tokens(text or "") + end)
-                count = len(ids) // 4
-                start, length = 0, (count - 1) % size + 1
-                piece = 0
-                while start < count:
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    pieces.append((doc_id, piece, start, length, crc))
-                    start, length, piece = start + length, size, piece + 1
-                held += count
-                if held >= block_tokens:
-                    yield flush(pieces)
-                    pieces, held = [], 0
-        if pieces:
-            yield flush(pieces)
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        pack, PIECES
-    )
+            pieces.append(batch)
+            held += pc.sum(batch.column("length")).as_py() or 0
+            if held >= block_tokens:
+                yield from packed_block()
+                pieces, held = [], 0
+        if held:
+            yield from packed_block()
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    spread = F.xxhash64("doc_id", "piece", "ids_crc32")
+    pieces = in_small_batches(texts).mapInArrow(cut, CUT_PIECES).repartition(spread)
+    # In a fixed order, a task that runs again packs as it did before.
+    return pieces.sortWithinPartitions(spread, "doc_id", "piece").mapInArrow(pack, PIECES)
