@@ -8,13 +8,15 @@ learned by expectation-maximisation over the same segmentations.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.shipping import ship_by_value
-from ledgerlint.llm.words import WordRows, summed_rows
+from ledgerlint.llm.words import WordRows, each_text, in_small_batches, summed_rows
 from ledgerlint.session import new_work_dir
 
 ship_by_value(__name__)
@@ -23,9 +25,8 @@ UNDETERMINED = "und"
 WORD_START = "▁"
 # Marks that say nothing about the language stand outside the words.
 MARKS = ".,;:!?|"
-# Longer words are cut, longer pieces are left out of the vocabulary.
-MOST_CHARACTERS = 24
-MOST_PIECE = 8
+# Longer words are cut: a product of more probabilities could become too small for a number.
+MOST_CHARACTERS = 40
 # Probability of a character that is no piece; the rarest a piece may be.
 FLOOR = 1e-7
 BASE = 0x9E3779B97F4A7C15
@@ -56,16 +57,16 @@ class Segmenter:
     """Finds vocabulary pieces in words and sums over segmentations, many words at a time."""
 
     def __init__(self, pieces: list[str]):
-        pieces = sorted({p.lower() for p in pieces if 0 < len(p) <= MOST_PIECE and len(p.lower()) == len(p)})
+        pieces = sorted({p.lower() for p in pieces if p and len(p.lower()) == len(p)})
         hashes = np.zeros(len(pieces), np.uint64)
         lengths = np.array([len(p) for p in pieces])
-        for n in range(1, MOST_PIECE + 1):
+        self.longest = int(lengths.max(initial=1))
+        for n in range(1, self.longest + 1):
             at = np.flatnonzero(lengths == n)
             if len(at):
                 hashes[at] = _hash_columns(_codes([pieces[i] for i in at], n))[n]
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.longest = int(lengths.max(initial=1))
         # Two more rows of probabilities: an unknown character, and no piece at all.
         self.unknown, self.none = len(pieces), len(pieces) + 1
         self.powers = [np.uint64(pow(BASE, n, 1 << 64)) for n in range(self.longest + 1)]
@@ -188,12 +189,18 @@ class Identifier:
         self.languages = languages
         self.words = WordRows(lambda words: segmenter.log_likelihood(words, probabilities))
 
-    def __call__(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def __call__(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
         if not self.languages:
-            return [(UNDETERMINED, 0.0)] * len(texts)
-        readable = [text is not None and any(map(str.isalpha, text)) for text in texts]
-        words = (_words(text) if ok else [] for text, ok in zip(texts, readable))
-        return [self._best(total) if ok else (UNDETERMINED, 0.0) for total, ok in zip(summed_rows(self.words, words), readable)]
+            return [(UNDETERMINED, 0.0) for _ in texts]
+        readable = []
+
+        def words():
+            for text in texts:
+                readable.append(text is not None and any(map(str.isalpha, text)))
+                yield _words(text) if readable[-1] else []
+
+        totals = enumerate(summed_rows(self.words, words()))
+        return [self._best(total) if readable[i] else (UNDETERMINED, 0.0) for i, total in totals]
 
     def _best(self, total: np.ndarray) -> tuple[str, float]:
         best = int(total.argmax())
@@ -210,11 +217,11 @@ def identify_languages(docs: DataFrame, pieces: list[str], languages: list[str],
     def identify(batches):
         identified = Identifier(pieces, languages, probabilities)
         for batch in batches:
-            found = identified(batch.column(1).to_pylist())
+            found = identified(each_text(batch.column(1)))
             columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(
         identify, "doc_id long, lang_pred string, score double"
     )
 
@@ -250,7 +257,7 @@ def _typical_fits(labelled: DataFrame, counts: dict[str, int], model: tuple, tex
     def fits(batches):
         identified = FittingIdentifier(*model)
         for batch in batches:
-            found = zip(batch.column(0).to_pylist(), identified(batch.column(1).to_pylist()))
+            found = zip(batch.column(0).to_pylist(), identified(each_text(batch.column(1))))
             own = [(lang, f[2]) for lang, f in found if f[0] == lang]
             columns = [pa.array([o[0] for o in own], pa.string()), pa.array([o[1] for o in own], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "fit"])
@@ -258,7 +265,7 @@ def _typical_fits(labelled: DataFrame, counts: dict[str, int], model: tuple, tex
     draw = F.pmod(F.xxhash64(F.lit(12), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts / n)])
     drawn = labelled.where("text is not null").where(draw < limits[F.col("lang")]).select("lang", "text")
-    found = drawn.mapInArrow(fits, "lang string, fit double").groupBy("lang").agg(F.percentile_approx("fit", 0.5).alias("fit"))
+    found = in_small_batches(drawn).mapInArrow(fits, "lang string, fit double").groupBy("lang").agg(F.percentile_approx("fit", 0.5).alias("fit"))
     return {r.lang: r.fit for r in found.collect()}
 
 
@@ -284,7 +291,7 @@ def documents_in_known_languages(
     def keep(batches):
         identified = FittingIdentifier(*model)
         for batch in batches:
-            found = identified(batch.column("text").to_pylist())
+            found = identified(each_text(batch.column("text")))
             yield batch.filter(pa.array([known(*f) for f in found], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)

@@ -92,7 +92,7 @@ class TokenBytes:
     marker are tokenised whole.
     """
 
-    def __init__(self, vocabulary: bytes, most_bytes: int = 48 << 20):
+    def __init__(self, vocabulary: bytes, most_bytes: int = 96 << 20):
         import tiktoken
 
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}

@@ -9,6 +9,8 @@ learns; the scorer then judges every text, also where no labeller votes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.functions.shipping import ship_by_value
 from ledgerlint.llm.logistic import fit_logistic
+from ledgerlint.llm.words import each_text, in_small_batches
 from ledgerlint.session import new_work_dir
 
 ship_by_value(__name__)
@@ -132,14 +135,14 @@ def fit_quality(docs: DataFrame, sample: int = 4000, seed: int = 5) -> np.ndarra
     def vote(batches):
         for batch in batches:
             patterns, features = [], []
-            for text, chosen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text, chosen in zip(each_text(batch.column(0)), batch.column(1).to_pylist()):
                 raw, shares = measures(text)
                 patterns.append(votes(shares))
                 features.append(hashed_features(raw, shares).astype(np.float32).tobytes() if chosen else None)
             yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.list_(pa.int32())), pa.array(features, pa.binary())], ["votes", "features"])
 
     path = new_work_dir(spark, "quality-votes")
-    texts.select("text", (draw < sample / total).alias("chosen")).mapInArrow(vote, "votes array<int>, features binary").write.parquet(path)
+    in_small_batches(texts.select("text", (draw < sample / total).alias("chosen"))).mapInArrow(vote, "votes array<int>, features binary").write.parquet(path)
     voted = spark.read.parquet(path)
     patterns = voted.groupBy("votes").count().collect()
     if not patterns:
@@ -153,15 +156,14 @@ def fit_quality(docs: DataFrame, sample: int = 4000, seed: int = 5) -> np.ndarra
 
 
 def quality_scorer(weights: np.ndarray):
-    """Score (0 to 1) of each text in a list; null texts count as empty, and texts without a word get 0."""
+    """Score (0 to 1) of each text; null texts count as empty, and texts without a word get 0."""
+
+    def score(text: str | None) -> float:
+        raw, shares = measures(text or "")
+        return 1 / (1 + np.exp(-np.clip(hashed_features(raw, shares) @ weights, -50, 50))) if shares[-1] else 0.0
 
-    def scores(texts: list[str | None]) -> np.ndarray:
-        out = np.zeros(len(texts))
-        for i, text in enumerate(texts):
-            raw, shares = measures(text or "")
-            if shares[-1]:
-                out[i] = 1 / (1 + np.exp(-np.clip(hashed_features(raw, shares) @ weights, -50, 50)))
-        return out
+    def scores(texts: Iterable[str | None]) -> np.ndarray:
+        return np.array([score(text) for text in texts], np.float64)
 
     return scores
 
@@ -172,11 +174,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> D
     def score(batches):
         scorer = quality_scorer(weights)
         for batch in batches:
-            found = scorer(batch.column(1).to_pylist())
+            found = scorer(each_text(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found), pa.array(found >= least)], ["doc_id", "score", "accepted"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(score, "doc_id long, score double, accepted boolean")
+    return in_small_batches(texts).mapInArrow(score, "doc_id long, score double, accepted boolean")
 
 
 def accepted_documents(docs: DataFrame, least: float = 0.5, **options) -> DataFrame:
@@ -186,6 +188,6 @@ def accepted_documents(docs: DataFrame, least: float = 0.5, **options) -> DataFr
     def keep(batches):
         scorer = quality_scorer(weights)
         for batch in batches:
-            yield batch.filter(pa.array(scorer(batch.column("text").to_pylist()) >= least))
+            yield batch.filter(pa.array(scorer(each_text(batch.column("text"))) >= least))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)

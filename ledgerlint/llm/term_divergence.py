@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlint.functions.shipping import ship_by_value
+from ledgerlint.llm.words import each_text, in_small_batches
 from ledgerlint.session import new_work_dir
 
 ship_by_value(__name__)
@@ -50,7 +51,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
 
         for batch in batches:
-            for lang, source, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for lang, source, text in zip(*map(each_text, batch.columns)):
                 terms = text.translate(table).split()
                 if not terms:
                     continue
@@ -66,7 +67,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield flush()
 
-    found = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
+    found = in_small_batches(docs.select("lang", "source", F.col("text").cast("binary"))).mapInArrow(
         count, "lang string, source string, term string, n long, documents long"
     )
     return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
