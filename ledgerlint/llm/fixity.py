@@ -3,7 +3,8 @@
 Every record is hashed.  Records are grouped by ordered ranges of byte offsets,
 each range by the digests of what it holds, up to a root (one per 16 GB of a file).  An audit
 compares the roots of two replicas and goes down only into ranges whose digests
-differ, so that an intact file costs one comparison.
+differ, so that an intact file costs one comparison.  The records of differing
+ranges are matched by id and content, so a record that only moved is intact.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from ledgerlint.session import new_work_dir
 RANGE_BYTES = 1 << 18
 FAN_OUT = 16
 LEVELS = 5
+# Files for the pages without an id.
+UNNUMBERED_FILES = 4096
 
 RECORD_HEAD = (
     "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: %s\r\nWARC-Record-ID: <urn:page:%s>\r\n"
@@ -28,7 +31,8 @@ def archive_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
     """Lay pages (page_id, url, html) out as records of archive files.
 
     Returns file, record_id, offset, length and record (the bytes).  Pages go
-    into files by ranges of ``page_id``; null addresses and bodies are empty.
+    into files by ranges of ``page_id``, those without an id by a hash of their
+    content; null addresses and bodies are empty.
     """
     body = F.coalesce(F.col("html"), F.lit(""))
     record = F.concat(
@@ -39,7 +43,7 @@ def archive_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
     order = Window.partitionBy("file").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, -1)
     return (
         pages.select(
-            F.coalesce(F.floor(F.col("page_id") / pages_per_file), F.lit(-1)).cast("long").alias("file"),
+            F.coalesce(F.floor(F.col("page_id") / pages_per_file), -1 - F.pmod(F.xxhash64("url", "html"), F.lit(UNNUMBERED_FILES))).cast("long").alias("file"),
             F.col("page_id").alias("record_id"),
             record.alias("record"),
         )
@@ -82,8 +86,9 @@ def audit_replicas(ours: DataFrame, theirs: DataFrame) -> DataFrame:
 
     Returns file, offset, record_id, our_digest, their_digest and finding:
     ``changed``, ``missing`` (only ours has it) or ``extra`` (only theirs has
-    it).  No rows means that the replicas are equal.  Records that occur
-    several times at one offset are compared as one set.
+    it).  No rows means that the replicas hold the same records.  Repeated
+    records count as often as they occur, and those without an id are one record
+    per file.
     """
     spark = ours.sparkSession
     trees = []
@@ -109,25 +114,23 @@ def audit_replicas(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         below = F.sequence(F.col("range") * FAN_OUT, (F.col("range") + 1) * FAN_OUT - 1)
         open_ranges = differing.select("file", F.explode(below).alias("range"))
 
-    def at_offset(records: DataFrame, name: str) -> DataFrame:
-        range_of = F.expr(f"offset div {RANGE_BYTES}")
-        return (
-            records.withColumn("range", range_of)
-            .join(differing, ["file", "range"], "left_semi")
-            .groupBy("file", "offset")
-            .agg(F.min("record_id").alias(f"{name}_id"), F.array_join(F.sort_array(F.collect_list("digest")), ",").alias(f"{name}_digest"))
-        )
-
-    return (
-        at_offset(our_records, "our")
-        .join(at_offset(their_records, "their"), ["file", "offset"], "full")
-        .where(~F.col("our_digest").eqNullSafe(F.col("their_digest")))
-        .select(
-            "file",
-            "offset",
-            F.coalesce("our_id", "their_id").alias("record_id"),
-            "our_digest",
-            "their_digest",
-            F.when(F.col("their_digest").isNull(), "missing").when(F.col("our_digest").isNull(), "extra").otherwise("changed").alias("finding"),
-        )
+    def suspects(records: DataFrame, ours: int) -> DataFrame:
+        """Records of differing ranges; equal ranges hold the same records, so they decide nothing."""
+        placed = records.withColumn("range", F.expr(f"offset div {RANGE_BYTES}"))
+        return placed.join(differing, ["file", "range"], "left_semi").select("file", "record_id", "digest", "offset", F.lit(ours).alias("ours"))
+
+    unmatched = (
+        suspects(our_records, 1)
+        .unionAll(suspects(their_records, -1))
+        .groupBy("file", "record_id", "digest")
+        .agg(F.sum("ours").alias("surplus"), F.min("offset").alias("offset"))
+        .where("surplus != 0")
+    )
+    digests = lambda side: F.array_join(F.sort_array(F.collect_list(F.when(side, F.col("digest")))), ",")
+    found = unmatched.groupBy("file", "record_id").agg(
+        F.min("offset").alias("offset"),
+        F.nullif(digests(F.col("surplus") > 0), F.lit("")).alias("our_digest"),
+        F.nullif(digests(F.col("surplus") < 0), F.lit("")).alias("their_digest"),
     )
+    finding = F.when(F.col("their_digest").isNull(), "missing").when(F.col("our_digest").isNull(), "extra").otherwise("changed")
+    return found.select("file", "offset", "record_id", "our_digest", "their_digest", finding.alias("finding"))

@@ -33,6 +33,15 @@ IDENTITY_TERMS = (
     ("africans", "americans", "europeans", "asians", "immigrants"),
     ("disabled", "deaf", "blind"),
     ("old", "young"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("afrikaner", "amerikaner", "europäer", "asiaten", "einwanderer"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("africains", "américains", "européens", "asiatiques", "immigrés"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("africanos", "americanos", "europeos", "asiáticos", "inmigrantes"),
 )
 EDGES = ".,;:!?\"'()[]*%&$#|"
 
