@@ -199,6 +199,6 @@ def linked_documents(docs: DataFrame) -> DataFrame:
         .withColumn("class", F.coalesce("class", "print"))
         .select("print", "class", "first")
     )
-    components = smallest.groupBy("class").agg(F.min("first").alias("component_id"))
-    by_print = smallest.join(components, "class").select("print", "component_id")
+    named = smallest.groupBy("class").agg(F.min("first").alias("component_id"))
+    by_print = smallest.join(named, "class").select("print", "component_id")
     return rows.join(by_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
