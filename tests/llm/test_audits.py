@@ -189,3 +189,9 @@ def test_shares_of_very_large_counts_are_exact(spark):
     n, total = 3 * 10**13, 7 * 10**16 + 1
     found = spark.range(1).select(F.expr(term_divergence.share(f"{n}L", f"{total}L"))).first()[0]
     assert found == 1 + 10**9 * (n + 1) // total
+
+
+def test_linked_documents_name_a_component_by_its_smallest_id(spark):
+    table = documents(spark, [(7, "one two three four", "en", "s1"), (3, "ONE two  three four", "de", None), (5, None, "en", "s1")])
+    found = {r.doc_id: r.component_id for r in fuzzy_prints.linked_documents(table).collect()}
+    assert found == {3: 3, 5: 5, 7: 3}
