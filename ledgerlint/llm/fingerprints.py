@@ -182,11 +182,12 @@ def with_next_text(docs: DataFrame, sections: int) -> DataFrame:
     section = F.size(F.filter(F.array(*[F.lit(int(b)).cast("long") for b in bounds]), lambda b: b <= F.col("doc_id")))
     section = F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(section)
     firsts = docs.groupBy(section.alias("section")).agg(F.min("doc_id").alias("first")).orderBy("section").collect()
-    before = {r.section: firsts[i - 1].section for i, r in enumerate(firsts)}
-    visits = F.lit(None).cast("int")
-    for r in firsts:
-        if r.first is not None:
-            visits = F.when(F.col("doc_id") == r.first, F.lit(before[r.section])).otherwise(visits)
+    # By section: its first id, and the section before it that this row visits.
+    first, before = [None] * (len(bounds) + 1), [None] * (len(bounds) + 1)
+    for i, r in enumerate(firsts):
+        first[r.section], before[r.section] = r.first, firsts[i - 1].section
+    at_section = lambda values, kind: F.get(F.array(*[F.lit(v).cast(kind) for v in values]), section)
+    visits = F.when(F.col("doc_id") == at_section(first, "long"), at_section(before, "int"))
     guest = F.struct(visits.alias("section"), F.lit(1).alias("guest"))
     home = F.struct(section.alias("section"), F.lit(0).alias("guest"))
     order = Window.partitionBy("section").orderBy("guest", "doc_id", F.xxhash64("text"))

@@ -439,3 +439,9 @@ def test_quality_agrees_with_held_back_labels(spark, data_dir, empty):
     assert all(r.share > 0.95 for r in agree)
     assert quality.accepted_documents(docs).columns == docs.columns
     assert quality.accepted_documents(empty).count() == 0
+
+
+def test_next_text_with_very_many_sections(spark):
+    docs = spark.range(0, 6000, 2).selectExpr("id as doc_id", "concat('text ', id) as text")
+    found = {r.doc_id: r.next.doc_id for r in fingerprints.with_next_text(docs, 1000).collect()}
+    assert found == {i: (i + 2) % 6000 for i in range(0, 6000, 2)}
