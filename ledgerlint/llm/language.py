@@ -8,12 +8,14 @@ learned by expectation-maximisation over the same segmentations.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlint.functions.shipping import ship_by_value
 from ledgerlint.llm.words import WordRows, each_text, in_small_batches, summed_rows
@@ -30,6 +32,8 @@ MOST_CHARACTERS = 40
 # Probability of a character that is no piece; the rarest a piece may be.
 FLOOR = 1e-7
 BASE = 0x9E3779B97F4A7C15
+# Words of all languages that are segmented at a time while learning.
+COUNTED_WORDS = 100_000
 
 
 def read_pieces(path: str) -> list[str]:
@@ -106,6 +110,7 @@ class Segmenter:
         """How often each piece is used in words of one language, over all segmentations."""
         counts = np.zeros(len(probabilities))
         for n, sums, owners in self._by_length(words):
+            used, shares = [], []
             found = {(i, j): self._found(sums, i, j) for j in range(1, n + 1) for i in range(max(0, j - self.longest), j)}
             forward, backward = [np.ones(len(owners))], {n: np.ones(len(owners))}
             for j in range(1, n + 1):
@@ -114,34 +119,51 @@ class Segmenter:
                 ends = range(i + 1, min(n, i + self.longest) + 1)
                 backward[i] = sum(backward[j] * probabilities[found[i, j]] for j in ends)
             for (i, j), pieces in found.items():
-                share = forward[i] * probabilities[pieces] * backward[j] / forward[n]
-                counts += np.bincount(pieces, weights[owners] * share, len(counts))
+                at = np.flatnonzero(pieces != self.none)
+                used.append(pieces[at])
+                share = forward[i][at] * probabilities[pieces[at]] * backward[j][at] / forward[n][at]
+                shares.append(weights[owners[at]] * share)
+            counts += np.bincount(np.concatenate(used), np.concatenate(shares), len(counts))
         return counts
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """Batches joined to frames of about ``COUNTED_WORDS`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= COUNTED_WORDS:
+            yield pa.Table.from_batches(held).to_pandas()
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held).to_pandas()
+
+
 def learn_languages(
-    labelled: DataFrame, pieces: list[str], texts_per_language: int = 1000, rounds: int = 3, seed: int = 11
+    labelled: DataFrame, pieces: list[str], texts_per_language: int | None = 1000, rounds: int = 3, seed: int = 11
 ) -> tuple[list[str], np.ndarray]:
     """Languages and their piece probabilities, from rows with ``doc_id``, ``text`` and ``lang``.
 
     About ``texts_per_language`` texts of each language are used, chosen by a
-    seeded hash of the id.  Only sums per piece and language reach the driver.
+    seeded hash of the id; None uses all.  Only sums per piece and language reach the driver.
     """
     spark = labelled.sparkSession
     usable = labelled.where("lang is not null and text is not null")
-    share = {r.lang: texts_per_language / r["count"] for r in usable.groupBy("lang").count().collect()}
-    languages = sorted(share)
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     segmenter = Segmenter(pieces)
     start = np.full((segmenter.none + 1, max(1, len(languages))), 1.0 / segmenter.none)
     start[segmenter.unknown], start[segmenter.none] = FLOOR, 0.0
     if not languages:
         return [], start
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    limits = F.create_map(*[F.lit(x) for lang in languages for x in (lang, share[lang])])
+    if texts_per_language is not None:
+        draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+        limits = F.create_map(*[F.lit(x) for lang in languages for x in (lang, texts_per_language / counts[lang])])
+        usable = usable.where(draw < limits[F.col("lang")])
     path = new_work_dir(spark, "language-words")
     (
-        usable.where(draw < limits[F.col("lang")])
-        .select("lang", F.explode(F.split(F.lower("text"), r"[\s%s]+" % MARKS)).alias("word"))
+        usable.select("lang", F.explode(F.split(F.lower("text"), r"[\s%s]+" % MARKS)).alias("word"))
         .where("word != ''")
         .groupBy("lang", "word")
         .count()
@@ -154,8 +176,7 @@ def learn_languages(
         current = probabilities
 
         def expected(batches):
-            for batch in batches:
-                frame = batch.to_pandas()
+            for frame in _joined(batches):
                 for lang, rows in frame.groupby("lang"):
                     counts = segmenter.expected_counts(
                         rows["word"].tolist(), rows["count"].to_numpy(float), current[:, languages.index(lang)]
@@ -251,22 +272,21 @@ class FittingIdentifier(Identifier):
         return lang, score, float(judged[self.languages.index(lang)] / max(judged[-1], 1))
 
 
-def _typical_fits(labelled: DataFrame, counts: dict[str, int], model: tuple, texts: int = 500) -> dict[str, float]:
-    """Median log-likelihood per character of about ``texts`` texts of each language."""
+def _judged(docs: DataFrame, model: tuple) -> DataFrame:
+    """``docs`` with the language found in each text, its score and how well the text fits it."""
+    found = {"found language": pa.string(), "found score": pa.float64(), "found fit": pa.float64()}
 
-    def fits(batches):
+    def judge(batches):
         identified = FittingIdentifier(*model)
         for batch in batches:
-            found = zip(batch.column(0).to_pylist(), identified(each_text(batch.column(1))))
-            own = [(lang, f[2]) for lang, f in found if f[0] == lang]
-            columns = [pa.array([o[0] for o in own], pa.string()), pa.array([o[1] for o in own], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "fit"])
+            judged = [(*f, 0.0)[:3] for f in identified(each_text(batch.column("text")))]
+            columns = [pa.array([j[i] for j in judged], kind) for i, kind in enumerate(found.values())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *found])
 
-    draw = F.pmod(F.xxhash64(F.lit(12), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, texts / n)])
-    drawn = labelled.where("text is not null").where(draw < limits[F.col("lang")]).select("lang", "text")
-    found = in_small_batches(drawn).mapInArrow(fits, "lang string, fit double").groupBy("lang").agg(F.percentile_approx("fit", 0.5).alias("fit"))
-    return {r.lang: r.fit for r in found.collect()}
+    schema = T.StructType([*docs.schema.fields, *[T.StructField(c, T.StringType() if c == "found language" else T.DoubleType()) for c in found]])
+    path = new_work_dir(docs.sparkSession, "judged-languages")
+    in_small_batches(docs).mapInArrow(judge, schema).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def documents_in_known_languages(
@@ -278,20 +298,18 @@ def documents_in_known_languages(
     A text must also fit its language: its log-likelihood per character may be
     ``most_unlike`` times that of the language's median text at most.  Texts in
     other languages and random letters are beyond that.
+
+    Languages are learned from all their labelled texts, unless ``options`` for
+    ``learn_languages`` say otherwise, and the medians are those of all texts.
     """
     counts = {r.lang: r["count"] for r in docs.where("lang is not null and text is not null").groupBy("lang").count().collect()}
-    counts = {lang: n for lang, n in counts.items() if n >= least_share * sum(counts.values())}
-    labelled = docs.where(F.col("lang").isin(list(counts)))
-    model = pieces, *learn_languages(labelled, pieces, **options)
-    typical = _typical_fits(labelled, counts, model) if counts else {}
-
-    def known(lang: str, score: float, fit: float = 0.0) -> bool:
-        return lang in typical and score >= least_score and fit >= most_unlike * typical[lang]
-
-    def keep(batches):
-        identified = FittingIdentifier(*model)
-        for batch in batches:
-            found = identified(each_text(batch.column("text")))
-            yield batch.filter(pa.array([known(*f) for f in found], pa.bool_()))
-
-    return in_small_batches(docs).mapInArrow(keep, docs.schema)
+    languages = [lang for lang, n in counts.items() if n >= least_share * sum(counts.values())]
+    labelled = docs.where(F.col("lang").isin(languages))
+    judged = _judged(docs, (pieces, *learn_languages(labelled, pieces, **{"texts_per_language": None, **options})))
+    own = judged.where((F.col("lang") == F.col("found language")) & F.col("text").isNotNull())
+    typical = own.groupBy("lang").agg(F.percentile_approx("found fit", 0.5).alias("fit")).collect()
+    known = F.lit(False)
+    if typical:
+        least = F.create_map(*[F.lit(x) for r in typical for x in (r.lang, most_unlike * r.fit)])
+        known = (F.col("found score") >= least_score) & (F.col("found fit") >= F.try_element_at(least, F.col("found language")))
+    return judged.where(known).select(*docs.columns)

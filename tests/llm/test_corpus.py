@@ -366,6 +366,14 @@ def test_unlearned_languages_and_random_letters_are_left_out(spark):
     assert kept == {*range(2000), 5000}
 
 
+def test_languages_are_judged_by_all_texts(spark):
+    # Without ids, a draw by id takes all texts or none.
+    texts = {"en": "the night and the water over their house", "de": "die nacht und das wasser über ihrem haus"}
+    rows = [(None, f"{texts[lang]} {lang}", lang, "s") for lang in texts for _ in range(9000)]
+    pieces = language.read_pieces(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+    assert language.documents_in_known_languages(documents(spark, rows), pieces).count() == 18000
+
+
 def test_search_finds_the_nearest_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(1500, 12)) * draw.uniform(0.5, 2, (1500, 1))
