@@ -98,6 +98,7 @@ class Catalog:
         self.specs = dict(specs or MASTER_TABLES)
         self._loaded: dict[str, DataFrame] = {}
         self._heavy: dict[tuple[str, str], list] = {}
+        self._rows: dict[str, int] = {}
 
     def with_frames(self, frames: Mapping[str, DataFrame]) -> "Catalog":
         """A catalog that serves the given DataFrames in place of some tables."""
@@ -154,7 +155,7 @@ class Catalog:
 
         todo = [c for c in dict.fromkeys(columns) if (name, c) not in self._heavy]
         if todo:
-            found = heavy_keys_of_columns(self.table(name), todo, self.heavy_share())
+            found, self._rows[name] = heavy_keys_of_columns(self.table(name), todo, self.heavy_share())
             for c, keys in found.items():
                 self._heavy[(name, c)] = keys
 
@@ -164,6 +165,12 @@ class Catalog:
             self.prefetch_heavy(name, [column])
         return self._heavy[(name, column)]
 
+    def row_count(self, name: str) -> int:
+        """Number of rows of a table, counted once."""
+        if name not in self._rows:
+            self._rows[name] = self.table(name).count()
+        return self._rows[name]
+
     def spec(self, name: str) -> TableSpec:
         try:
             return self.specs[name]

@@ -33,7 +33,7 @@ from ledgerlint.functions.text import (
     strip_ws,
     title_case,
 )
-from ledgerlint.operators.joins import skew_join
+from ledgerlint.operators.joins import deal, skew_join
 from ledgerlint.operators.rules import JsonNumber, Rule, truthy
 
 VIOLATION_COLUMNS = ["record_id", "column_name", "current_value", "suggested_fix"]
@@ -243,21 +243,35 @@ def _non_null_values(table: DataFrame, col: str) -> Column:
     return c.isNotNull()
 
 
+def _by_frequency(rule: Rule, table: DataFrame, catalog: Catalog, find: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``find(rows, frequent)`` of the rows with rare values and of those with frequent ones.
+
+    Rows with rare values are dealt by value to tasks of a bounded number of
+    rows; a value held by a third of the table would overload one of them.
+    """
+    col, name = rule.column_name, rule.table_name
+    rows = table.where(_non_null_values(table, col)).select(*dict.fromkeys([col, catalog.spec(name).key]))
+    hot = catalog.heavy(name, col)
+    if not hot:
+        return find(deal(rows, catalog.row_count(name), col), False)
+    in_hot = F.col(col).isin(hot)
+    return find(deal(rows.where(~in_hot), catalog.row_count(name), col), False).unionByName(find(rows.where(in_hot), True))
+
+
 def _duplicates_all(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
     """Every row whose value occurs at least twice.
 
-    Counting per value is a partial (map-side) aggregate, so a value held by a
-    third of the table is reduced to one row per task before the shuffle; the
-    repeated values are then semi-joined back.
+    Rows with a frequent value are counted before any shuffle and stay where
+    they are: the few repeated values are sent to them.
     """
     col = rule.column_name
     spec = catalog.spec(rule.table_name)
-    rows = table.where(_non_null_values(table, col))
-    repeated = (
-        rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(col)
-    )
-    hits = skew_join(rows, repeated, col, col, "left_semi", hot=catalog.heavy(rule.table_name, col))
-    return hits.select(
+
+    def find(rows: DataFrame, frequent: bool) -> DataFrame:
+        repeated = rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(col)
+        return rows.join(F.broadcast(repeated) if frequent else repeated, col)
+
+    return _by_frequency(rule, table, catalog, find).select(
         record_id(spec).alias("record_id"),
         F.lit(col).alias("column_name"),
         value_text(table, col).alias("current_value"),
@@ -278,20 +292,22 @@ def _duplicates_later(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFra
     col = rule.column_name
     spec = catalog.spec(rule.table_name)
     key = spec.key
-    rows = table.where(_non_null_values(table, col))
-    pairs = rows.groupBy(col, key).agg(F.count(F.lit(1)).alias("_n"))
-    groups = (
-        pairs.groupBy(col)
-        .agg(F.min(key).alias("_keep"), F.sum("_n").alias("_total"))
-        .where(F.col("_total") > 1)
-    )
-    # Heavy values are found on the raw column: a value heavy among the
-    # (value, key) pairs is heavy among the rows, and no aggregate is rerun.
-    joined = skew_join(pairs, groups, col, col, "inner", hot=catalog.heavy(rule.table_name, col))
+
+    def find(rows: DataFrame, frequent: bool) -> DataFrame:
+        if frequent and key != col:
+            rows = deal(rows, catalog.row_count(rule.table_name), col, key)
+        pairs = rows.groupBy(*dict.fromkeys([col, key])).agg(F.count(F.lit(1)).alias("_n"))
+        groups = (
+            pairs.groupBy(col)
+            .agg(F.min(key).alias("_keep"), F.sum("_n").alias("_total"))
+            .where(F.col("_total") > 1)
+        )
+        return pairs.join(F.broadcast(groups) if frequent else groups, col)
+
     kept = F.coalesce(F.col(key) == F.col("_keep"), F.lit(False))
     emit = F.col("_n") - F.when(kept, F.lit(1)).otherwise(F.lit(0))
-    out = joined.select(col, key, emit.alias("_m")).where(F.col("_m") > 0)
-    out = out.select(col, key, F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))))
+    out = _by_frequency(rule, table, catalog, find).select(*dict.fromkeys([col, key]), emit.alias("_m")).where(F.col("_m") > 0)
+    out = out.select("*", F.explode(F.array_repeat(F.lit(1), F.col("_m").cast("int"))))
     return out.select(
         record_id(spec).alias("record_id"),
         F.lit(col).alias("column_name"),
@@ -327,7 +343,8 @@ def _orphans(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFrame:
     rows = table.where(F.col(fk).isNotNull()).withColumn("_fk", left_key)
     hot = [] if table.isStreaming else catalog.heavy(rule.table_name, fk)
     hot = hot if same else [str(k) for k in hot]
-    orphans = skew_join(rows, keys, "_fk", "_ref_key", "left_anti", hot=hot)
+    sizes = None if table.isStreaming else (catalog.row_count(rule.table_name), catalog.row_count(ref_table))
+    orphans = skew_join(rows, keys, "_fk", "_ref_key", "left_anti", hot=hot, sizes=sizes)
     return orphans.select(
         record_id(spec).alias("record_id"),
         F.lit(fk).alias("column_name"),
@@ -355,7 +372,8 @@ def _active_on_retired(rule: Rule, table: DataFrame, catalog: Catalog) -> DataFr
     rows = table.where((F.col(status_col) == F.lit(active)) & F.col(key_col).isNotNull())
     rows = rows.withColumn("_fk", F.col(key_col).cast("string"))
     hot = [str(k) for k in catalog.heavy(rule.table_name, key_col)]
-    hits = skew_join(rows, retired_keys, "_fk", "_ref_key", "left_semi", hot=hot)
+    sizes = catalog.row_count(rule.table_name), catalog.row_count(params["ref_table"])
+    hits = skew_join(rows, retired_keys, "_fk", "_ref_key", "left_semi", hot=hot, sizes=sizes)
     return hits.select(
         record_id(spec).alias("record_id"),
         F.lit(status_col).alias("column_name"),

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 EXISTENCE_JOINS = ("left_semi", "left_anti", "leftsemi", "leftanti")
 
+# Rows a task gets when a whole table is dealt by a key.
+TASK_ROWS = 250_000
+
 
 _HEAVY_CACHE: dict = {}
 
@@ -32,6 +35,25 @@ def _most_heavy(min_share: float) -> int:
     return max(1, math.ceil(1 / min_share))
 
 
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to tasks of about ``TASK_ROWS`` of its ``rows`` each.
+
+    Left to itself, Spark merges shuffled parts by their compressed size.  Keys
+    compress so well that a task would then sort or group millions of them.
+    Rows of one key stay together, so frequent keys need another way.
+    """
+    return df.repartition(max(1, math.ceil(rows / TASK_ROWS)), *keys)
+
+
+def distinct_keys(df: DataFrame, key: str, rows: int, hot: list) -> DataFrame:
+    """The different values of column ``key`` of ``df``; ``hot`` are its frequent ones."""
+    keys = df.select(key)
+    if not hot:
+        return deal(keys, rows, key).distinct()
+    in_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return deal(keys.where(~in_hot), rows, key).distinct().unionAll(keys.where(in_hot).distinct())
+
+
 def heavy_keys(df: DataFrame, key: Column, min_share: float) -> list:
     """All keys holding at least ``min_share`` of the rows.
 
@@ -58,22 +80,21 @@ def heavy_keys(df: DataFrame, key: Column, min_share: float) -> list:
 
 def heavy_keys_of_columns(
     df: DataFrame, columns: list[str], min_share: float = 0.02
-) -> dict[str, list]:
-    """Heavy keys of several columns of one table in a single pass."""
-    if not columns or df.isStreaming:
-        return {c: [] for c in columns}
+) -> tuple[dict[str, list], int]:
+    """Heavy keys of several columns of one table, and its row count, in a single pass."""
     max_hot = _most_heavy(min_share)
     tracked = max(20 * max_hot, 1000)
     row = df.agg(
         *[F.call_function("approx_top_k", F.col(c), F.lit(max_hot), F.lit(tracked)).alias(f"t{i}") for i, c in enumerate(columns)],
         *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)],
+        F.count(F.lit(1)).alias("rows"),
     ).first()
     out = {}
     for i, c in enumerate(columns):
         floor = min_share * (row[f"n{i}"] or 0)
         items = row[f"t{i}"] or []
         out[c] = [r["item"] for r in items if r["item"] is not None and floor > 0 and r["count"] >= floor]
-    return out
+    return out, row["rows"]
 
 
 def skew_join(
@@ -84,6 +105,7 @@ def skew_join(
     how: str,
     min_share: float = 0.02,
     hot: list | None = None,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with the
     heavy keys of ``left`` joined by a bounded broadcast.
@@ -93,7 +115,9 @@ def skew_join(
     bound to hold, which is the case for the aggregated or key-unique sides
     this library joins.  Streaming inputs use the ordinary join.  ``hot``
     gives the heavy keys when the caller found them more cheaply (for
-    example on the raw column before an aggregation).
+    example on the raw column before an aggregation).  With ``sizes``, the most
+    rows that either side can have, two large sides are dealt to as many tasks
+    as they need.
     """
 
     def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
@@ -101,16 +125,21 @@ def skew_join(
             return lhs.join(rhs, left_key, how)
         return lhs.join(rhs, lhs[left_key] == rhs[right_key], how)
 
+    def join_rest(lhs: DataFrame) -> DataFrame:
+        if sizes and min(sizes) > TASK_ROWS:
+            return join(deal(lhs, sum(sizes), left_key), deal(right, sum(sizes), right_key))
+        return join(lhs, right)
+
     if left.isStreaming:
         return join(left, right)
     if hot is None:
         hot = heavy_keys(left, F.col(left_key), min_share)
     if not hot:
-        return join(left, right)
+        return join_rest(left)
     in_hot = F.col(left_key).isin(hot)
     hot_right = right.where(F.col(right_key).isin(hot))
     if how.replace("_", "") in ("leftsemi", "leftanti"):
         hot_right = hot_right.select(right_key).distinct()
     heavy = join(left.where(in_hot), F.broadcast(hot_right))
-    rest = join(left.where(~in_hot | F.col(left_key).isNull()), right)
+    rest = join_rest(left.where(~in_hot | F.col(left_key).isNull()))
     return heavy.unionByName(rest)

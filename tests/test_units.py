@@ -116,6 +116,22 @@ def test_skew_join_equals_plain_join(spark):
         assert a == b, how
 
 
+@pytest.mark.parametrize("logic", [None, "delete_duplicates"])
+def test_repeated_keys_are_found_in_small_tasks(spark, monkeypatch, logic):
+    from ledgerlint.operators import joins
+
+    monkeypatch.setattr(joins, "TASK_ROWS", 100, raising=False)
+    # made-up rows: 2000 keys, five of them twice, and one value that a tenth of the rows share
+    keys = [f"k{i:04d}" for i in [*range(2000), *range(5)]]
+    rows = spark.createDataFrame([(k, "shared" if i % 10 == 0 else k) for i, k in enumerate(keys)], "k string, v string")
+    catalog = Catalog(spark, frames={"t": rows}, specs={"t": TableSpec("t", "k")})
+    for column, expected in (("k", 5 if logic else 10), ("v", 200 + 4 if logic else 201 + 8)):
+        rule = _rule(rule_type="duplicate", column_name=column, fix_logic=logic, fix_action="auto" if logic else "manual")
+        found = rule_violations(rule, catalog)
+        assert found.count() == expected
+        assert found.rdd.getNumPartitions() >= 20
+
+
 def test_heavy_share_setting(spark):
     from ledgerlint.catalog import Catalog, TableSpec
 
