@@ -4,11 +4,12 @@ import collections
 import json
 import math
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlint.jobs import profiling as Pj
-from ledgerlint.operators.suggestions import extract_response
+from ledgerlint.operators.suggestions import extract_response, extract_rules
 
 from sql_compare import assert_same_rows
 
@@ -188,3 +189,11 @@ def test_samples_are_kept_unchanged(spark, tiny, tmp_path):
     for table in ("accounts", "prices"):
         sample, rows = spark.read.parquet(f"{tmp_path}/{table}"), spark.read.parquet(f"{tiny}/{table}.parquet")
         assert sample.count() == 20 and sample.exceptAll(rows).count() == 0
+
+
+def test_responses_are_parsed_in_small_pieces():
+    # made-up model responses
+    texts = pd.Series(['{"rules": [{"column_name": "email", "rule_type": "format"}]}', None] * 500)
+    pieces = list(extract_rules.func(iter([texts])))
+    assert max(map(len, pieces)) <= 200
+    assert pd.concat(pieces)["n_items"].tolist() == [1, 0] * 500
