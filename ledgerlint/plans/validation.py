@@ -10,12 +10,14 @@ re-raises, leaving no results of the failed run visible.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlint.catalog import Catalog, StagedCatalog
 from ledgerlint.operators.detect import DetectionPlan, plan_detection
+from ledgerlint.operators.joins import deal, distinct_keys
 from ledgerlint.operators.rules import (
     KNOWN_RULE_TYPES,
     Rule,
@@ -139,13 +141,30 @@ def preview_rules(rules: list[Rule], catalog: Catalog) -> DataFrame:
     )
 
 
-def _records(catalog: Catalog, name: str) -> DataFrame:
-    spec = catalog.spec(name)
-    return (
-        catalog.table(name)
-        .select(F.col(spec.key).cast("string").alias("record_id"))
-        .where(F.col("record_id").isNotNull())
-    )
+def _record_counts(catalog: Catalog, tables: list[str]) -> DataFrame:
+    """(table_name, records): how many different records each table has."""
+
+    def records(name: str) -> DataFrame:
+        key = catalog.spec(name).key
+        keyed = catalog.table(name).where(F.col(key).isNotNull())
+        keys = distinct_keys(keyed, key, catalog.row_count(name), catalog.heavy(name, key))
+        return keys.agg(F.count("*").alias("records")).select(F.lit(name).alias("table_name"), "records")
+
+    return reduce(DataFrame.unionByName, map(records, tables))
+
+
+def _faulty_counts(violations: DataFrame, catalog: Catalog, tables: list[str], by: str, name: str) -> DataFrame:
+    """(``by``, ``name``): number of different records among the ``violations`` of each ``by``.
+
+    Violations are dealt to tasks of a bounded number of rows.  Those of a very
+    frequent record are first reduced in several tasks.
+    """
+    frequent = F.col("record_id").isin([str(k) for t in tables for k in catalog.heavy(t, catalog.spec(t).key)])
+    place = F.when(frequent, F.spark_partition_id()).otherwise(0).alias("place")
+    found = violations.where(F.col("record_id").isNotNull()).select(by, "record_id", place)
+    found = deal(found, sum(map(catalog.row_count, tables)), by, "record_id", "place").distinct()
+    different = F.count_if(~frequent) + F.count_distinct(F.when(frequent, F.col("record_id")))
+    return found.groupBy(by).agg(different.alias(name))
 
 
 def rule_hit_rate(rules_df: DataFrame, catalog: Catalog) -> DataFrame:
@@ -158,15 +177,8 @@ def rule_hit_rate(rules_df: DataFrame, catalog: Catalog) -> DataFrame:
         return spark.createDataFrame(
             [], "rule_id bigint, table_name string, records bigint, violating_records bigint, hit_rate double"
         )
-    sizes = None
-    for t in tables:
-        part = _records(catalog, t).agg(F.count_distinct("record_id").alias("records")).select(
-            F.lit(t).alias("table_name"), "records"
-        )
-        sizes = part if sizes is None else sizes.unionByName(part)
-    hits = plan.violations.groupBy("rule_id").agg(
-        F.count_distinct("record_id").alias("violating_records")
-    )
+    sizes = _record_counts(catalog, tables)
+    hits = _faulty_counts(plan.violations, catalog, tables, "rule_id", "violating_records")
     executed = spark.createDataFrame(
         [(r.rule_id, r.table_name) for r in plan.executed], "rule_id bigint, table_name string"
     )
@@ -186,17 +198,8 @@ def table_quality_score(rules_df: DataFrame, catalog: Catalog, tables: list[str]
     """Share of each table's distinct records that pass every active rule."""
     rules = collect_rules(active_rules(rules_df))
     plan = plan_detection(rules, catalog)
-    flagged = (
-        plan.violations.where(F.col("record_id").isNotNull())
-        .groupBy("table_name")
-        .agg(F.count_distinct("record_id").alias("flagged_records"))
-    )
-    sizes = None
-    for t in tables:
-        part = _records(catalog, t).agg(F.count_distinct("record_id").alias("records")).select(
-            F.lit(t).alias("table_name"), "records"
-        )
-        sizes = part if sizes is None else sizes.unionByName(part)
+    flagged = _faulty_counts(plan.violations, catalog, tables, "table_name", "flagged_records")
+    sizes = _record_counts(catalog, tables)
     out = sizes.join(flagged, "table_name", "left")
     f = F.coalesce("flagged_records", F.lit(0))
     return out.select(

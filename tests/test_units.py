@@ -132,6 +132,17 @@ def test_repeated_keys_are_found_in_small_tasks(spark, monkeypatch, logic):
         assert found.rdd.getNumPartitions() >= 20
 
 
+def test_distinct_keys_are_found_in_small_tasks(spark, monkeypatch):
+    from ledgerlint.operators import joins
+
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    # made-up rows: "h" holds half of them
+    rows = spark.createDataFrame([("h",)] * 1000 + [(f"k{i}",) for i in range(1000)], "k string")
+    found = joins.distinct_keys(rows, "k", 2000, ["h"])
+    assert found.count() == 1001
+    assert found.rdd.getNumPartitions() >= 20
+
+
 def test_heavy_share_setting(spark):
     from ledgerlint.catalog import Catalog, TableSpec
 
