@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlint.catalog import Catalog
 from ledgerlint.operators.checks import Compiled, SetCheck, null_text, record_id, register_named_check, value_text
-from ledgerlint.operators.joins import skew_join
+from ledgerlint.operators.joins import deal, skew_join
 from ledgerlint.operators.rules import Rule
 
 
@@ -37,14 +37,16 @@ def no_valid_price(rule: Rule, products: DataFrame) -> Compiled:
     return SetCheck(rule, build, reads={"products": ("product_id", "status"), "prices": ("product_id", "status", "eff_date", "end_date")})
 
 
-def product_medians(prices: DataFrame) -> DataFrame:
+def product_medians(prices: DataFrame, rows: int = 0) -> DataFrame:
     """Exact median of each product's amounts above zero.
 
     Equal amounts are counted first, so that a product with very many price
-    lines is one row per amount when its amounts are put in order.
+    lines is one row per amount when its amounts are put in order.  ``rows`` is
+    the number of price lines; it decides how many tasks share that work.
     """
     amounts = prices.where("product_id is not null and price_amount > 0 and not isnan(price_amount)")
     counted = amounts.groupBy("product_id", "price_amount").agg(F.count("*").alias("n"))
+    counted = deal(counted, rows, "product_id")
     product = Window.partitionBy("product_id")
     placed = counted.withColumns(
         {"last": F.sum("n").over(product.orderBy("price_amount")), "total": F.sum("n").over(product)}
@@ -59,9 +61,10 @@ def far_above_usual(rule: Rule, prices: DataFrame) -> Compiled:
     times = F.lit(float(rule.params["times"]))
 
     def build(prices: DataFrame, catalog: Catalog) -> DataFrame:
-        medians = product_medians(prices)
+        rows = catalog.row_count(rule.table_name)
+        medians = product_medians(prices, rows)
         hot = catalog.heavy(rule.table_name, "product_id")
-        known = skew_join(prices.where("not isnan(price_amount)"), medians, "product_id", "product_id", "inner", hot=hot)
+        known = skew_join(prices.where("not isnan(price_amount)"), medians, "product_id", "product_id", "inner", hot=hot, sizes=(rows, rows))
         return _reported(known.where(F.col("price_amount") > times * F.col("median")), rule, catalog, "price_amount")
 
     return SetCheck(rule, build, ("product_id",), {rule.table_name: ("product_id", "price_amount")})

@@ -190,6 +190,13 @@ def test_amounts_far_above_the_products_median(spark):
     assert [(r.record_id, r.current_value) for r in found] == [("R3", "900.0")]
 
 
+def test_medians_of_many_price_lines_are_found_in_as_many_tasks_as_they_need(spark):
+    prices = spark.range(40).selectExpr("concat('P', id % 10) as product_id", "cast(id + 1 as double) as price_amount")
+    medians = price_checks.product_medians(prices, 1_000_000)
+    assert medians.rdd.getNumPartitions() == 4
+    assert dict(map(tuple, medians.collect())) == {f"P{i}": i + 16.0 for i in range(10)}
+
+
 def test_active_products_without_a_price_in_force(spark):
     prices = [("P1", "Active", "2026-01-01", None), ("P2", "Active", "2026-01-01", "2026-06-29"), ("P3", "active", "2026-01-01", ""), ("P4", "Active", None, "")]
     frames = {
