@@ -2,10 +2,10 @@
 
 Accounts of one e-mail address belong together if their names differ by one
 character at most.  Names are never compared in pairs: a name is hashed with each
-of its characters left out, once remembering the place (names that differ in that
-character agree) and once not (a name that has one character more agrees with the
-shorter name itself).  So a mailbox shared by very many accounts costs no more
-than as many single ones.
+of its characters left out.  Names that differ in one character agree when that
+place is left out, and a name that has one character more agrees with the whole of
+the shorter name.  So a mailbox shared by very many accounts costs no more than as
+many single ones.
 """
 
 from __future__ import annotations
@@ -45,29 +45,26 @@ def close_names(texts: DataFrame) -> DataFrame:
 
     def keys(batches):
         for batch in batches:
-            ids, emails, found, places, whole = [], [], [], [], []
-            for id_, email, name in zip(*(column.to_pylist() for column in batch.columns)):
+            ids, emails, found, lengths = *(column.to_numpy() for column in batch.columns[:2]), [], []
+            for name in batch.column(2).to_pylist():
                 gaps, own = name_keys(name)
-                n = len(gaps)
-                # Places from 1 tell where a character differs; 0 stands for a name one character shorter.
-                found += [gaps + np.uint64(n), gaps, np.array([own], np.uint64)]
-                places += [np.arange(1, n + 1), np.zeros(n + 1, np.int64)]
-                whole += [np.zeros(2 * n, bool), np.ones(1, bool)]
-                ids += [id_] * (2 * n + 1)
-                emails += [email] * (2 * n + 1)
-            if ids:
-                columns = [pa.array(ids), pa.array(emails), *(pa.array(np.concatenate(c)) for c in ([f.view(np.int64) for f in found], places, whole))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "email", "key", "place", "whole"])
-
-    hashed = texts.select("id", F.xxhash64("email").alias("email"), "name").mapInArrow(keys, "id string, email long, key long, place long, whole boolean")
+                found += [np.array([own], np.uint64), gaps]
+                lengths.append(len(gaps) + 1)
+            if found:
+                # Places from 1 tell which character is left out; 0 stands for the whole name.
+                places = np.concatenate([np.arange(n) for n in lengths])
+                columns = np.repeat(ids, lengths), np.repeat(emails, lengths), np.concatenate(found).view(np.int64), places
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "email", "key", "place"])
+
+    hashed = texts.select("id", F.xxhash64("email").alias("email"), "name").mapInArrow(keys, "id long, email long, key long, place long")
     path = new_work_dir(texts.sparkSession, "name-keys")
     hashed.write.parquet(path)
     hashed = texts.sparkSession.read.parquet(path)
-    bucket = ["email", "key", "place"]
-    # Names of one place's bucket are all alike; others are only like the shorter name, if there is one.
-    centre = F.min(F.when((F.col("place") > 0) | F.col("whole"), F.col("id")))
-    centres = hashed.groupBy(*bucket).agg(F.count("*").alias("n"), centre.alias("centre")).where("n > 1 and centre is not null")
-    pairs = hashed.join(centres.drop("n"), bucket).where("id != centre").select("id", "centre").distinct()
+    # Names that agree without the character at one place are all alike, so each is linked to one of
+    # them; a name that agrees with a whole name is linked to that.
+    centres = hashed.groupBy("email", "key", "place").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1 or place = 0")
+    near = hashed.where("place > 0").join(centres.select("email", "key", F.col("place").alias("its place"), "centre"), ["email", "key"])
+    pairs = near.where("`its place` in (0, place) and id != centre").select("id", "centre").distinct()
     names = texts.select("id", "email", "name")
     return (
         pairs.join(names, "id")
@@ -93,7 +90,7 @@ def merge_accounts(accounts: DataFrame) -> DataFrame:
     # One id stands for all rows with the same e-mail address and name.
     spellings = written.groupBy("email", "name").agg(F.min("customer_id").alias("first"))
     path = new_work_dir(spark, "spellings")
-    spellings.withColumn("id", F.hex(F.xxhash64("email", "name", F.length("name")))).write.parquet(path)
+    spellings.withColumn("id", F.xxhash64("email", "name", F.length("name"))).write.parquet(path)
     spellings = spark.read.parquet(path)
     same = written.join(spellings, ["email", "name"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
     first = spellings.select("id", "first")

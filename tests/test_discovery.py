@@ -9,7 +9,7 @@ from ledgerlint.catalog import Catalog, TableSpec
 from ledgerlint.operators.graph import components
 from ledgerlint.operators.rules import Rule
 from ledgerlint.plans.causes import common_causes
-from ledgerlint.plans.merge import merge_accounts
+from ledgerlint.plans.merge import close_names, merge_accounts
 from ledgerlint.plans.references import reference_rules
 
 
@@ -95,3 +95,12 @@ def test_merged_accounts_equal_all_pairs(spark):
     found = [tuple(r) for r in merge_accounts(table).collect()]
     assert sorted(found) == sorted(expected) and 5 < len(found) < 130
     assert merge_accounts(table.limit(0)).count() == 0
+
+
+def test_names_are_hashed_once_for_each_character(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerlint.plans.merge.new_work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    names = ["abcd", "abxd", "abd", "zz"]
+    texts = spark.createDataFrame([(i, "one@x.example", name) for i, name in enumerate(names)], "id long, email string, name string")
+    links = {frozenset(link) for link in close_names(texts).collect()}
+    assert links == {frozenset(pair) for pair in ((0, 1), (0, 2), (1, 2))}
+    assert spark.read.parquet(f"{tmp_path}/name-keys").count() == sum(len(name) + 1 for name in names)
